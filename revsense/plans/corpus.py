@@ -27,6 +27,7 @@ from revsense.sources.reviews import (
     load_reviews,
     stop_word_list,
 )
+from revsense.session import checkpoint_root
 from revsense.sources.tables import read_table
 
 
@@ -50,6 +51,7 @@ class ReviewCorpus:
         self.tables_dir = tables_dir
         self.config = config or TrainConfig()
         self.fields = tuple(self.config.text_fields)
+        checkpoint_root(spark)
 
     # -- lookups (small, fixed tables) -------------------------------------------------
     @cached_property
@@ -86,14 +88,22 @@ class ReviewCorpus:
         src = self.prepared if rows is None else rows
         return feat.long_terms(src, "review_id", self.fields, extra=("file_name", "label"))
 
-    @cached_property
-    def accepted(self) -> DataFrame:
-        """Accepted train rows with their split side and fold."""
+    def _with_sides(self, rows: DataFrame) -> DataFrame:
         c = self.config
-        rows = accepted_train_rows(self.prepared, self.valid_labels)
+        rows = accepted_train_rows(rows, self.valid_labels)
         rows = keyed_split(rows, "review_id", c.seed, c.train_percent)
         return with_folds(rows, "review_id", c.seed, c.num_folds)
 
+    @cached_property
+    def sides(self) -> DataFrame:
+        """Accepted train rows (unprepared) with their split side and fold."""
+        return self._with_sides(self.reviews)
+
+    @cached_property
+    def accepted(self) -> DataFrame:
+        """Prepared accepted train rows with their split side and fold."""
+        return self._with_sides(self.prepared)
+
     def fit_rows(self, fit_on: str = "all") -> DataFrame:
         """Rows the vocabulary, IDF and dictionary are fitted on."""
         if fit_on == "all":
@@ -113,7 +123,9 @@ class ReviewCorpus:
         return self.__dict__[key]
 
     def dictionary(self, fit_on: str = "all") -> DataFrame:
-        return label_dictionary(self.fit_rows(fit_on), "label")
+        """(label, label_index, rows); needs no text preparation."""
+        rows = self.sides if fit_on == "all" else self.sides.where(F.col("side") == "train")
+        return label_dictionary(rows, "label")
 
     def labels(self, fit_on: str = "all") -> list:
         key = f"_labels_{fit_on}"

@@ -170,3 +170,43 @@ def training_report(bundle: Bundle) -> list[dict]:
              "smoothing": first["smoothing"], "mean_cv_f1": mean, **counts}
         )
     return out
+
+
+def train_polarity_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train (or load) the bundle and report each model's chosen point and row counts."""
+    rows = training_report(bundle_for(spark, tables_dir))
+    return spark.createDataFrame(
+        [
+            (r["model"], r["reg_param"], r["elastic_net_param"], r["smoothing"], r["mean_cv_f1"],
+             r["train_rows"], r["heldout_rows"], r["quarantined_rows"])
+            for r in rows
+        ],
+        "model string, reg_param double, elastic_net_param double, smoothing double, mean_cv_f1 double, "
+        "train_rows bigint, heldout_rows bigint, quarantined_rows bigint",
+    )
+
+
+def cross_validate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted F1 of every grid point of every model on every fold, from the training run."""
+    scores = bundle_for(spark, tables_dir).info["cv_scores"]
+    return spark.createDataFrame(
+        [(s["model"], s["reg_param"], s["elastic_net_param"], s["fold"], s["f1"]) for s in scores],
+        "model string, reg_param double, elastic_net_param double, fold int, f1 double",
+    )
+
+
+def grid_search_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean fold F1 per grid point and the chosen (refitted) point of each model."""
+    scores = bundle_for(spark, tables_dir).info["cv_scores"]
+    points: dict = {}
+    for s in scores:
+        key = (s["model"], s["point"])
+        points.setdefault(key, {"s": s, "f1": []})["f1"].append(s["f1"])
+    rows = [
+        (k[0], v["s"]["reg_param"], v["s"]["elastic_net_param"], sum(v["f1"]) / len(v["f1"]), bool(v["s"]["is_best"]))
+        for k, v in sorted(points.items())
+    ]
+    return spark.createDataFrame(
+        rows, "model string, reg_param double, elastic_net_param double, mean_f1 double, is_best boolean"
+    )
+
