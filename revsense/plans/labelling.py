@@ -54,3 +54,46 @@ def random_split_80_20(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_validation_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(review_id, fold) for the training side."""
     return ReviewCorpus(spark, tables_dir).sides.where(F.col("side") == "train").select("review_id", "fold")
+
+
+# Reference SQL (DuckDB, tables as views) used by the tests to check the jobs above.
+_ACCEPTED = """
+SELECT DISTINCT review_id, label FROM labelled_reviews
+WHERE file_name = 'train.csv' AND label IN (SELECT label FROM label_names)
+"""
+_DICTIONARY = f"""
+SELECT label, (row_number() OVER (ORDER BY "rows" DESC, label) - 1)::INTEGER AS label_index, "rows"
+FROM (SELECT label, count(*) AS "rows" FROM ({_ACCEPTED}) GROUP BY label)
+"""
+_SIDES = f"""
+SELECT review_id,
+  CASE WHEN ('0x' || substr(md5('42:' || review_id::VARCHAR), 1, 8))::BIGINT % 100 < 80
+       THEN 'train' ELSE 'heldout' END AS side,
+  (('0x' || substr(md5('fold:42:' || review_id::VARCHAR), 1, 8))::BIGINT % 3)::INTEGER AS fold
+FROM ({_ACCEPTED})
+"""
+
+LABEL_DICTIONARY_SQL = _DICTIONARY
+
+ENCODE_LABELS_SQL = f"""
+WITH d AS ({_DICTIONARY})
+SELECT DISTINCT r.review_id, r.label, coalesce(d.label_index, -1)::INTEGER AS label_index
+FROM labelled_reviews r LEFT JOIN d ON r.label = d.label
+"""
+
+DECODE_LABELS_SQL = f"""
+WITH d AS ({_DICTIONARY}),
+i AS (SELECT label_index FROM d UNION ALL SELECT -1)
+SELECT i.label_index::INTEGER AS label_index, d.label, n.display_name
+FROM i LEFT JOIN d USING (label_index) LEFT JOIN label_names n ON n.label = d.label
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"SELECT review_id, side FROM ({_SIDES})"
+
+SPLIT_SIZES_SQL = f"""
+SELECT s.side, count(x.review_id) AS "rows"
+FROM (VALUES ('train'), ('heldout')) s(side) LEFT JOIN ({_SIDES}) x USING (side)
+GROUP BY s.side
+"""
+
+CROSS_VALIDATION_FOLDS_SQL = f"SELECT review_id, fold FROM ({_SIDES}) WHERE side = 'train'"

@@ -165,3 +165,80 @@ def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("train_copies").cast("bigint"),
         F.array_contains("train_labels", F.col("label")).alias("same_label"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) used by the tests to check the jobs above.
+# White space trimmed at both ends: space, tab, LF, CR, VT, FF.
+_TRIM = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+
+CLEAN_REVIEW_TEXT_SQL = """
+SELECT DISTINCT review_id, coalesce(title, '') AS title, coalesce(review, '') AS review
+FROM labelled_reviews
+"""
+
+LABEL_DISTRIBUTION_SQL = """
+WITH r AS (SELECT DISTINCT review_id, file_name, label FROM labelled_reviews),
+c AS (SELECT file_name, label, count(*) AS "rows" FROM r GROUP BY file_name, label)
+SELECT file_name, label, "rows", "rows" / sum("rows") OVER (PARTITION BY file_name) AS share FROM c
+"""
+
+LOAD_LABELLED_REVIEWS_SQL = f"""
+WITH r AS (SELECT DISTINCT review_id, file_name, label, title, review FROM labelled_reviews),
+s AS (
+  SELECT *, CASE
+    WHEN label IS NULL THEN 'null_label'
+    WHEN label NOT IN (SELECT label FROM label_names) THEN 'unknown_label'
+    WHEN coalesce(trim(title, {_TRIM}), '') = '' AND coalesce(trim(review, {_TRIM}), '') = '' THEN 'no_text'
+  END AS reason FROM r)
+SELECT review_id, file_name, label, title, review,
+       CASE WHEN reason IS NULL THEN 'accepted' ELSE 'quarantined' END AS status, reason
+FROM s
+"""
+
+REVIEW_QUALITY_REPORT_SQL = f"""
+WITH raw AS (SELECT file_name, count(*) AS n FROM labelled_reviews GROUP BY file_name),
+r AS (SELECT DISTINCT review_id, file_name, label, title, review FROM labelled_reviews),
+n AS (SELECT *, nullif(lower(trim(review, {_TRIM})), '') AS norm FROM r),
+shared AS (SELECT norm FROM n WHERE norm IS NOT NULL GROUP BY norm HAVING count(*) >= 2),
+per AS (
+  SELECT file_name, count(*) AS review_ids,
+    count(*) FILTER (WHERE label IS NULL) AS null_labels,
+    count(*) FILTER (WHERE label IS NOT NULL AND label NOT IN (SELECT label FROM label_names)) AS unknown_labels,
+    count(*) FILTER (WHERE title IS NULL) AS null_titles,
+    count(*) FILTER (WHERE review IS NULL) AS null_reviews,
+    count(*) FILTER (WHERE coalesce(trim(title, {_TRIM}), '') = '' AND coalesce(trim(review, {_TRIM}), '') = '') AS blank_texts,
+    count(*) FILTER (WHERE norm IN (SELECT norm FROM shared)) AS reposted
+  FROM n GROUP BY file_name)
+SELECT per.file_name, raw.n AS "rows", review_ids, raw.n - review_ids AS repeated_rows,
+       null_labels, unknown_labels, null_titles, null_reviews, blank_texts, reposted
+FROM per JOIN raw USING (file_name)
+"""
+
+REPEATED_REVIEW_TEXTS_SQL = f"""
+WITH r AS (SELECT DISTINCT review_id, file_name, label, review FROM labelled_reviews),
+n AS (SELECT *, nullif(lower(trim(review, {_TRIM})), '') AS norm FROM r)
+SELECT norm AS normalized_review, count(*) AS review_ids, min(review_id) AS first_review_id,
+       list_sort(list_distinct(list(label))) AS labels, list_sort(list_distinct(list(file_name))) AS files
+FROM n WHERE norm IS NOT NULL GROUP BY norm HAVING count(*) >= 2
+"""
+
+CONFLICTING_LABELS_SQL = f"""
+WITH r AS (SELECT DISTINCT review_id, label, review FROM labelled_reviews
+           WHERE label IN (SELECT label FROM label_names)),
+n AS (SELECT *, nullif(lower(trim(review, {_TRIM})), '') AS norm FROM r)
+SELECT norm AS normalized_review, count(*) AS review_ids, list_sort(list_distinct(list(label))) AS labels,
+       min(review_id) AS first_review_id
+FROM n WHERE norm IS NOT NULL GROUP BY norm HAVING count(DISTINCT label) >= 2
+"""
+
+SPLIT_LEAKAGE_SQL = f"""
+WITH a AS (SELECT DISTINCT review_id, label, review FROM labelled_reviews
+           WHERE file_name = 'train.csv' AND label IN (SELECT label FROM label_names)),
+s AS (SELECT *, CASE WHEN ('0x' || substr(md5('42:' || review_id::VARCHAR), 1, 8))::BIGINT % 100 < 80
+                     THEN 'train' ELSE 'heldout' END AS side,
+             nullif(lower(trim(review, {_TRIM})), '') AS norm FROM a),
+t AS (SELECT norm, count(*) AS train_copies, list(label) AS labels FROM s
+      WHERE side = 'train' AND norm IS NOT NULL GROUP BY norm)
+SELECT h.review_id, t.train_copies, list_contains(t.labels, h.label) AS same_label
+FROM s h JOIN t USING (norm) WHERE h.side = 'heldout'
+"""

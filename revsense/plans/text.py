@@ -153,3 +153,19 @@ def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
         F.row_number().over(Window.orderBy(F.desc("estimated_count"), F.asc("term"))).alias("rank"),
     )
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
+
+
+# Reference SQL (DuckDB, tables as views) used by the tests to check the jobs above.
+TOKENIZE_REVIEW_TEXT_SQL = """
+WITH r AS (SELECT DISTINCT review_id, title, review FROM labelled_reviews)
+SELECT review_id, 'title' AS field, regexp_extract_all(lower(coalesce(title, '')), '[a-z0-9_]+') AS tokens FROM r
+UNION ALL
+SELECT review_id, 'review' AS field, regexp_extract_all(lower(coalesce(review, '')), '[a-z0-9_]+') AS tokens FROM r
+"""
+
+REMOVE_STOP_WORDS_SQL = f"""
+WITH t AS ({TOKENIZE_REVIEW_TEXT_SQL}),
+s AS (SELECT list(lower(word)) AS words FROM stop_words)
+SELECT review_id, field, list_filter(tokens, lambda x: NOT list_contains(s.words, x)) AS tokens
+FROM t, s
+"""
