@@ -37,14 +37,29 @@ from revsense.sources.tables import read_table
 ROWS_PER_FIT_PARTITION = 50_000
 
 
-def sized_for_fitting(df: DataFrame) -> DataFrame:
-    """Repartition a training frame to about ROWS_PER_FIT_PARTITION rows per partition."""
+# Fewest rows per partition worth splitting for: below it a solver task is
+# all scheduling overhead.
+MIN_ROWS_PER_FIT_PARTITION = 5_000
+
+
+def sized_for_fitting(df: DataFrame, concurrent_fits: int = 4) -> DataFrame:
+    """Repartition a training frame for iterative solvers.
+
+    About ROWS_PER_FIT_PARTITION rows per partition on large data; on small data
+    enough partitions that ``concurrent_fits`` fits together still use every
+    core; never more than four tasks per core.
+    """
     rows = df.count()
-    cap = max(1, df.sparkSession.sparkContext.defaultParallelism * 4)
-    n = max(1, min(cap, -(-rows // ROWS_PER_FIT_PARTITION)))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    by_size = -(-rows // ROWS_PER_FIT_PARTITION)
+    by_cores = min(max(1, cores // max(1, concurrent_fits)), -(-rows // MIN_ROWS_PER_FIT_PARTITION))
+    n = max(1, min(cores * 4, max(by_size, by_cores)))
     return df.repartition(n)
 
 
+_TRAINING_FRAMES: dict = {}
+
+
 class ReviewCorpus:
     def __init__(self, spark: SparkSession, tables_dir: str, config: TrainConfig | None = None):
         self.spark = spark
@@ -152,12 +167,19 @@ class ReviewCorpus:
         return out.withColumn("label_index", encode_label("label", labels))
 
     def training_frame(self, fit_on: str = "all") -> DataFrame:
-        """(review_id, features, label, fold) for the training side, written out to cut lineage."""
-        rows = self.accepted.where(F.col("side") == "train")
-        v = self.vectors(rows, fit_on).select(
-            "review_id", "features", F.col("label_index").cast("double").alias("label"), "fold"
-        )
-        return sized_for_fitting(v).checkpoint(eager=True)
+        """(review_id, features, label, fold) for the training side, written out to cut lineage.
+
+        The written frame is reused by later jobs of the same session on the
+        same tables and settings.
+        """
+        key = (id(self.spark.sparkContext), self.tables_dir, repr(self.config), fit_on)
+        if key not in _TRAINING_FRAMES:
+            rows = self.accepted.where(F.col("side") == "train")
+            v = self.vectors(rows, fit_on).select(
+                "review_id", "features", F.col("label_index").cast("double").alias("label"), "fold"
+            )
+            _TRAINING_FRAMES[key] = sized_for_fitting(v).checkpoint(eager=True)
+        return _TRAINING_FRAMES[key]
 
     def test_rows(self) -> DataFrame:
         return self.prepared.where(F.col("file_name") == TEST_FILE)
