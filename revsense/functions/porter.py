@@ -120,7 +120,7 @@ class _Word:
         return f"substr({self.w}, {self.n(k)}, 1)"
 
     def ends(self, suffix: str) -> str:
-        return f"endswith({self.w}, {_lit(suffix)})"
+        return f"({self.w} LIKE '%{suffix}')"
 
     def replaced(self, k: int, rep: str) -> tuple[str, str]:
         """(word, pattern) after replacing the last k letters by ``rep``."""
@@ -132,27 +132,92 @@ class _Word:
         )
 
 
+class _Spark:
+    """Spark SQL spelling of the few constructs that differ between engines."""
+
+    @staticmethod
+    def struct(**fields) -> str:
+        return "named_struct(" + ", ".join(f"'{k}', {v}" for k, v in fields.items()) + ")"
+
+    @staticmethod
+    def transform(arr: str, var: str, body: str) -> str:
+        return f"transform({arr}, {var} -> {body})"
+
+    @staticmethod
+    def filter(arr: str, var: str, body: str) -> str:
+        return f"filter({arr}, {var} -> {body})"
+
+    @staticmethod
+    def rlike(x: str, pattern: str) -> str:
+        return f"{x} RLIKE '{pattern}'"
+
+    empty_array = "array()"
+    pattern = staticmethod(pattern_sql)
+
+    @staticmethod
+    def first(arr: str) -> str:
+        return f"try_element_at({arr}, 1)"
+
+
+class _DuckDB:
+    """DuckDB spelling, used for reference SQL in tests (no lookbehind in its regexes)."""
+
+    @staticmethod
+    def struct(**fields) -> str:
+        return "struct_pack(" + ", ".join(f"{k} := {v}" for k, v in fields.items()) + ")"
+
+    @staticmethod
+    def transform(arr: str, var: str, body: str) -> str:
+        return f"list_transform({arr}, lambda {var}: {body})"
+
+    @staticmethod
+    def filter(arr: str, var: str, body: str) -> str:
+        return f"list_filter({arr}, lambda {var}: {body})"
+
+    @staticmethod
+    def rlike(x: str, pattern: str) -> str:
+        return f"regexp_matches({x}, '{pattern}')"
+
+    empty_array = "[]"
+
+    @staticmethod
+    def pattern(w: str) -> str:
+        return (
+            f"list_reduce(string_split({w}, ''), lambda acc, ch: acc || CASE "
+            f"WHEN ch IN ('a', 'e', 'i', 'o', 'u') THEN 'v' "
+            f"WHEN ch = 'y' AND right(acc, 1) = 'c' THEN 'v' ELSE 'c' END, '')"
+        )
+
+    @staticmethod
+    def first(arr: str) -> str:
+        return f"{arr}[1]"
+
+
+_DIALECTS = {"spark": _Spark, "duckdb": _DuckDB}
+_D = _Spark
+
+
 def _struct(branches: list[tuple[str, tuple[str, str]]], w: _Word) -> str:
-    """named_struct(w, p) chosen by the first true condition, else unchanged."""
+    """Struct (w, p) chosen by the first true condition, else unchanged."""
     if not branches:
-        return f"named_struct('w', {w.w}, 'p', {w.p})"
+        return _D.struct(w=w.w, p=w.p)
     ws = " ".join(f"WHEN {c} THEN {v[0]}" for c, v in branches)
     ps = " ".join(f"WHEN {c} THEN {v[1]}" for c, v in branches)
-    return f"named_struct('w', CASE {ws} ELSE {w.w} END, 'p', CASE {ps} ELSE {w.p} END)"
+    return _D.struct(w=f"CASE {ws} ELSE {w.w} END", p=f"CASE {ps} ELSE {w.p} END")
 
 
 def _step1a(x: str) -> str:
     return (
-        f"CASE WHEN endswith({x}, 'sses') THEN left({x}, length({x}) - 2) "
-        f"WHEN endswith({x}, 'ies') THEN left({x}, length({x}) - 2) "
-        f"WHEN endswith({x}, 'ss') THEN {x} "
-        f"WHEN endswith({x}, 's') THEN left({x}, length({x}) - 1) "
+        f"CASE WHEN {x} LIKE '%sses' THEN left({x}, length({x}) - 2) "
+        f"WHEN {x} LIKE '%ies' THEN left({x}, length({x}) - 2) "
+        f"WHEN {x} LIKE '%ss' THEN {x} "
+        f"WHEN {x} LIKE '%s' THEN left({x}, length({x}) - 1) "
         f"ELSE {x} END"
     )
 
 
 def _skip(x: str) -> str:
-    return f"(length({x}) <= 2 OR {x} RLIKE '[^a-z]')"
+    return f"(length({x}) <= 2 OR {_D.rlike(x, '[^a-z]')})"
 
 
 def _step1b(w: _Word) -> str:
@@ -173,13 +238,13 @@ def _step1b(w: _Word) -> str:
         stem = _Word(w.stem(k), w.stem_p(k))
         return _struct(fix(k), stem)
 
+    unchanged = _D.struct(w=w.w, p=w.p)
     return (
         f"CASE WHEN {w.ends('eed')} THEN "
-        f"(CASE WHEN {w.m_gt0(3)} THEN named_struct('w', {w.stem(1)}, 'p', {w.stem_p(1)}) "
-        f"ELSE named_struct('w', {w.w}, 'p', {w.p}) END) "
+        f"(CASE WHEN {w.m_gt0(3)} THEN {_D.struct(w=w.stem(1), p=w.stem_p(1))} ELSE {unchanged} END) "
         f"WHEN {w.ends('ed')} AND {w.has_vowel(2)} THEN {nested(2)} "
         f"WHEN {w.ends('ing')} AND {w.has_vowel(3)} THEN {nested(3)} "
-        f"ELSE named_struct('w', {w.w}, 'p', {w.p}) END"
+        f"ELSE {unchanged} END"
     )
 
 
@@ -227,19 +292,24 @@ def _step5b(w: _Word) -> str:
     return f"CASE WHEN {cond} THEN {w.stem(1)} ELSE {w.w} END"
 
 
-def stem_array_sql(arr: str) -> str:
+def stem_array_sql(arr: str, dialect: str = "spark") -> str:
     """SQL turning an array of tokens into the array of their stems.
 
     Order, length and repeats are kept; a null array gives an empty array
-    and null tokens are dropped.
+    and null tokens are dropped.  ``dialect`` is 'spark' or 'duckdb'.
     """
-    w = _Word("s.w", "s.p")
-    src = f"filter(coalesce({arr}, array()), x -> x IS NOT NULL)"
-    e = f"transform({src}, x -> named_struct('w', IF({_skip('x')}, x, {_step1a('x')}), 'k', {_skip('x')}))"
-    e = f"transform({e}, s -> named_struct('w', s.w, 'p', IF(s.k, repeat('c', length(s.w)), {pattern_sql('s.w')})))"
-    for step in (_step1b, _step1c, _step2, _step3, _step4, _step5a):
-        e = f"transform({e}, s -> {step(w)})"
-    return f"transform({e}, s -> {_step5b(w)})"
+    global _D
+    previous, _D = _D, _DIALECTS[dialect]
+    try:
+        w = _Word("s.w", "s.p")
+        e = _D.filter(f"coalesce({arr}, {_D.empty_array})", "x", "x IS NOT NULL")
+        e = _D.transform(e, "x", _D.struct(w=f"IF({_skip('x')}, x, {_step1a('x')})", k=_skip("x")))
+        e = _D.transform(e, "s", _D.struct(w="s.w", p=f"IF(s.k, repeat('c', length(s.w)), {_D.pattern('s.w')})"))
+        for step in (_step1b, _step1c, _step2, _step3, _step4, _step5a):
+            e = _D.transform(e, "s", step(w))
+        return _D.transform(e, "s", _step5b(w))
+    finally:
+        _D = previous
 
 
 def stem_array(arr: Column | str) -> Column:
@@ -249,9 +319,11 @@ def stem_array(arr: Column | str) -> Column:
     raise TypeError("pass the name of an array<string> column")
 
 
-def stem_word_sql(ref: str) -> str:
+def stem_word_sql(ref: str, dialect: str = "spark") -> str:
     """SQL for the stem of one token."""
-    return f"try_element_at({stem_array_sql(f'array({ref})')}, 1)"
+    d = _DIALECTS[dialect]
+    wrapped = f"array({ref})" if dialect == "spark" else f"[{ref}]"
+    return d.first(stem_array_sql(wrapped, dialect))
 
 
 def stem_word(c: str) -> Column:

@@ -18,6 +18,7 @@ from revsense.functions.labels import decode_label
 from revsense.operators import metrics
 from revsense.operators import models as M
 from revsense.operators.tuning import Candidate, cross_validate, pick_best
+from revsense.plans import reference_sql as ref
 from revsense.plans.corpus import ReviewCorpus
 from revsense.plans.languages import language_predictions
 
@@ -186,3 +187,91 @@ def naive_bayes_holdout_report(spark: SparkSession, tables_dir: str) -> DataFram
 def naive_bayes_multiclass(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out language predictions of TF-IDF naive Bayes over the shared documents."""
     return language_predictions(spark, tables_dir, "naive_bayes")
+
+
+# Reference SQL (DuckDB, tables as views) used by the tests to check the jobs above.
+_FIELDS = ("title", "review")
+_PREP = f"""
+r AS (SELECT DISTINCT review_id, file_name, label, title, review FROM labelled_reviews),
+{ref.prepared('r', 'review_id', _FIELDS, extra=('file_name', 'label'))},
+acc AS (SELECT review_id, label, {ref.side_of('review_id')} AS side FROM r
+        WHERE file_name = 'train.csv' AND label IN (SELECT label FROM label_names))"""
+
+_NB_TEST = f"""
+WITH {_PREP},
+acc_ids AS (SELECT review_id FROM acc),
+{ref.vocabulary('acc_ids', 'review_id')},
+{ref.features('review_id', _FIELDS)},
+{ref.dictionary('acc')},
+train AS (SELECT a.review_id, d.label_index FROM acc a JOIN dict d USING (label) WHERE a.side = 'train'),
+{ref.naive_bayes('train', 'review_id')},
+test AS (SELECT review_id FROM r WHERE file_name = 'test.csv'),
+{ref.naive_bayes_scores('test', 'review_id')},
+out AS (SELECT t.review_id, coalesce(d.label_index, -1) AS label_index, p.prediction, p.best_score,
+               x.label, x.title, x.review
+        FROM test t JOIN r x USING (review_id) LEFT JOIN dict d ON d.label = x.label JOIN pred p USING (review_id)),
+{ref.metrics('out')}
+"""
+
+NAIVE_BAYES_PARAMETERS_SQL = _NB_TEST + "SELECT label_index, feature_index, prior, theta FROM params"
+NAIVE_BAYES_PREDICTIONS_SQL = _NB_TEST + "SELECT review_id, label_index, prediction, best_score FROM out"
+ACCURACY_SQL = _NB_TEST + """
+SELECT count(*) AS "rows", count(*) FILTER (WHERE prediction = label_index) AS correct,
+       count(*) FILTER (WHERE prediction = label_index) / count(*) AS accuracy FROM out
+"""
+WEIGHTED_PRECISION_SQL = _NB_TEST + 'SELECT "precision" AS weighted_precision FROM summary'
+WEIGHTED_RECALL_SQL = _NB_TEST + "SELECT recall AS weighted_recall FROM summary"
+WEIGHTED_F1_SQL = _NB_TEST + "SELECT f1 AS weighted_f1 FROM summary"
+PER_CLASS_METRICS_SQL = _NB_TEST + 'SELECT label_index, actual, predicted, tp, weight, "precision", recall, f1 FROM pc'
+CONFUSION_MATRIX_SQL = _NB_TEST + """
+SELECT o.label_index, o.prediction, CASE WHEN o.label_index >= 0 THEN dl.label ELSE o.label END AS label,
+       dp.label AS predicted_label, count(*) AS "rows"
+FROM out o LEFT JOIN dict dl ON dl.label_index = o.label_index LEFT JOIN dict dp ON dp.label_index = o.prediction
+GROUP BY ALL
+"""
+MISCLASSIFIED_REVIEWS_SQL = _NB_TEST + """
+SELECT review_id, label, title, review, label_index, prediction, best_score FROM out WHERE prediction <> label_index
+"""
+TOP_TERMS_PER_CLASS_SQL = _NB_TEST + """,
+lift AS (SELECT a.label_index, a.feature_index, a.theta - max(b.theta) AS lift
+         FROM params a JOIN params b ON a.feature_index = b.feature_index AND b.label_index <> a.label_index
+         GROUP BY a.label_index, a.feature_index, a.theta),
+rk AS (SELECT *, row_number() OVER (PARTITION BY label_index ORDER BY lift DESC, feature_index) AS rank FROM lift),
+fmap AS (SELECT field, term, (term_index + CASE field WHEN 'title' THEN 0
+                ELSE (SELECT w FROM widths WHERE field = 'title') END)::INTEGER AS feature_index FROM vocab)
+SELECT d.label, rk.rank::INTEGER AS rank, fmap.field, fmap.term, rk.lift
+FROM rk JOIN dict d USING (label_index) JOIN fmap USING (feature_index) WHERE rk.rank <= 20
+"""
+
+NAIVE_BAYES_HOLDOUT_REPORT_SQL = f"""
+WITH {_PREP},
+acc_train AS (SELECT * FROM acc WHERE side = 'train'),
+fit_ids AS (SELECT review_id FROM acc_train),
+{ref.vocabulary('fit_ids', 'review_id')},
+{ref.features('review_id', _FIELDS)},
+{ref.dictionary('acc_train')},
+train AS (SELECT a.review_id, d.label_index FROM acc_train a JOIN dict d USING (label)),
+{ref.naive_bayes('train', 'review_id')},
+held AS (SELECT review_id FROM acc WHERE side = 'heldout'),
+{ref.naive_bayes_scores('held', 'review_id')},
+out AS (SELECT h.review_id, coalesce(d.label_index, -1) AS label_index, p.prediction
+        FROM acc h LEFT JOIN dict d USING (label) JOIN pred p USING (review_id) WHERE h.side = 'heldout'),
+{ref.metrics('out')}
+SELECT "rows", accuracy, "precision", recall, f1 FROM summary
+"""
+
+NAIVE_BAYES_MULTICLASS_SQL = f"""
+WITH docs AS (SELECT doc_id, text, lang, {ref.side_of('doc_id')} AS side FROM documents WHERE lang IS NOT NULL),
+{ref.prepared('docs', 'doc_id', ('text',), extra=('lang', 'side'))},
+dtrain AS (SELECT * FROM docs WHERE side = 'train'),
+fit_ids AS (SELECT doc_id FROM dtrain),
+{ref.vocabulary('fit_ids', 'doc_id')},
+{ref.features('doc_id', ('text',))},
+{ref.dictionary('dtrain', 'lang')},
+train AS (SELECT t.doc_id, d.label_index FROM dtrain t JOIN dict d ON d.label = t.lang),
+{ref.naive_bayes('train', 'doc_id')},
+held AS (SELECT doc_id FROM docs WHERE side = 'heldout'),
+{ref.naive_bayes_scores('held', 'doc_id')}
+SELECT h.doc_id, h.lang, p.prediction, d.label AS predicted_lang
+FROM docs h JOIN pred p USING (doc_id) LEFT JOIN dict d ON d.label_index = p.prediction WHERE h.side = 'heldout'
+"""

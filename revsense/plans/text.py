@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from revsense.config import TEXT_FIELDS
 from revsense.functions.porter import stem_word_sql
 from revsense.operators import features as feat
+from revsense.plans import reference_sql as ref
 from revsense.plans.corpus import ReviewCorpus
 from revsense.sources.reviews import stop_word_list
 from revsense.sources.tables import read_table
@@ -169,3 +170,40 @@ s AS (SELECT list(lower(word)) AS words FROM stop_words)
 SELECT review_id, field, list_filter(tokens, lambda x: NOT list_contains(s.words, x)) AS tokens
 FROM t, s
 """
+
+_R = "r AS (SELECT DISTINCT review_id, file_name, label, title, review FROM labelled_reviews)"
+
+STEM_TOKEN_VOCABULARY_SQL = f"""
+WITH {_R}, {ref.prepared('r', 'review_id', TEXT_FIELDS)}
+SELECT token, {ref.stem_word('token')} AS stem FROM (SELECT DISTINCT unnest(k) AS token FROM kp)
+"""
+
+STEM_REVIEW_TOKENS_SQL = f"""
+WITH {_R}, {ref.prepared('r', 'review_id', TEXT_FIELDS)}
+SELECT review_id, field, terms AS stems FROM tm
+"""
+
+PREPROCESS_REVIEWS_SQL = f"""
+WITH {_R},
+src AS (SELECT 'labelled_reviews' AS source, review_id AS id, title, review FROM r
+        UNION ALL
+        SELECT DISTINCT 'score_requests' AS source, request_id AS id, title, review FROM score_requests),
+{ref.prepared('src', 'id', TEXT_FIELDS, extra=('source',))}
+SELECT source, id, field, terms FROM tm
+"""
+
+CORPUS_TOKEN_STATS_SQL = f"""
+WITH {_R}, {ref.prepared('r', 'review_id', TEXT_FIELDS, extra=('file_name',))},
+base AS (SELECT file_name, field, count(*) AS n, sum(len(tokens)) AS tokens, sum(len(k)) AS kept_tokens,
+                count(*) FILTER (WHERE len(terms) = 0) AS empty_rows FROM tm GROUP BY ALL),
+dt AS (SELECT file_name, field, count(DISTINCT t) AS distinct_tokens
+       FROM (SELECT file_name, field, unnest(tokens) AS t FROM tm) GROUP BY ALL),
+tr AS (SELECT file_name, field, count(*) AS distinct_terms, count(*) FILTER (WHERE n >= 2) AS terms_in_2_rows
+       FROM (SELECT file_name, field, t, count(*) AS n
+             FROM (SELECT file_name, field, review_id, unnest(list_distinct(terms)) AS t FROM tm) GROUP BY ALL)
+       GROUP BY ALL)
+SELECT b.file_name, b.field, b.n AS "rows", b.tokens, coalesce(dt.distinct_tokens, 0) AS distinct_tokens,
+       b.kept_tokens, coalesce(tr.distinct_terms, 0) AS distinct_terms,
+       coalesce(tr.terms_in_2_rows, 0) AS terms_in_2_rows, b.empty_rows
+FROM base b LEFT JOIN dt USING (file_name, field) LEFT JOIN tr USING (file_name, field)
+"""

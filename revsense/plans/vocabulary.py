@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revsense.functions.labels import encode_label
 from revsense.operators import features as feat
+from revsense.plans import reference_sql as ref
 from revsense.plans.corpus import ReviewCorpus
 
 
@@ -89,3 +90,35 @@ def vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("terms") > 0, 1 - F.col("known_terms") / F.col("terms")).alias("unknown_share"),
         F.col("empty_rows").cast("bigint"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) used by the tests to check the jobs above.
+_FIELDS = ("title", "review")
+_BASE = f"""
+WITH r AS (SELECT DISTINCT review_id, file_name, label, title, review FROM labelled_reviews),
+{ref.prepared('r', 'review_id', _FIELDS, extra=('file_name', 'label'))},
+acc AS (SELECT review_id, label FROM r
+        WHERE file_name = 'train.csv' AND label IN (SELECT label FROM label_names)),
+acc_ids AS (SELECT review_id FROM acc),
+{ref.vocabulary('acc_ids', 'review_id')},
+{ref.features('review_id', _FIELDS)},
+{ref.dictionary('acc')}
+"""
+
+REVIEW_VOCABULARY_SQL = _BASE + 'SELECT field, term, term_index, cnt AS "count", doc_freq FROM vocab'
+TERM_IDF_SQL = _BASE + "SELECT field, term_index, term, doc_freq, idf FROM idf"
+TERM_COUNTS_SQL = _BASE + 'SELECT review_id, field, term_index, c AS "count" FROM counts'
+TFIDF_WEIGHTS_SQL = _BASE + "SELECT review_id, field, term_index, weight FROM weights"
+ASSEMBLE_FEATURES_SQL = _BASE + """
+SELECT f.review_id, r.file_name, coalesce(d.label_index, -1) AS label_index, f.feature_index, f.value
+FROM feats f JOIN r USING (review_id) LEFT JOIN dict d ON d.label = r.label
+"""
+VOCABULARY_COVERAGE_SQL = _BASE + """,
+known AS (SELECT review_id, field, sum(c) AS known FROM counts GROUP BY ALL),
+per_row AS (SELECT tm.file_name, tm.field, len(tm.terms) AS terms, coalesce(k.known, 0) AS known
+            FROM tm LEFT JOIN known k USING (review_id, field))
+SELECT file_name, field, count(*) AS "rows", sum(terms) AS terms, sum(known) AS known_terms,
+       CASE WHEN sum(terms) > 0 THEN 1 - sum(known) / sum(terms) END AS unknown_share,
+       count(*) FILTER (WHERE known = 0) AS empty_rows
+FROM per_row GROUP BY ALL
+"""

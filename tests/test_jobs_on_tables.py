@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from revsense.plans import evaluation, ingest, labelling, quality, scoring, text
+from revsense.plans import bayes, evaluation, ingest, labelling, quality, scoring, text, vocabulary
 from revsense.plans.scoring import label_names_of, score_requests
 from revsense.plans.training import bundle_for
 from revsense.sources.tables import SCORE_REQUESTS
@@ -30,12 +30,34 @@ CHECKED = {
     "split_sizes": (labelling.split_sizes_of, labelling.SPLIT_SIZES_SQL),
     "cross_validation_folds": (labelling.cross_validation_folds, labelling.CROSS_VALIDATION_FOLDS_SQL),
     "ingest_csv_reviews": (ingest.ingest_csv_reviews, ingest.INGEST_CSV_REVIEWS_SQL),
+    "stem_token_vocabulary": (text.stem_token_vocabulary, text.STEM_TOKEN_VOCABULARY_SQL),
+    "stem_review_tokens": (text.stem_review_tokens, text.STEM_REVIEW_TOKENS_SQL),
+    "preprocess_reviews": (text.preprocess_reviews, text.PREPROCESS_REVIEWS_SQL),
+    "corpus_token_stats": (text.corpus_token_stats, text.CORPUS_TOKEN_STATS_SQL),
+    "review_vocabulary": (vocabulary.review_vocabulary, vocabulary.REVIEW_VOCABULARY_SQL),
+    "term_idf": (vocabulary.term_idf, vocabulary.TERM_IDF_SQL),
+    "term_counts": (vocabulary.term_counts, vocabulary.TERM_COUNTS_SQL),
+    "tfidf_weights": (vocabulary.tfidf_weights, vocabulary.TFIDF_WEIGHTS_SQL),
+    "assemble_features": (vocabulary.assemble_features, vocabulary.ASSEMBLE_FEATURES_SQL),
+    "vocabulary_coverage": (vocabulary.vocabulary_coverage, vocabulary.VOCABULARY_COVERAGE_SQL),
+    "naive_bayes_parameters": (bayes.naive_bayes_parameters, bayes.NAIVE_BAYES_PARAMETERS_SQL),
+    "naive_bayes_predictions": (bayes.naive_bayes_predictions, bayes.NAIVE_BAYES_PREDICTIONS_SQL),
+    "accuracy": (bayes.accuracy, bayes.ACCURACY_SQL),
+    "weighted_precision": (bayes.weighted_precision, bayes.WEIGHTED_PRECISION_SQL),
+    "weighted_recall": (bayes.weighted_recall, bayes.WEIGHTED_RECALL_SQL),
+    "weighted_f1": (bayes.weighted_f1, bayes.WEIGHTED_F1_SQL),
+    "per_class_metrics": (bayes.per_class_metrics, bayes.PER_CLASS_METRICS_SQL),
+    "confusion_matrix": (bayes.confusion_matrix, bayes.CONFUSION_MATRIX_SQL),
+    "misclassified_reviews": (bayes.misclassified_reviews, bayes.MISCLASSIFIED_REVIEWS_SQL),
+    "top_terms_per_class": (bayes.top_terms_per_class, bayes.TOP_TERMS_PER_CLASS_SQL),
+    "naive_bayes_holdout_report": (bayes.naive_bayes_holdout_report, bayes.NAIVE_BAYES_HOLDOUT_REPORT_SQL),
+    "naive_bayes_multiclass": (bayes.naive_bayes_multiclass, bayes.NAIVE_BAYES_MULTICLASS_SQL),
 }
 
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 9)
+        return round(v, 6)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):

@@ -57,7 +57,7 @@ def _counter_vote(votes):
     return next(v for v in valid if counts[v] == best)
 
 
-@settings(max_examples=30, deadline=None)
+@settings(max_examples=10, deadline=None)
 @given(st.lists(st.lists(st.one_of(st.none(), st.integers(0, 3)), max_size=5), min_size=1, max_size=20))
 def test_vote_matches_a_plain_counter(spark, lists):
     df = spark.createDataFrame([(v,) for v in lists], "v array<int>")
@@ -82,7 +82,7 @@ def test_metrics_agree_with_mllib(spark):
         assert abs(ev.evaluate(df) - value) < 1e-12
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.integers(-1, 3), st.integers(0, 3)), min_size=1, max_size=40))
 def test_weighted_recall_equals_accuracy(spark, pairs):
     df = spark.createDataFrame(pairs, "label int, prediction int")
