@@ -9,9 +9,9 @@ as DataFrame jobs:
   by ``review_id`` after de-duplication, so that count needs no shuffle;
 * per-term totals then shuffle on ``(field, term)`` with map-side partial
   aggregation, so very frequent terms are combined before the shuffle;
-* the top ``size`` terms per field use a ranked window whose limit Spark
-  applies on the map side (``WindowGroupLimit``), so no task ever holds
-  more than ``size`` terms per input partition.
+* the top ``size`` terms per field are a sorted limit per field, which
+  Spark runs as a per-task top-k merged in one final task, so no task ever
+  holds more than ``size`` terms per input partition.
 
 The fitted vocabulary is at most ``size`` terms per field, which bounds the
 broadcast lookups and the feature width.
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (
     CountVectorizerModel,
@@ -139,20 +140,25 @@ def fit_vocabulary(
         .agg(F.sum("count").alias("count"), F.count(F.lit(1)).alias("doc_freq"))
         .where(F.col("doc_freq") >= F.lit(threshold))
     )
+    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = None
+    for f in fields:
+        # Top ``size`` of one field: each task keeps its own best ``size`` terms and one
+        # final task merges them, so no task holds a field's whole term list.
+        top = stats.where(F.col("field") == f).orderBy(F.desc("count"), F.asc("term")).limit(size)
+        kept = top if kept is None else kept.unionByName(top)
+    # At most ``size`` rows per field reach this window.
     rank = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("count"), F.asc("term")))
-    vocab = (
-        stats.withColumn("rank", rank)
-        .where(F.col("rank") <= size)
-        .select(
-            "field",
-            "term",
-            (F.col("rank") - 1).cast("int").alias("term_index"),
-            F.col("count").cast("bigint").alias("count"),
-            F.col("doc_freq").cast("bigint").alias("doc_freq"),
-        )
+    vocab = kept.withColumn("rank", rank).select(
+        "field",
+        "term",
+        (F.col("rank") - 1).cast("int").alias("term_index"),
+        F.col("count").cast("bigint").alias("count"),
+        F.col("doc_freq").cast("bigint").alias("doc_freq"),
     )
     vocab = vocab.cache()
     sizes = {r["field"]: int(r["n"]) for r in vocab.groupBy("field").agg(F.count(F.lit(1)).alias("n")).collect()}
+    stats.unpersist()
     if any(n > MAX_BROADCAST_TERMS for n in sizes.values()):
         raise ValueError("vocabulary larger than the broadcast bound; lower the size")
     return Vocabulary(vocab, rows, {f: sizes.get(f, 0) for f in fields}, fields)
