@@ -11,9 +11,9 @@ letter (``c`` or ``v``).  Whether a ``y`` is a vowel depends only on the
 letters before it, so the pattern of a stem is a prefix of the word's
 pattern, and a replacement suffix (which never contains ``y``) has a fixed
 pattern.  The pattern is therefore computed once, after step 1a, and each
-later step updates it by string slicing.  Conditions become ``LIKE`` tests:
-``m > 0`` is "the stem pattern contains vc", ``m > 1`` is "contains vc
-twice".
+later step updates it by string slicing.  Conditions become substring
+tests: ``m > 0`` is "the stem pattern contains vc", ``m > 1`` is "contains
+vc twice".
 
 Each step is one ``transform`` over the token array, and the steps are
 nested as array arguments, so the whole stemmer is a single expression
@@ -90,16 +90,16 @@ class _Word:
         return f"left({self.p}, {self.n(k)})" if k else self.p
 
     def m_gt0(self, k: int) -> str:
-        return f"({self.stem_p(k)} LIKE '%vc%')"
+        return _D.contains(self.stem_p(k), "vc")
 
     def m_gt1(self, k: int) -> str:
-        return f"({self.stem_p(k)} LIKE '%vc%vc%')"
+        return _D.contains_twice(self.stem_p(k), "vc")
 
     def m_eq1(self, k: int) -> str:
         return f"({self.m_gt0(k)} AND NOT {self.m_gt1(k)})"
 
     def has_vowel(self, k: int) -> str:
-        return f"({self.stem_p(k)} LIKE '%v%')"
+        return _D.contains(self.stem_p(k), "v")
 
     def ends_double(self, k: int) -> str:
         # Two equal letters, the last a consonant (for "yy" the first may be a vowel).
@@ -120,7 +120,7 @@ class _Word:
         return f"substr({self.w}, {self.n(k)}, 1)"
 
     def ends(self, suffix: str) -> str:
-        return f"({self.w} LIKE '%{suffix}')"
+        return _D.ends(self.w, suffix)
 
     def replaced(self, k: int, rep: str) -> tuple[str, str]:
         """(word, pattern) after replacing the last k letters by ``rep``."""
@@ -133,7 +133,23 @@ class _Word:
 
 
 class _Spark:
-    """Spark SQL spelling of the few constructs that differ between engines."""
+    """Spark SQL spelling of the few constructs that differ between engines.
+
+    String tests use plain functions (no pattern matching) because lambda
+    bodies are evaluated per token.
+    """
+
+    @staticmethod
+    def ends(w: str, suffix: str) -> str:
+        return f"endswith({w}, '{suffix}')"
+
+    @staticmethod
+    def contains(s: str, sub: str) -> str:
+        return f"(instr({s}, '{sub}') > 0)"
+
+    @staticmethod
+    def contains_twice(s: str, sub: str) -> str:
+        return f"(locate('{sub}', {s}, instr({s}, '{sub}') + {len(sub)}) > 0)"
 
     @staticmethod
     def struct(**fields) -> str:
@@ -162,6 +178,18 @@ class _Spark:
 class _DuckDB:
     """DuckDB spelling, used for reference SQL in tests (no lookbehind in its regexes)."""
 
+    @staticmethod
+    def ends(w: str, suffix: str) -> str:
+        return f"({w} LIKE '%{suffix}')"
+
+    @staticmethod
+    def contains(s: str, sub: str) -> str:
+        return f"({s} LIKE '%{sub}%')"
+
+    @staticmethod
+    def contains_twice(s: str, sub: str) -> str:
+        return f"({s} LIKE '%{sub}%{sub}%')"
+
     @staticmethod
     def struct(**fields) -> str:
         return "struct_pack(" + ", ".join(f"{k} := {v}" for k, v in fields.items()) + ")"
@@ -208,10 +236,10 @@ def _struct(branches: list[tuple[str, tuple[str, str]]], w: _Word) -> str:
 
 def _step1a(x: str) -> str:
     return (
-        f"CASE WHEN {x} LIKE '%sses' THEN left({x}, length({x}) - 2) "
-        f"WHEN {x} LIKE '%ies' THEN left({x}, length({x}) - 2) "
-        f"WHEN {x} LIKE '%ss' THEN {x} "
-        f"WHEN {x} LIKE '%s' THEN left({x}, length({x}) - 1) "
+        f"CASE WHEN {_D.ends(x, 'sses')} THEN left({x}, length({x}) - 2) "
+        f"WHEN {_D.ends(x, 'ies')} THEN left({x}, length({x}) - 2) "
+        f"WHEN {_D.ends(x, 'ss')} THEN {x} "
+        f"WHEN {_D.ends(x, 's')} THEN left({x}, length({x}) - 1) "
         f"ELSE {x} END"
     )
 

@@ -36,11 +36,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revsense.config import TOKEN_PATTERN
-from revsense.functions.porter import stem_array_sql
+from revsense.functions.porter import stem_array_sql, stem_word_sql
 from revsense.functions.text import tokenize_sql
 
 # Largest vocabulary per field that may be broadcast as a lookup table.
 MAX_BROADCAST_TERMS = 2_000_000
+# Largest stem table (distinct tokens) that may be broadcast; above it the
+# occurrences are joined by a shuffle instead.
+MAX_BROADCAST_STEMS = 5_000_000
+# Stages of ``preparation``: tokenize, drop stop words, stem.
+PREPARATION_STAGES = 3
 
 
 def tokens_col(field: str) -> str:
@@ -82,6 +87,58 @@ def preparation(
     return PipelineModel(stages)
 
 
+def stem_table(tokens: DataFrame, col: str = "token") -> DataFrame:
+    """(token, stem) for every distinct token: each stem is computed once."""
+    distinct = tokens.select(F.col(col).alias("token")).where(F.col("token").isNotNull()).distinct()
+    return distinct.select("token", F.expr(stem_word_sql("token")).alias("stem"))
+
+
+def with_batch_stems(kept: DataFrame, id_col: str, fields) -> DataFrame:
+    """Replace ``<f>_terms`` by the stems of ``<f>_kept``, stemming each distinct token once.
+
+    Occurrences are exploded with their positions, joined to the stem table
+    and regrouped per row in position order.  When ``kept`` is partitioned by
+    ``id_col`` (as after de-duplication) neither the regrouping nor the join
+    back adds a shuffle, and the stem table is broadcast whenever its
+    measured size is within MAX_BROADCAST_STEMS.
+    """
+    fields = list(fields)
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(kept_col(f)).alias("toks")) for f in fields])
+    occ = kept.select(id_col, F.inline(pairs)).select(id_col, "field", F.posexplode("toks").alias("pos", "token"))
+    stems = stem_table(occ).persist(StorageLevel.MEMORY_AND_DISK)
+    lookup = F.broadcast(stems) if stems.count() <= MAX_BROADCAST_STEMS else stems
+    joined = occ.join(lookup, "token")
+    grouped = joined.groupBy(id_col).agg(
+        *[
+            F.transform(
+                F.array_sort(F.collect_list(F.when(F.col("field") == f, F.struct("pos", "stem")))),
+                lambda x: x["stem"],
+            ).alias(terms_col(f))
+            for f in fields
+        ]
+    )
+    out = kept.drop(*[terms_col(f) for f in fields if terms_col(f) in kept.columns]).join(grouped, id_col, "left")
+    empty = F.array().cast("array<string>")
+    return out.withColumns({terms_col(f): F.coalesce(F.col(terms_col(f)), empty) for f in fields})
+
+
+def prepare_batch(
+    rows: DataFrame, id_col: str, fields, stop_words: list[str], pattern: str = TOKEN_PATTERN, stem: bool = True
+) -> DataFrame:
+    """Batch preparation: the same tokens and terms as ``preparation``, stemming distinct tokens once."""
+    out = preparation(fields, stop_words, pattern, stem=False).transform(rows)
+    return with_batch_stems(out, id_col, fields) if stem else out
+
+
+def prepare_with(prep: PipelineModel, rows: DataFrame, id_col: str, fields) -> DataFrame:
+    """Apply a saved preparation pipeline in batch, stemming distinct tokens once."""
+    stages = prep.stages
+    out = PipelineModel(stages[: PREPARATION_STAGES - 1]).transform(rows)
+    if "transform(" in stages[PREPARATION_STAGES - 1].getStatement():
+        return with_batch_stems(out, id_col, fields)
+    return stages[PREPARATION_STAGES - 1].transform(out)
+
+
 def long_terms(prepared: DataFrame, id_col: str, fields, extra=()) -> DataFrame:
     """Unpivot prepared fields to (id, [extra], field, terms)."""
     fields = list(fields)

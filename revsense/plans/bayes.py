@@ -45,12 +45,7 @@ def predictions_of(corpus: ReviewCorpus, model: NaiveBayesModel, rows: DataFrame
 
 def _test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus, model = _model(spark, tables_dir)
-    rows = corpus.preparation.transform(
-        corpus.reviews.where(F.col("file_name") == "test.csv").select(
-            "review_id", "file_name", "label", *corpus.fields
-        )
-    )
-    return predictions_of(corpus, model, rows)
+    return predictions_of(corpus, model, corpus.test_rows())
 
 
 def naive_bayes_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ class ReviewCorpus:
     def prepared(self) -> DataFrame:
         """Reviews with token, kept-token and term arrays per field (persisted)."""
         cols = ["review_id", "file_name", "label", *self.fields]
-        return self.preparation.transform(self.reviews.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
+        out = feat.prepare_with(self.preparation, self.reviews.select(*cols), "review_id", self.fields)
+        return out.drop(*self.fields).persist(StorageLevel.MEMORY_AND_DISK)
 
     def terms(self, rows: DataFrame | None = None) -> DataFrame:
         """Long terms (review_id, file_name, label, field, terms)."""

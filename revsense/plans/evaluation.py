@@ -24,7 +24,7 @@ from revsense.sources.reviews import load_reviews
 def score_labelled(rows: DataFrame, bundle: Bundle) -> DataFrame:
     """(review_id, label_index, nb/lr/svm predictions, vote) for labelled rows."""
     require_columns(rows, ["review_id", "label", *bundle.fields], "labelled input")
-    scored = score_frame(rows, bundle, keep=("review_id", "label"))
+    scored = score_frame(rows, bundle, keep=("review_id", "label"), id_col="review_id")
     return scored.withColumn("label_index", encode_label("label", bundle.labels))
 
 

@@ -39,7 +39,7 @@ def language_predictions(
         .select("doc_id", "text", "lang")
         .withColumn("side", split_side("doc_id", c.seed, c.train_percent))
     )
-    prepared = feat.preparation(FIELDS, stop, c.token_pattern, c.stem).transform(docs).persist(
+    prepared = feat.prepare_batch(docs, "doc_id", FIELDS, stop, c.token_pattern, c.stem).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     train = prepared.where(F.col("side") == "train")

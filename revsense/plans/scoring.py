@@ -9,11 +9,13 @@ runs unchanged on streaming frames.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.functions.labels import decode_label, display_name
 from revsense.functions.vote import majority_vote
+from revsense.operators import features as feat
 from revsense.operators import models as M
 from revsense.plans.training import bundle_for
 from revsense.session import fresh_path
@@ -34,11 +36,23 @@ def require_columns(df: DataFrame, cols, what: str) -> None:
         raise ValueError(f"{what} lacks columns {missing}")
 
 
-def score_frame(df: DataFrame, bundle: Bundle, keep=()) -> DataFrame:
-    """Add nb_prediction, lr_prediction, svm_prediction and vote to rows holding the text fields."""
+def score_frame(df: DataFrame, bundle: Bundle, keep=(), id_col: str | None = None) -> DataFrame:
+    """Add nb_prediction, lr_prediction, svm_prediction and vote to rows holding the text fields.
+
+    With ``id_col`` (a unique row key) the batch path is used: each distinct
+    token is stemmed once and joined back.  Without it every step is a
+    per-row expression, which also runs on streaming frames.
+    """
     require_columns(df, bundle.fields, "input")
     base = df.select(*dict.fromkeys([*keep, *bundle.fields]))
-    f = bundle.features.transform(base)
+    if id_col is None:
+        f = bundle.features.transform(base)
+    else:
+        stages = bundle.features.stages
+        prep = PipelineModel(stages[: feat.PREPARATION_STAGES])
+        f = PipelineModel(stages[feat.PREPARATION_STAGES :]).transform(
+            feat.prepare_with(prep, base, id_col, bundle.fields)
+        )
     f = M.predict_naive_bayes(f, bundle.models["naive_bayes"], "nb_prediction")
     f = M.predict_logistic(f, bundle.models["logistic_regression"], "lr_prediction")
     f = M.predict_one_vs_rest(f, bundle.models["linear_svm"], "svm_prediction")
@@ -60,7 +74,7 @@ def label_names_of(spark: SparkSession, tables_dir: str) -> dict:
 def score_requests(requests: DataFrame, bundle: Bundle, names: dict) -> DataFrame:
     """One scored row per request_id (resends repeat the payload, so any copy is kept)."""
     distinct = requests.dropDuplicates(["request_id"])
-    scored = score_frame(distinct, bundle, keep=("request_id",))
+    scored = score_frame(distinct, bundle, keep=("request_id",), id_col="request_id")
     return with_vote_names(scored, bundle, names).select(
         "request_id", "nb_prediction", "lr_prediction", "svm_prediction", "vote", "label", "display_name"
     )

@@ -31,20 +31,22 @@ def _per_field(df: DataFrame, id_col: str, col_of, out: str, fields=TEXT_FIELDS)
     return df.select(id_col, F.inline(pairs))
 
 
-def _prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prepared reviews for a single pass; not persisted, so unused stages are pruned."""
+def _prepared(spark: SparkSession, tables_dir: str, stem: bool = True) -> DataFrame:
+    """Prepared reviews for a single pass (stems only when asked for)."""
     corpus = ReviewCorpus(spark, tables_dir)
-    return corpus.preparation.transform(corpus.reviews.select("review_id", "file_name", *corpus.fields))
+    rows = corpus.reviews.select("review_id", "file_name", *corpus.fields)
+    c = corpus.config
+    return feat.prepare_batch(rows, "review_id", corpus.fields, corpus.stop_words, c.token_pattern, stem and c.stem)
 
 
 def tokenize_review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(review_id, field, tokens): lower-cased word tokens, order and repeats kept."""
-    return _per_field(_prepared(spark, tables_dir), "review_id", feat.tokens_col, "tokens")
+    return _per_field(_prepared(spark, tables_dir, stem=False), "review_id", feat.tokens_col, "tokens")
 
 
 def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(review_id, field, tokens) with stop words removed, order and repeats kept."""
-    return _per_field(_prepared(spark, tables_dir), "review_id", feat.kept_col, "tokens")
+    return _per_field(_prepared(spark, tables_dir, stem=False), "review_id", feat.kept_col, "tokens")
 
 
 def stem_review_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +72,7 @@ def preprocess_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("labelled_reviews").alias("source"), F.col("review_id").alias("id"), "field", "terms"
     )
     requests = read_table(spark, tables_dir, "score_requests").dropDuplicates(["request_id"])
-    prepared = corpus.preparation.transform(requests.select("request_id", *corpus.fields))
+    prepared = feat.prepare_with(corpus.preparation, requests.select("request_id", *corpus.fields), "request_id", corpus.fields)
     scored = _per_field(prepared, "request_id", feat.terms_col, "terms").select(
         F.lit("score_requests").alias("source"), F.col("request_id").alias("id"), "field", "terms"
     )
@@ -129,14 +131,18 @@ def corpus_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct terms per field over all labelled rows, from mergeable HLL sketches.
 
-    Copies add no new terms, so the raw table is read without de-duplication.
+    Copies add no new terms, so the raw table is read without de-duplication;
+    kept tokens are exploded, mapped to their stems (each distinct token
+    stemmed once) and sketched per field in one aggregation.
     """
     stop = stop_word_list(read_table(spark, tables_dir, "stop_words"))
     raw = read_table(spark, tables_dir, "labelled_reviews").select("review_id", *TEXT_FIELDS)
-    prepared = feat.preparation(TEXT_FIELDS, stop).transform(raw)
-    terms = feat.long_terms(prepared, "review_id", TEXT_FIELDS)
-    sketches = terms.select("field", F.explode("terms").alias("term")).groupBy("field").agg(
-        F.hll_sketch_agg("term", HLL_LG_K).alias("sketch")
+    kept = feat.preparation(TEXT_FIELDS, stop, stem=False).transform(raw)
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(feat.kept_col(f)).alias("toks")) for f in TEXT_FIELDS])
+    occ = kept.select(F.inline(pairs)).select("field", F.explode("toks").alias("token"))
+    stems = feat.stem_table(occ)
+    sketches = occ.join(F.broadcast(stems), "token").groupBy("field").agg(
+        F.hll_sketch_agg("stem", HLL_LG_K).alias("sketch")
     )
     return sketches.select("field", F.hll_sketch_estimate("sketch").cast("bigint").alias("estimated_terms"))
 
