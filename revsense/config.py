@@ -2,8 +2,9 @@
 
 The values reproduce the original review-polarity job: two text fields,
 30,000 terms per field kept from terms seen in at least two rows, an 80/20
-split keyed on the review id with seed 42, and 3-fold tuning with four
-concurrent fits.
+split keyed on the review id with seed 42, and 3-fold tuning.  Up to eight
+fits run concurrently: each solver iteration is a short Spark job, so
+concurrent fits rather than wider ones keep the cluster busy.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ class TrainConfig:
     seed: int = 42
     train_percent: int = 80
     num_folds: int = 3
-    parallelism: int = 4
+    parallelism: int = 8
     max_iter: int = 100
     nb_smoothing: float = 1.0
     lr_grid: tuple = LR_GRID

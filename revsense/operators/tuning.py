@@ -1,10 +1,10 @@
 """Cross-validation over fixed folds and grid search.
 
 Folds come from a hash of the row key (see ``functions.keys``), so scores
-are reproducible.  Each (estimator, fold) pair fits its whole grid with
-``Estimator.fitMultiple``; all pairs of all estimators share one thread pool
-of ``parallelism`` concurrent fits, like MLlib's ``CrossValidator``, but
-every (point, fold) score is kept.  The training rows of each fold are
+are reproducible.  Each (estimator, fold) pair fits its whole grid,
+one fit per grid point; all fits of all estimators share one thread pool of
+``parallelism`` concurrent fits, like MLlib's ``CrossValidator``, but every
+(point, fold) score is kept.  The training rows of each fold are
 persisted once and shared by every estimator.
 """
 
@@ -41,7 +41,8 @@ def cross_validate(
 ) -> dict[str, list[tuple[int, int, float]]]:
     """Weighted F1 of each candidate's grid points on each held-out fold.
 
-    Every point is fitted on the other folds and scored on its own fold.
+    Every point is fitted on the other folds and scored on its own fold; all
+    (candidate, fold, point) fits share one pool of ``parallelism`` threads.
     Returns, per candidate name, sorted (point_index, fold, f1) triples.
     """
     train = {
@@ -49,18 +50,16 @@ def cross_validate(
     }
 
     def run(task):
-        cand, k = task
-        valid = data.where(F.col(fold_col) == k)
-        out = []
-        for index, model in cand.estimator.fitMultiple(train[k], cand.param_maps):
-            scored = cand.predict(valid, model, "prediction")
-            out.append((cand.name, index, k, weighted_f1(scored, "label", "prediction")))
-        return out
-
-    tasks = [(c, k) for c in candidates for k in range(num_folds)]
+        cand, k, index = task
+        model = cand.estimator.fit(train[k], cand.param_maps[index])
+        scored = cand.predict(data.where(F.col(fold_col) == k), model, "prediction")
+        return cand.name, index, k, weighted_f1(scored, "label", "prediction")
+
+    # Candidates listed last (the slowest ones) start first, so the pool does not end on one slow fit.
+    tasks = [(c, k, i) for c in reversed(candidates) for k in range(num_folds) for i in range(len(c.param_maps))]
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            flat = [r for chunk in pool.map(run, tasks) for r in chunk]
+            flat = list(pool.map(run, tasks))
     finally:
         for df in train.values():
             df.unpersist()

@@ -37,24 +37,15 @@ from revsense.sources.tables import read_table
 ROWS_PER_FIT_PARTITION = 50_000
 
 
-# Fewest rows per partition worth splitting for: below it a solver task is
-# all scheduling overhead.
-MIN_ROWS_PER_FIT_PARTITION = 5_000
+def sized_for_fitting(df: DataFrame) -> DataFrame:
+    """Repartition a training frame to about ROWS_PER_FIT_PARTITION rows per partition.
 
-
-def sized_for_fitting(df: DataFrame, concurrent_fits: int = 4) -> DataFrame:
-    """Repartition a training frame for iterative solvers.
-
-    About ROWS_PER_FIT_PARTITION rows per partition on large data; on small data
-    enough partitions that ``concurrent_fits`` fits together still use every
-    core; never more than four tasks per core.
+    Small frames get one partition: concurrent fits, not more tasks per fit,
+    keep the cores busy.  Never more than four tasks per core.
     """
     rows = df.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    by_size = -(-rows // ROWS_PER_FIT_PARTITION)
-    by_cores = min(max(1, cores // max(1, concurrent_fits)), -(-rows // MIN_ROWS_PER_FIT_PARTITION))
-    n = max(1, min(cores * 4, max(by_size, by_cores)))
-    return df.repartition(n)
+    cap = max(1, df.sparkSession.sparkContext.defaultParallelism * 4)
+    return df.repartition(max(1, min(cap, -(-rows // ROWS_PER_FIT_PARTITION))))
 
 
 _TRAINING_FRAMES: dict = {}
