@@ -242,3 +242,35 @@ t AS (SELECT norm, count(*) AS train_copies, list(label) AS labels FROM s
 SELECT h.review_id, t.train_copies, list_contains(t.labels, h.label) AS same_label
 FROM s h JOIN t USING (norm) WHERE h.side = 'heldout'
 """
+
+
+def product_label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product and label: accepted train reviews, the label's share within the product and
+    the product's share of all accepted train reviews, to see how far busy products skew the classes.
+
+    Counts are aggregated map-side before the shuffle, so a product holding a
+    large share of the rows costs no more than any other.
+    """
+    sides = ReviewCorpus(spark, tables_dir).sides
+    per = sides.groupBy("product_id", "label").agg(F.count(F.lit(1)).alias("rows"))
+    total = per.agg(F.sum("rows").alias("n")).first()["n"] or 0
+    per_product = per.groupBy("product_id").agg(F.sum("rows").alias("product_rows"))
+    return per.join(per_product, "product_id").select(
+        "product_id",
+        "label",
+        F.col("rows").cast("bigint"),
+        F.col("product_rows").cast("bigint"),
+        (F.col("rows") / F.col("product_rows")).alias("label_share"),
+        (F.col("product_rows") / F.lit(total)).alias("product_share"),
+    )
+
+
+PRODUCT_LABEL_BALANCE_SQL = """
+WITH a AS (SELECT DISTINCT review_id, product_id, label FROM labelled_reviews
+           WHERE file_name = 'train.csv' AND label IN (SELECT label FROM label_names)),
+per AS (SELECT product_id, label, count(*) AS "rows" FROM a GROUP BY ALL),
+prod AS (SELECT product_id, sum("rows") AS product_rows FROM per GROUP BY ALL)
+SELECT per.product_id, per.label, per."rows", prod.product_rows, per."rows" / prod.product_rows AS label_share,
+       prod.product_rows / (SELECT count(*) FROM a) AS product_share
+FROM per JOIN prod USING (product_id)
+"""

@@ -48,7 +48,11 @@ _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStore
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spills to local disk, checkpointed)."""
+    """Keep streaming state in RocksDB (off-heap, spills to local disk, checkpointed).
+
+    State keyed by request id grows with the number of distinct requests, far
+    beyond what the default in-heap store can hold on a large stream.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
 
 
@@ -70,6 +74,7 @@ def _per_request(stream: DataFrame, with_batch_marks: bool) -> DataFrame:
 
 
 def _start(df: DataFrame, write, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+    use_rocksdb_state(df.sparkSession)
     w = df.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.queryName(name).start()

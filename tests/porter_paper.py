@@ -1,4 +1,4 @@
-"""Straightforward Python reading of Porter's 1980 paper, used only as a test oracle.
+"""Straightforward Python reading of Porter's 1980 paper, used only to check the stemmer in tests.
 
 It follows the paper's definitions literally (character by character), so it
 shares no code or technique with the SQL stemmer it checks.
