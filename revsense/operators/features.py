@@ -43,7 +43,7 @@ from revsense.functions.text import tokenize_sql
 MAX_BROADCAST_TERMS = 2_000_000
 # Largest stem table (distinct tokens) that may be broadcast; above it the
 # occurrences are joined by a shuffle instead.
-MAX_BROADCAST_STEMS = 5_000_000
+MAX_BROADCAST_STEMS = 2_000_000
 # Stages of ``preparation``: tokenize, drop stop words, stem.
 PREPARATION_STAGES = 3
 
@@ -103,6 +103,9 @@ def with_batch_stems(kept: DataFrame, id_col: str, fields) -> DataFrame:
     measured size is within MAX_BROADCAST_STEMS.
     """
     fields = list(fields)
+    # Three branches read the token rows (stem table, occurrences, join back):
+    # keep them once rather than re-reading and re-partitioning the input.
+    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(kept_col(f)).alias("toks")) for f in fields])
     occ = kept.select(id_col, F.inline(pairs)).select(id_col, "field", F.posexplode("toks").alias("pos", "token"))
     stems = stem_table(occ).persist(StorageLevel.MEMORY_AND_DISK)
