@@ -270,3 +270,36 @@ held AS (SELECT doc_id FROM docs WHERE side = 'heldout'),
 SELECT h.doc_id, h.lang, p.prediction, d.label AS predicted_lang
 FROM docs h JOIN pred p USING (doc_id) LEFT JOIN dict d ON d.label_index = p.prediction WHERE h.side = 'heldout'
 """
+
+
+def _smoothing_search_sql(grid=(0.5, 1.0, 2.0), folds: int = 3) -> str:
+    parts, fits = [], []
+    for gi, a in enumerate(grid):
+        for k in range(folds):
+            ns = f"g{gi}f{k}_"
+            parts.append(f"""
+{ns}tr AS (SELECT review_id, label_index FROM cv WHERE fold <> {k}),
+{ns}ev AS (SELECT review_id FROM cv WHERE fold = {k}),
+{ref.naive_bayes(f'{ns}tr', 'review_id', a, ns)},
+{ref.naive_bayes_scores(f'{ns}ev', 'review_id', a, ns)},
+{ns}out AS (SELECT c.label_index, p.prediction FROM cv c JOIN {ns}pred p USING (review_id)),
+{ref.metrics(f'{ns}out', ns)}""")
+            fits.append(f"SELECT {a}::DOUBLE AS smoothing, {gi} AS pos, {k} AS fold, f1 FROM {ns}summary")
+    return f"""
+WITH {_PREP},
+acc_ids AS (SELECT review_id FROM acc),
+{ref.vocabulary('acc_ids', 'review_id')},
+{ref.features('review_id', _FIELDS)},
+{ref.dictionary('acc')},
+cv AS (SELECT a.review_id, d.label_index, {ref.fold_of('a.review_id')} AS fold
+       FROM acc a JOIN dict d USING (label) WHERE a.side = 'train'),
+{','.join(parts)},
+scores AS ({' UNION ALL '.join(fits)}),
+means AS (SELECT smoothing, pos, avg(f1) AS mean_f1 FROM scores GROUP BY smoothing, pos),
+best AS (SELECT pos FROM means ORDER BY mean_f1 DESC, pos LIMIT 1)
+SELECT s.smoothing, s.fold::INTEGER AS fold, s.f1, m.mean_f1, s.pos = (SELECT pos FROM best) AS is_best
+FROM scores s JOIN means m USING (smoothing, pos)
+"""
+
+
+NAIVE_BAYES_SMOOTHING_SEARCH_SQL = _smoothing_search_sql()

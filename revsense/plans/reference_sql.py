@@ -69,59 +69,63 @@ dict AS (SELECT {label_col} AS label, (row_number() OVER (ORDER BY n DESC, {labe
          FROM (SELECT {label_col}, count(*) AS n FROM {labelled_fit} WHERE {label_col} IS NOT NULL GROUP BY 1))"""
 
 
-def naive_bayes(train: str, id_col: str, smoothing: float = 1.0) -> str:
-    """CTEs nc, s_cf, tot, prior, theta_seen for naive Bayes on (id, label_index) rows of ``train``."""
+def naive_bayes(train: str, id_col: str, smoothing: float = 1.0, ns: str = "") -> str:
+    """CTEs nc, s_cf, tot, prior, params for naive Bayes on (id, label_index) rows of ``train``.
+
+    ``ns`` prefixes the CTE names so that several fits can share one statement.
+    """
     a = smoothing
     return f"""
-k_n AS (SELECT count(*) AS k, (SELECT count(*) FROM {train}) AS n FROM dict),
-nc AS (SELECT d.label_index, count(t.{id_col}) AS n FROM dict d LEFT JOIN {train} t USING (label_index)
+{ns}k_n AS (SELECT count(*) AS k, (SELECT count(*) FROM {train}) AS n FROM dict),
+{ns}nc AS (SELECT d.label_index, count(t.{id_col}) AS n FROM dict d LEFT JOIN {train} t USING (label_index)
        GROUP BY d.label_index),
-s_cf AS (SELECT t.label_index, f.feature_index, sum(f.value) AS s FROM feats f JOIN {train} t USING ({id_col})
+{ns}s_cf AS (SELECT t.label_index, f.feature_index, sum(f.value) AS s FROM feats f JOIN {train} t USING ({id_col})
          GROUP BY ALL),
-tot AS (SELECT d.label_index, coalesce(sum(s.s), 0) AS total FROM dict d LEFT JOIN s_cf s USING (label_index)
+{ns}tot AS (SELECT d.label_index, coalesce(sum(s.s), 0) AS total FROM dict d LEFT JOIN {ns}s_cf s USING (label_index)
         GROUP BY d.label_index),
-prior AS (SELECT nc.label_index, ln((nc.n + {a}) / (k_n.n + k_n.k * {a})) AS prior FROM nc, k_n),
-params AS (SELECT g.label_index, g.feature_index, p.prior,
+{ns}prior AS (SELECT nc.label_index, ln((nc.n + {a}) / (k_n.n + k_n.k * {a})) AS prior FROM {ns}nc nc, {ns}k_n k_n),
+{ns}params AS (SELECT g.label_index, g.feature_index, p.prior,
                   ln((coalesce(s.s, 0) + {a}) / (t.total + width.v * {a})) AS theta
            FROM (SELECT d.label_index, unnest(range(0, width.v::BIGINT))::INTEGER AS feature_index FROM dict d, width) g
-           JOIN prior p USING (label_index) JOIN tot t USING (label_index) CROSS JOIN width
-           LEFT JOIN s_cf s ON s.label_index = g.label_index AND s.feature_index = g.feature_index)"""
+           JOIN {ns}prior p USING (label_index) JOIN {ns}tot t USING (label_index) CROSS JOIN width
+           LEFT JOIN {ns}s_cf s ON s.label_index = g.label_index AND s.feature_index = g.feature_index)"""
 
 
-def naive_bayes_scores(rows: str, id_col: str, smoothing: float = 1.0) -> str:
+def naive_bayes_scores(rows: str, id_col: str, smoothing: float = 1.0, ns: str = "") -> str:
     """CTEs sc, pred: scores of the ids in ``rows`` per class and the best class (ties to the lowest index)."""
     a = smoothing
     return f"""
-rf AS (SELECT f.* FROM feats f JOIN {rows} r USING ({id_col})),
-lin AS (SELECT rf.{id_col}, t.label_index,
+{ns}rf AS (SELECT f.* FROM feats f JOIN {rows} r USING ({id_col})),
+{ns}lin AS (SELECT rf.{id_col}, t.label_index,
                sum(rf.value * (ln(coalesce(s.s, 0) + {a}) - ln(t.total + width.v * {a}))) AS dot
-        FROM rf CROSS JOIN tot t CROSS JOIN width LEFT JOIN s_cf s
+        FROM {ns}rf rf CROSS JOIN {ns}tot t CROSS JOIN width LEFT JOIN {ns}s_cf s
           ON s.label_index = t.label_index AND s.feature_index = rf.feature_index
         GROUP BY ALL),
-sc AS (SELECT r.{id_col}, p.label_index, p.prior + coalesce(l.dot, 0) AS score
-       FROM {rows} r CROSS JOIN prior p
-       LEFT JOIN lin l ON l.{id_col} = r.{id_col} AND l.label_index = p.label_index),
-pred AS (SELECT {id_col}, label_index AS prediction, score AS best_score FROM sc
+{ns}sc AS (SELECT r.{id_col}, p.label_index, p.prior + coalesce(l.dot, 0) AS score
+       FROM {rows} r CROSS JOIN {ns}prior p
+       LEFT JOIN {ns}lin l ON l.{id_col} = r.{id_col} AND l.label_index = p.label_index),
+{ns}pred AS (SELECT {id_col}, label_index AS prediction, score AS best_score FROM {ns}sc
          QUALIFY row_number() OVER (PARTITION BY {id_col} ORDER BY score DESC, label_index) = 1)"""
 
 
-def metrics(out: str) -> str:
+def metrics(out: str, ns: str = "") -> str:
     """CTEs cells, pc, summary from (label_index, prediction) rows of ``out``."""
     return f"""
-cells AS (SELECT label_index, prediction, count(*) AS c FROM {out} GROUP BY ALL),
-act AS (SELECT label_index, sum(c) AS actual FROM cells GROUP BY 1),
-prd AS (SELECT prediction AS label_index, sum(c) AS predicted FROM cells GROUP BY 1),
-tps AS (SELECT label_index, sum(c) AS tp FROM cells WHERE label_index = prediction GROUP BY 1),
-tot_n AS (SELECT sum(c) AS n FROM cells),
-pc AS (SELECT a.label_index, a.actual::BIGINT AS actual, coalesce(p.predicted, 0)::BIGINT AS predicted,
+{ns}cells AS (SELECT label_index, prediction, count(*) AS c FROM {out} GROUP BY ALL),
+{ns}act AS (SELECT label_index, sum(c) AS actual FROM {ns}cells GROUP BY 1),
+{ns}prd AS (SELECT prediction AS label_index, sum(c) AS predicted FROM {ns}cells GROUP BY 1),
+{ns}tps AS (SELECT label_index, sum(c) AS tp FROM {ns}cells WHERE label_index = prediction GROUP BY 1),
+{ns}tot_n AS (SELECT sum(c) AS n FROM {ns}cells),
+{ns}pc AS (SELECT a.label_index, a.actual::BIGINT AS actual, coalesce(p.predicted, 0)::BIGINT AS predicted,
               coalesce(t.tp, 0)::BIGINT AS tp, a.actual / tot_n.n AS weight,
               CASE WHEN coalesce(p.predicted, 0) = 0 THEN 0.0 ELSE coalesce(t.tp, 0) / p.predicted END AS "precision",
               coalesce(t.tp, 0) / a.actual AS recall,
               2 * coalesce(t.tp, 0) / (a.actual + coalesce(p.predicted, 0)) AS f1
-       FROM act a LEFT JOIN prd p USING (label_index) LEFT JOIN tps t USING (label_index), tot_n),
-summary AS (SELECT sum(actual)::BIGINT AS "rows", sum(tp) / sum(actual) AS accuracy,
+       FROM {ns}act a LEFT JOIN {ns}prd p USING (label_index) LEFT JOIN {ns}tps t USING (label_index),
+            {ns}tot_n tot_n),
+{ns}summary AS (SELECT sum(actual)::BIGINT AS "rows", sum(tp) / sum(actual) AS accuracy,
                    sum(weight * "precision") AS "precision", sum(weight * recall) AS recall,
-                   sum(weight * f1) AS f1 FROM pc)"""
+                   sum(weight * f1) AS f1 FROM {ns}pc)"""
 
 
 def stem_word(ref: str) -> str:
@@ -131,3 +135,8 @@ def stem_word(ref: str) -> str:
 def side_of(key: str, seed: int = 42) -> str:
     h = MD5_INT.format(s=f"'{seed}:' || {key}::VARCHAR")
     return f"CASE WHEN {h} % 100 < 80 THEN 'train' ELSE 'heldout' END"
+
+
+def fold_of(key: str, seed: int = 42, folds: int = 3) -> str:
+    h = MD5_INT.format(s=f"'fold:{seed}:' || {key}::VARCHAR")
+    return f"({h} % {folds})::INTEGER"

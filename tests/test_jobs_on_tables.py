@@ -53,6 +53,7 @@ CHECKED = {
     "top_terms_per_class": (bayes.top_terms_per_class, bayes.TOP_TERMS_PER_CLASS_SQL),
     "naive_bayes_holdout_report": (bayes.naive_bayes_holdout_report, bayes.NAIVE_BAYES_HOLDOUT_REPORT_SQL),
     "naive_bayes_multiclass": (bayes.naive_bayes_multiclass, bayes.NAIVE_BAYES_MULTICLASS_SQL),
+    "naive_bayes_smoothing_search": (bayes.naive_bayes_smoothing_search, bayes.NAIVE_BAYES_SMOOTHING_SEARCH_SQL),
 }
 
 
