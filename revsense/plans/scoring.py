@@ -20,6 +20,7 @@ from revsense.operators import models as M
 from revsense.plans.training import bundle_for
 from revsense.session import fresh_path
 from revsense.sources.bundle import Bundle
+from revsense.sources.requests import first_arrivals
 from revsense.sources.reviews import label_names_map
 from revsense.sources.tables import read_table
 
@@ -72,8 +73,8 @@ def label_names_of(spark: SparkSession, tables_dir: str) -> dict:
 
 
 def score_requests(requests: DataFrame, bundle: Bundle, names: dict) -> DataFrame:
-    """One scored row per request_id (resends repeat the payload, so any copy is kept)."""
-    distinct = requests.dropDuplicates(["request_id"])
+    """One scored row per request_id, from its earliest arrival."""
+    distinct = first_arrivals(requests)
     scored = score_frame(distinct, bundle, keep=("request_id",), id_col="request_id")
     return with_vote_names(scored, bundle, names).select(
         "request_id", "nb_prediction", "lr_prediction", "svm_prediction", "vote", "label", "display_name"

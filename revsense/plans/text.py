@@ -16,6 +16,7 @@ from revsense.functions.porter import stem_word_sql
 from revsense.operators import features as feat
 from revsense.plans import reference_sql as ref
 from revsense.plans.corpus import ReviewCorpus
+from revsense.sources.requests import first_arrivals
 from revsense.sources.reviews import stop_word_list
 from revsense.sources.tables import read_table
 
@@ -71,7 +72,7 @@ def preprocess_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = _per_field(corpus.prepared, "review_id", feat.terms_col, "terms").select(
         F.lit("labelled_reviews").alias("source"), F.col("review_id").alias("id"), "field", "terms"
     )
-    requests = read_table(spark, tables_dir, "score_requests").dropDuplicates(["request_id"])
+    requests = first_arrivals(read_table(spark, tables_dir, "score_requests"))
     prepared = feat.prepare_with(corpus.preparation, requests.select("request_id", *corpus.fields), "request_id", corpus.fields)
     scored = _per_field(prepared, "request_id", feat.terms_col, "terms").select(
         F.lit("score_requests").alias("source"), F.col("request_id").alias("id"), "field", "terms"
@@ -189,11 +190,20 @@ WITH {_R}, {ref.prepared('r', 'review_id', TEXT_FIELDS)}
 SELECT review_id, field, terms AS stems FROM tm
 """
 
+# Arrival order of request copies as Spark orders it: received_at, then the payload with nulls first.
+_ARRIVAL = (
+    "(received_at, sent_at IS NOT NULL, sent_at, channel IS NOT NULL, channel, product_id IS NOT NULL, "
+    "product_id, title IS NOT NULL, title, review IS NOT NULL, review)"
+)
+
 PREPROCESS_REVIEWS_SQL = f"""
 WITH {_R},
 src AS (SELECT 'labelled_reviews' AS source, review_id AS id, title, review FROM r
         UNION ALL
-        SELECT DISTINCT 'score_requests' AS source, request_id AS id, title, review FROM score_requests),
+        SELECT 'score_requests' AS source, request_id AS id,
+               arg_min_null(title, {_ARRIVAL}) AS title,
+               arg_min_null(review, {_ARRIVAL}) AS review
+        FROM score_requests GROUP BY request_id),
 {ref.prepared('src', 'id', TEXT_FIELDS, extra=('source',))}
 SELECT source, id, field, terms FROM tm
 """

@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revsense.plans.scoring import score_frame, with_vote_names
 from revsense.sources.bundle import Bundle
+from revsense.sources.requests import first_arrival_payload
 from revsense.streaming.sinks import committed_paths, read_batches, write_batch_once
 
 DEDUPE_SCHEMA = (
@@ -59,11 +60,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def _per_request(stream: DataFrame, with_batch_marks: bool) -> DataFrame:
     src = stream.withColumn("_batch_ts", F.current_timestamp()) if with_batch_marks else stream
     aggs = [
-        F.first("sent_at").alias("sent_at"),
-        F.first("channel").alias("channel"),
-        F.first("product_id").alias("product_id"),
-        F.first("title").alias("title"),
-        F.first("review").alias("review"),
+        *first_arrival_payload(),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
         F.count(F.lit(1)).alias("copies"),
