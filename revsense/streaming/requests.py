@@ -48,6 +48,11 @@ MIX_SCHEMA = "window_start timestamp, channel string, label string, requests big
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _names(schema: str) -> list[str]:
+    """Column names of a DDL schema string."""
+    return [c.strip().split(" ")[0] for c in schema.split(",")]
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (off-heap, spills to local disk, checkpointed).
 
@@ -82,7 +87,7 @@ def start_dedupe(stream: DataFrame, out_dir: str, checkpoint: str, available_now
     per_request = _per_request(stream, with_batch_marks=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch.select(*[c.split(" ")[0] for c in DEDUPE_SCHEMA.split(", ")]), f"{out_dir}/dedupe", batch_id)
+        write_batch_once(batch.select(*_names(DEDUPE_SCHEMA)), f"{out_dir}/dedupe", batch_id)
 
     return _start(per_request, write, checkpoint, available_now, "dedupe_requests")
 
@@ -90,7 +95,7 @@ def start_dedupe(stream: DataFrame, out_dir: str, checkpoint: str, available_now
 def read_dedupe(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current row of every request: its row from the latest batch that changed it."""
     log = read_batches(spark, f"{out_dir}/dedupe", DEDUPE_SCHEMA)
-    cols = [c.split(" ")[0] for c in DEDUPE_SCHEMA.split(", ")][1:]
+    cols = _names(DEDUPE_SCHEMA)[1:]
     latest = log.groupBy("request_id").agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
     return latest.select("request_id", "r.*")
 
@@ -103,7 +108,7 @@ def start_scoring(
     first_seen = per_request.where(F.col("_first_batch") == F.col("_last_batch"))
     scored = score_frame(first_seen, bundle, keep=("request_id", "sent_at", "channel", "first_received_at"))
     scored = with_vote_names(scored, bundle, names)
-    cols = [c.split(" ")[0] for c in SCORED_SCHEMA.split(", ")]
+    cols = _names(SCORED_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table = f"{out_dir}/scored"
@@ -121,7 +126,7 @@ def start_scoring(
 
 def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
     """One scored row per request."""
-    cols = [c.split(" ")[0] for c in SCORED_SCHEMA.split(", ")]
+    cols = _names(SCORED_SCHEMA)
     return read_batches(spark, f"{out_dir}/scored", SCORED_SCHEMA).select(*cols)
 
 
