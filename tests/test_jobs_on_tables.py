@@ -181,3 +181,28 @@ def test_score_review_requests_one_row_per_request(spark, small_dir, bundle):
     assert df.count() == n == df.select("request_id").distinct().count()
     assert df.where(F.col("vote").isNull() | F.col("nb_prediction").isNull()).count() == 0
     assert not math.isnan(n)
+
+
+def test_sketches_stay_within_their_bounds(spark, small_dir):
+    from revsense.plans.corpus import ReviewCorpus
+
+    corpus = ReviewCorpus(spark, small_dir)
+    terms = corpus.terms()
+    exact = {
+        r.field: r.n
+        for r in terms.select("field", F.explode("terms").alias("t")).groupBy("field")
+        .agg(F.countDistinct("t").alias("n")).collect()
+    }
+    for r in text.approx_distinct_terms(spark, small_dir).collect():
+        assert abs(r.estimated_terms - exact[r.field]) <= 0.05 * exact[r.field]
+
+    body = terms.where(F.col("field") == "review").select(F.explode("terms").alias("term"))
+    true = {r.term: r["count"] for r in body.groupBy("term").count().collect()}
+    total = sum(true.values())
+    top = text.approx_top_terms(spark, small_dir).collect()
+    assert len(top) <= 100 and [r.rank for r in top] == list(range(1, len(top) + 1))
+    for r in top:
+        assert abs(r.estimated_count - true[r.term]) <= 0.001 * total
+    hundredth = sorted(true.values(), reverse=True)[min(99, len(true) - 1)]
+    reported = {r.term for r in top}
+    assert all(t in reported for t, c in true.items() if c > hundredth + 0.002 * total)
