@@ -206,3 +206,14 @@ def test_sketches_stay_within_their_bounds(spark, small_dir):
     hundredth = sorted(true.values(), reverse=True)[min(99, len(true) - 1)]
     reported = {r.term for r in top}
     assert all(t in reported for t, c in true.items() if c > hundredth + 0.002 * total)
+
+
+def test_bundle_naive_bayes_row_equals_the_exact_metrics(spark, small_dir, bundle):
+    nb = {r.model: r for r in evaluation.evaluate_polarity_models(spark, small_dir).collect()}["naive_bayes"]
+    acc = bayes.accuracy(spark, small_dir).first()
+    assert nb.rows == acc.rows and nb.accuracy == round(acc.accuracy, 6)
+    assert nb.precision == round(bayes.weighted_precision(spark, small_dir).first()[0], 6)
+    assert nb.f1 == round(bayes.weighted_f1(spark, small_dir).first()[0], 6)
+    left = evaluation.predict_all_models(spark, small_dir).select("review_id", "nb_prediction")
+    right = bayes.naive_bayes_predictions(spark, small_dir).select("review_id", "prediction")
+    assert left.join(right, "review_id").where("nb_prediction <> prediction").count() == 0
