@@ -217,3 +217,21 @@ def test_bundle_naive_bayes_row_equals_the_exact_metrics(spark, small_dir, bundl
     left = evaluation.predict_all_models(spark, small_dir).select("review_id", "nb_prediction")
     right = bayes.naive_bayes_predictions(spark, small_dir).select("review_id", "prediction")
     assert left.join(right, "review_id").where("nb_prediction <> prediction").count() == 0
+
+
+def test_missing_bundle_or_column_fails_early(spark, small_dir, bundle, tmp_path):
+    from revsense.sources.bundle import BundleError, load_bundle, save_bundle
+    from revsense.sources.reviews import load_reviews
+
+    with pytest.raises(BundleError):
+        load_bundle(spark, str(tmp_path / "nothing_here"))
+    base = save_bundle(spark, bundle, str(tmp_path / "b"))
+    assert load_bundle(spark, str(tmp_path / "b")).labels == bundle.labels
+    import shutil
+
+    shutil.rmtree(base.replace("file:", "") + "/naive_bayes")
+    with pytest.raises(BundleError):
+        load_bundle(spark, str(tmp_path / "b"))
+    rows = load_reviews(spark, small_dir).drop("label")
+    with pytest.raises(ValueError):
+        evaluation.score_labelled(rows, bundle)
