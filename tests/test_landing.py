@@ -84,3 +84,16 @@ def test_json_records_in_spark(spark):
     df = spark.createDataFrame([(1, '{"label": 1, "review": "ok"}'), (2, "[]")], "record_id long, body string")
     got = [(r.status, r.reason, r.label, r.review) for r in parse_json_records(df).orderBy("record_id").collect()]
     assert got == [("ok", None, "1", "ok"), ("quarantined", "not_object", None, None)]
+
+
+def test_declared_schema_is_enforced(spark):
+    import pytest
+
+    from revsense.sources.tables import LABEL_NAMES, SchemaMismatch, check_schema
+
+    ok = spark.createDataFrame([("1", "Negative", 7)], "label string, display_name string, extra int")
+    assert check_schema(ok, LABEL_NAMES, "label_names").columns == ["label", "display_name"]
+    with pytest.raises(SchemaMismatch):
+        check_schema(spark.createDataFrame([("1",)], "label string"), LABEL_NAMES, "label_names")
+    with pytest.raises(SchemaMismatch):
+        check_schema(spark.createDataFrame([(1, "x")], "label int, display_name string"), LABEL_NAMES, "label_names")
