@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revsense.llm.packed import rows_by_shard, to_owners
 from revsense.llm.shared_files import map_array, store_array
 from revsense.llm.words import Words, mix, slices, words_of
 from revsense.session import fresh_path
@@ -98,20 +99,6 @@ def _packed(kind: str, shard: np.ndarray, first: np.ndarray, second: np.ndarray
     return pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
 
 
-def _rows(batches: Iterator[pa.RecordBatch], shard: str = "shard") -> Iterator[tuple[int, list[dict]]]:
-    """Rows of each shard together; they arrive sorted by shard."""
-    held: list[dict] = []
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = {name: batch.column(k)[i].as_py() for k, name in enumerate(batch.schema.names)}
-            if held and held[0][shard] != row[shard]:
-                yield held[0][shard], held
-                held = []
-            held.append(row)
-    if held:
-        yield held[0][shard], held
-
-
 def _of_counts(counts: np.ndarray) -> np.ndarray:
     """How many counts are 1, 2, 3 and 4."""
     return np.array([(counts == k).sum() for k in (1, 2, 3, 4)], np.uint64)
@@ -144,7 +131,7 @@ def _own_pairs(path: str, shards: int):
     """Merge a shard's pairs, write them, and pass on in how many pairs each word comes second."""
 
     def run(batches):
-        for shard, rows in _rows(batches):
+        for shard, rows in rows_by_shard(batches):
             first = np.concatenate([_wide(r["first"]) for r in rows])
             second = np.concatenate([_wide(r["second"]) for r in rows])
             first, second, counts = _summed((first, second), np.concatenate([np.frombuffer(r["counts"], _U) for r in rows]))
@@ -173,7 +160,7 @@ def _own_words(path: str):
     """Write in how many distinct pairs each word comes second; return the totals of both steps."""
 
     def run(batches):
-        for shard, rows in _rows(batches):
+        for shard, rows in rows_by_shard(batches):
             words = [r for r in rows if r["kind"] == "words"]
             numbers = [r["counts"] for r in rows if r["kind"] == "numbers"]
             second, pairs = np.zeros(0, _U), np.zeros(0, _U)
@@ -213,10 +200,9 @@ def fit_language_model(docs: DataFrame, text: str = "text", shard_mb: int = 24)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, math.ceil(size / (shard_mb << 20)))
     path = fresh_path(spark, "language-model")
-    dealt = lambda df: df.repartition(shards, "shard").sortWithinPartitions("shard")
     pairs = docs.mapInArrow(_count_pairs(shards), _PACKED)
-    seconds = dealt(pairs).mapInArrow(_own_pairs(path, shards), _PACKED)
-    totals = dealt(seconds).mapInArrow(_own_words(path), "shard int, totals array<bigint>")
+    seconds = to_owners(pairs, shards).mapInArrow(_own_pairs(path, shards), _PACKED)
+    totals = to_owners(seconds, shards).mapInArrow(_own_words(path), "shard int, totals array<bigint>")
     sums = totals.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("n"))
     n = {r.pos: r.n for r in sums.collect()}
     n = [int(n.get(i, 0)) for i in range(13)]
