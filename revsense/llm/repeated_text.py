@@ -34,11 +34,12 @@ from revsense.session import fresh_path
 _U = np.uint64
 _BYTE = stream(20, 256)
 #: Picked places that a task gathers before it sends them on.
-_PLACES = 1_000_000
+_PLACES = 400_000
 
 
-def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
-    return ((hashes >> _U(32)) * _U(shards)) >> _U(32)
+def _shard(values: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each value; hashed anew, because picked parts have small hashes."""
+    return ((mix(values) >> _U(32)) * _U(shards)) >> _U(32)
 
 
 def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +117,7 @@ def _group_picked(shards: int):
             group = np.cumsum(new_part) - 1
             open_ = first & (np.bincount(group, first)[group] > 1) if len(part) else first
             told = repeats | open_
-            yield pack(_shard(mix(doc[told]), shards), {"doc": doc[told], "place": place[told], "other": open_[told].astype(np.int32)})
+            yield pack(_shard(doc[told], shards), {"doc": doc[told], "place": place[told], "other": open_[told].astype(np.int32)})
 
     return run
 
@@ -136,6 +137,14 @@ def _write_by_document(path: str, names: tuple[str, str]):
     return run
 
 
+def _hash_rows(rows: np.ndarray) -> np.ndarray:
+    """Hash of each row of bytes, one column after another to save memory."""
+    out = np.zeros(len(rows), _U)
+    for k, weight in enumerate(powers(rows.shape[1])[0]):
+        out += _BYTE[rows[:, k]] * weight
+    return out
+
+
 class _Told:
     """Looks up what the documents of a slice were told."""
 
@@ -153,7 +162,7 @@ class _Told:
     def of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Number of the text in the slice, and the two values, for each entry."""
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        owner = _shard(mix(ids), self.shards)
+        owner = _shard(ids, self.shards)
         for shard in np.unique(owner):
             text = np.flatnonzero(owner == shard)
             doc, one, two = self._arrays(int(shard))
@@ -168,7 +177,6 @@ def _send_surroundings(told: _Told, depth: int, part: int, shards: int):
     before, size = depth - part, 2 * depth - part
 
     def run(batches):
-        weights = powers(part)[0]
         for batch, texts in slices(batches):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             text, place, other = told.of(ids)
@@ -179,7 +187,7 @@ def _send_surroundings(told: _Told, depth: int, part: int, shards: int):
             if not len(at):
                 continue
             around = texts.data[np.clip(at[:, None] + np.arange(-before, depth), 0, len(texts.data) - 1)]
-            hashes = mix((_BYTE[around[:, before : before + part]] * weights).sum(axis=1, dtype=_U))
+            hashes = mix(_hash_rows(around[:, before : before + part]))
             sides = np.stack([np.minimum(place, before), np.minimum(texts.at[text + 1] - at, depth)], axis=1).astype(np.int32)
             yield pack(_shard(hashes, shards), {"part": hashes, "around": around.reshape(-1, size), "sides": sides, "doc": ids[text], "place": place.astype(np.int32)})
 
@@ -199,7 +207,7 @@ def _group_windows(depth: int, part: int, shards: int):
             around = joined(rows, "around", np.uint8).reshape(-1, size)[order]
             up, down = powers(size)
             # The hash of the first window; each next one drops a byte and takes one.
-            now = (_BYTE[around[:, :depth]] * up[:depth]).sum(axis=1, dtype=_U)
+            now = _hash_rows(around[:, :depth])
             repeats = np.zeros((len(doc), before + 3), bool)
             for k in range(before + 1):
                 own = np.flatnonzero((k >= before - sides[:, 0]) & (k + depth <= before + sides[:, 1]))
@@ -211,7 +219,7 @@ def _group_windows(depth: int, part: int, shards: int):
             row, low = np.nonzero(repeats[:, 1:] & ~repeats[:, :-1])
             _, high = np.nonzero(repeats[:, :-1] & ~repeats[:, 1:])
             start, end = place[row] - before + low, place[row] - before + high - 1 + depth
-            yield pack(_shard(mix(doc[row]), shards), {"doc": doc[row], "start": start.astype(np.int32), "end": end.astype(np.int32)})
+            yield pack(_shard(doc[row], shards), {"doc": doc[row], "start": start.astype(np.int32), "end": end.astype(np.int32)})
 
     return run
 
@@ -254,7 +262,7 @@ def _without(whole: _Told, some: _Told, depth: int, part: int, texts_too: bool):
 
 
 def without_repeated_text(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", depth: int = 100, part: int = 36, shard_mb: int = 24, texts: bool = True
+    docs: DataFrame, key: str = "doc_id", text: str = "text", depth: int = 100, part: int = 36, shard_mb: int = 12, texts: bool = True
 ) -> DataFrame:
     """Remove each byte covered by a ``depth``-byte string that also starts earlier.
 
