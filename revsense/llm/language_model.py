@@ -28,7 +28,7 @@ _U = np.uint64
 _WORD = _U(0xFFFFFFFFFFFF0000)
 _START, _END = _U(1 << 16), _U(2 << 16)
 #: Pairs that a counting task gathers before it sends them on.
-_PAIRS = 4_000_000
+_PAIRS = 1_500_000
 _PACKED = "kind string, shard int, first binary, second binary, counts binary"
 
 
@@ -187,7 +187,7 @@ def _discounts(n: list[int]) -> tuple[float, float, float]:
     return tuple(min(max(d, 0.05), k + 0.95) for k, d in enumerate(raw))
 
 
-def fit_language_model(docs: DataFrame, text: str = "text", shard_mb: int = 24) -> LanguageModel:
+def fit_language_model(docs: DataFrame, text: str = "text", shard_mb: int = 12) -> LanguageModel:
     """Count all word pairs of ``docs`` and write the model to the shared folder.
 
     Words are runs of non-space characters, A-Z lower-cased; each text ends

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def pack(shard: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -23,7 +24,7 @@ def pack(shard: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
 
 
 def rows_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
-    """Rows of each shard together; they arrive sorted by shard."""
+    """Rows of each shard together; they arrive one shard after another."""
     held: list[dict] = []
     for batch in batches:
         for i in range(batch.num_rows):
@@ -42,5 +43,5 @@ def joined(rows: list[dict], name: str, dtype: np.dtype | type) -> np.ndarray:
 
 
 def to_owners(df: DataFrame, shards: int) -> DataFrame:
-    """Bring each shard's rows to one task, shard after shard."""
-    return df.repartition(shards, "shard").sortWithinPartitions("shard")
+    """Bring each shard's rows to a task of its own."""
+    return df.repartitionById(shards, F.col("shard").cast("int"))
