@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from revsense.llm.words import ALPHANUMERIC, Words, mix, slices, stream, texts_of, words_of
 
-#: Places that a seed takes from a run of words.  Together they meet every 15 words of which 3 are replaced.
-SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
+#: Places that a seed takes from a run of words.  Together they meet every 8 to 15 words of which a fifth is replaced.
+SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
 _FILTER_BITS = 24
 
 
