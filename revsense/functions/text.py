@@ -14,7 +14,7 @@ from revsense.config import TOKEN_PATTERN
 
 # White space removed at both ends of a text: spaces, tabs, line breaks,
 # vertical tabs and form feeds.
-_EDGE_SPACE = r"^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$"
+_EDGE_SPACE = " \t\n\r\x0b\f"
 
 
 def clean_text(c: Column | str) -> Column:
@@ -44,7 +44,7 @@ def tokenize(c: Column | str, pattern: str = TOKEN_PATTERN) -> Column:
 def trim_edges(c: Column | str) -> Column:
     """Remove white space at both ends, keeping inner white space."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(_EDGE_SPACE))
 
 
 def normalized_text(c: Column | str) -> Column:

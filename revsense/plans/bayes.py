@@ -19,7 +19,7 @@ from revsense.operators import metrics
 from revsense.operators import models as M
 from revsense.operators.tuning import Candidate, cross_validate, pick_best
 from revsense.plans import reference_sql as ref
-from revsense.plans.corpus import ReviewCorpus
+from revsense.plans.corpus import ReviewCorpus, input_files
 from revsense.plans.languages import language_predictions
 
 
@@ -28,13 +28,13 @@ def fit_naive_bayes(corpus: ReviewCorpus, fit_on: str = "all", smoothing: float
 
 
 @lru_cache(maxsize=8)
-def _cached_model(spark: SparkSession, tables_dir: str):
+def _cached_model(spark: SparkSession, tables_dir: str, files: str):
     corpus = ReviewCorpus(spark, tables_dir)
     return corpus, fit_naive_bayes(corpus)
 
 
 def _model(spark: SparkSession, tables_dir: str):
-    return _cached_model(spark, tables_dir)
+    return _cached_model(spark, tables_dir, input_files(spark, tables_dir))
 
 
 def predictions_of(corpus: ReviewCorpus, model: NaiveBayesModel, rows: DataFrame, fit_on: str = "all") -> DataFrame:
@@ -69,7 +69,7 @@ def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _test_predictions(spark, tables_dir)
     return p.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum((F.col("prediction") == F.col("label_index")).cast("int")).cast("bigint").alias("correct"),
+        F.count_if(F.col("prediction") == F.col("label_index")).alias("correct"),
     ).select("rows", "correct", F.try_divide(F.col("correct"), F.col("rows")).cast("double").alias("accuracy"))
 
 

@@ -27,25 +27,13 @@ from revsense.sources.reviews import (
     load_reviews,
     stop_word_list,
 )
-from revsense.session import checkpoint_root
-from revsense.sources.tables import read_table
+from revsense.session import checkpoint_root, file_fingerprint
+from revsense.sources.tables import read_table, table_path
 
 
-# Rows per partition of a frame that iterative solvers scan many times.  Each
-# solver iteration runs one task per partition, so tiny partitions only add
-# scheduling overhead while very large ones limit parallelism.
-ROWS_PER_FIT_PARTITION = 50_000
-
-
-def sized_for_fitting(df: DataFrame) -> DataFrame:
-    """Repartition a training frame to about ROWS_PER_FIT_PARTITION rows per partition.
-
-    Small frames get one partition: concurrent fits, not more tasks per fit,
-    keep the cores busy.  Never more than four tasks per core.
-    """
-    rows = df.count()
-    cap = max(1, df.sparkSession.sparkContext.defaultParallelism * 4)
-    return df.repartition(max(1, min(cap, -(-rows // ROWS_PER_FIT_PARTITION))))
+def input_files(spark: SparkSession, tables_dir: str) -> str:
+    """Names, sizes and times of the files that models are trained from; changes when a table does."""
+    return repr([file_fingerprint(spark, table_path(tables_dir, t)) for t in ("labelled_reviews", "stop_words")])
 
 
 _TRAINING_FRAMES: dict = {}
@@ -164,13 +152,13 @@ class ReviewCorpus:
         The written frame is reused by later jobs of the same session on the
         same tables and settings.
         """
-        key = (id(self.spark.sparkContext), self.tables_dir, repr(self.config), fit_on)
+        key = (id(self.spark.sparkContext), input_files(self.spark, self.tables_dir), repr(self.config), fit_on)
         if key not in _TRAINING_FRAMES:
             rows = self.accepted.where(F.col("side") == "train")
             v = self.vectors(rows, fit_on).select(
                 "review_id", "features", F.col("label_index").cast("double").alias("label"), "fold"
             )
-            _TRAINING_FRAMES[key] = sized_for_fitting(v).checkpoint(eager=True)
+            _TRAINING_FRAMES[key] = v.checkpoint(eager=True)
         return _TRAINING_FRAMES[key]
 
     def test_rows(self) -> DataFrame:

@@ -18,7 +18,6 @@ from revsense.functions.labels import decode_label, encode_label
 from revsense.operators import features as feat
 from revsense.operators import models as M
 from revsense.operators.labels import dictionary_labels, label_dictionary
-from revsense.plans.corpus import sized_for_fitting
 from revsense.session import checkpoint_root
 from revsense.sources.reviews import stop_word_list
 from revsense.sources.tables import read_table
@@ -52,7 +51,7 @@ def language_predictions(
     frame = vectors.where(F.col("side") == "train").select(
         "features", F.col("label_index").cast("double").alias("label")
     )
-    frame = sized_for_fitting(frame).checkpoint(eager=True)
+    frame = frame.checkpoint(eager=True)
     held = vectors.where(F.col("side") == "heldout")
     if model == "naive_bayes":
         fitted = M.naive_bayes(c.nb_smoothing).fit(frame)

@@ -274,3 +274,25 @@ SELECT per.product_id, per.label, per."rows", prod.product_rows, per."rows" / pr
        prod.product_rows / (SELECT count(*) FROM a) AS product_share
 FROM per JOIN prod USING (product_id)
 """
+
+
+def late_loaded_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file and UTC month of loading, all reviews and those loaded 30 days or more after posting."""
+    loaded = F.unix_micros("loaded_at")
+    month = F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(loaded / (86400 * 10**6)).cast("int")), "month")
+    # Copies of a review_id are equal, so any one of them will do.
+    return (
+        read_table(spark, tables_dir, "labelled_reviews")
+        .select("review_id", "file_name", month.alias("month"), (loaded - F.unix_micros("posted_at") >= 30 * 86400 * 10**6).alias("late"))
+        .distinct()
+        .groupBy("file_name", "month")
+        .agg(F.count("*").alias("reviews"), F.count_if("late").alias("late_reviews"))
+    )
+
+
+LATE_LOADED_REVIEWS_SQL = """
+SELECT file_name, CAST(date_trunc('month', loaded_at) AS DATE) AS month, count(*) AS reviews,
+       count(*) FILTER (WHERE loaded_at - posted_at >= INTERVAL 720 HOUR) AS late_reviews
+FROM (SELECT DISTINCT review_id, file_name, loaded_at, posted_at FROM labelled_reviews)
+GROUP BY ALL
+"""

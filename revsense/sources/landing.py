@@ -61,6 +61,9 @@ def parse_csv_records(records: DataFrame, body_col: str = "body") -> DataFrame:
 def _json_record_parser():
     """Build the per-record JSON check as a closure, so Spark ships it to workers by value."""
     import json as _json
+    import re as _re
+
+    half = _re.compile("[\ud800-\udfff]")
 
     def reject(name: str):
         raise ValueError(f"{name} is not valid JSON")
@@ -81,7 +84,9 @@ def _json_record_parser():
         title, review = value.get("title"), value.get("review")
         if not (title is None or isinstance(title, str)) or not (review is None or isinstance(review, str)):
             return ("bad_type", None, None, None)
-        return (None, None if label is None else str(label), title, review)
+        # An escape may name half a character, which no string column can hold.
+        fields = (None if label is None else str(label), title, review)
+        return (None, *(None if x is None else half.sub("\ufffd", x) for x in fields))
 
     return parse
 
@@ -106,7 +111,8 @@ def parse_json_records(records: DataFrame, body_col: str = "body") -> DataFrame:
 
     Reasons, checked in order: 'empty' (blank), 'malformed' (not JSON),
     'not_object', 'bad_type' (label not a string, null or integer; title or
-    review not a string or null).  An integer label becomes its decimal text.
+    review not a string or null).  An integer label becomes its decimal text,
+    and an escaped half of a surrogate pair becomes U+FFFD.
     """
     parsed = records.withColumn("_p", _json_batch_udf()(F.col(body_col)))
     return parsed.select(

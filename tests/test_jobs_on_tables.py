@@ -22,6 +22,7 @@ CHECKED = {
     "conflicting_labels": (quality.conflicting_labels, quality.CONFLICTING_LABELS_SQL),
     "split_leakage": (quality.split_leakage, quality.SPLIT_LEAKAGE_SQL),
     "product_label_balance": (quality.product_label_balance, quality.PRODUCT_LABEL_BALANCE_SQL),
+    "late_loaded_reviews": (quality.late_loaded_reviews, quality.LATE_LOADED_REVIEWS_SQL),
     "tokenize_review_text": (text.tokenize_review_text, text.TOKENIZE_REVIEW_TEXT_SQL),
     "remove_stop_words": (text.remove_stop_words, text.REMOVE_STOP_WORDS_SQL),
     "label_dictionary": (labelling.label_dictionary, labelling.LABEL_DICTIONARY_SQL),

@@ -97,3 +97,8 @@ def test_declared_schema_is_enforced(spark):
         check_schema(spark.createDataFrame([("1",)], "label string"), LABEL_NAMES, "label_names")
     with pytest.raises(SchemaMismatch):
         check_schema(spark.createDataFrame([(1, "x")], "label int, display_name string"), LABEL_NAMES, "label_names")
+
+
+def test_escaped_half_of_a_pair_becomes_a_replacement_character():
+    # The record is made up for the test.
+    assert parse_json_text('{"label": "\\ud83d", "title": "a\\udc00b", "review": "\\ud83d\\ude00"}') == (None, "�", "a�b", "😀")

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 import porter_paper
 from revsense.functions.porter import stem_array_sql, stem_word_sql
-from revsense.functions.text import clean_text, normalized_text, remove_words, tokenize
+from revsense.functions.text import clean_text, normalized_text, remove_words, tokenize, trim_edges
 from revsense.operators.features import preparation, terms_col
 
 PAPER_EXAMPLES = {
@@ -90,3 +90,9 @@ def test_preparation_runs_on_a_stream(spark, tmp_path):
     q.processAllAvailable()
     q.stop()
     assert spark.sql("SELECT * FROM prep_out").collect()[0][0] == ["love", "hop", "cat"]
+
+
+def test_trimming_is_quick_on_long_inner_space(spark):
+    text = " \t\x0b a" + " " * 1_000_000 + "b  \r\n"
+    got = spark.createDataFrame([(text,)], "t string").select(trim_edges("t")).first()[0]
+    assert got == "a" + " " * 1_000_000 + "b "
