@@ -106,7 +106,7 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", bucke
         docs.withColumn("place", place)
         .join(F.broadcast(directory), "place")
         .select((F.col("first_page") + F.pmod(F.xxhash64("id"), F.col("pages"))).alias("owner"), "hash", (F.col("pages") > 1).alias("paged"), "id", "text")
-        .repartition(int(first_page[-1]), "owner")
+        .repartitionById(int(first_page[-1]), F.col("owner").cast("int"))
     )
     path = fresh_path(spark, "text-index")
     owned.mapInArrow(_chain, _ENTRY).write.parquet(path)
