@@ -2,14 +2,13 @@
 
 The values reproduce the original review-polarity job: two text fields,
 30,000 terms per field kept from terms seen in at least two rows, an 80/20
-split keyed on the review id with seed 42, and 3-fold tuning.  Up to eight
-fits run concurrently: each solver iteration is a short Spark job, so
-concurrent fits rather than wider ones keep the cluster busy.
+split keyed on the review id with seed 42, and 3-fold tuning.  Up to four
+fits run concurrently; each keeps its own copy of its training rows while it runs.
 """
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
 TEXT_FIELDS = ("title", "review")
 
@@ -42,12 +41,11 @@ class TrainConfig:
     seed: int = 42
     train_percent: int = 80
     num_folds: int = 3
-    parallelism: int = 8
+    parallelism: int = 4
     max_iter: int = 100
     nb_smoothing: float = 1.0
     lr_grid: tuple = LR_GRID
     svm_grid: tuple = SVM_GRID
-    extra: dict = field(default_factory=dict)
 
     def to_dict(self) -> dict:
         d = asdict(self)

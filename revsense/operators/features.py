@@ -41,9 +41,9 @@ from revsense.functions.text import tokenize_sql
 
 # Largest vocabulary per field that may be broadcast as a lookup table.
 MAX_BROADCAST_TERMS = 2_000_000
-# Largest stem table (distinct tokens) that may be broadcast; above it the
-# occurrences are joined by a shuffle instead.
-MAX_BROADCAST_STEMS = 2_000_000
+# The most frequent tokens, whose stems are looked up; all others are stemmed where they stand.
+# The number changes the speed only.
+FREQUENT_TOKENS = 200_000
 # Stages of ``preparation``: tokenize, drop stop words, stem.
 PREPARATION_STAGES = 3
 
@@ -93,14 +93,25 @@ def stem_table(tokens: DataFrame, col: str = "token") -> DataFrame:
     return distinct.select("token", F.expr(stem_word_sql("token")).alias("stem"))
 
 
-def with_batch_stems(kept: DataFrame, id_col: str, fields) -> DataFrame:
-    """Replace ``<f>_terms`` by the stems of ``<f>_kept``, stemming each distinct token once.
+def with_stems(occurrences: DataFrame, frequent: int = FREQUENT_TOKENS) -> DataFrame:
+    """Add ``stem`` to rows with a ``token``.
 
-    Occurrences are exploded with their positions, joined to the stem table
-    and regrouped per row in position order.  When ``kept`` is partitioned by
+    The stems of the ``frequent`` most frequent tokens are broadcast; the rare
+    rest is stemmed in place, so no occurrence is shuffled by its token.
+    """
+    counts = occurrences.groupBy("token").count().orderBy(F.desc("count"), "token").limit(frequent)
+    lookup = stem_table(counts).withColumnRenamed("stem", "known_stem")
+    stem = F.coalesce("known_stem", F.expr(stem_word_sql("token")))
+    return occurrences.join(F.broadcast(lookup), "token", "left").withColumn("stem", stem).drop("known_stem")
+
+
+def with_batch_stems(kept: DataFrame, id_col: str, fields, frequent: int = FREQUENT_TOKENS) -> DataFrame:
+    """Replace ``<f>_terms`` by the stems of ``<f>_kept``, stemming frequent tokens once.
+
+    Occurrences are exploded with their positions, given their stems and
+    regrouped per row in position order.  When ``kept`` is partitioned by
     ``id_col`` (as after de-duplication) neither the regrouping nor the join
-    back adds a shuffle, and the stem table is broadcast whenever its
-    measured size is within MAX_BROADCAST_STEMS.
+    back adds a shuffle.
     """
     fields = list(fields)
     # Three branches read the token rows (stem table, occurrences, join back):
@@ -108,10 +119,7 @@ def with_batch_stems(kept: DataFrame, id_col: str, fields) -> DataFrame:
     kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(kept_col(f)).alias("toks")) for f in fields])
     occ = kept.select(id_col, F.inline(pairs)).select(id_col, "field", F.posexplode("toks").alias("pos", "token"))
-    stems = stem_table(occ).persist(StorageLevel.MEMORY_AND_DISK)
-    lookup = F.broadcast(stems) if stems.count() <= MAX_BROADCAST_STEMS else stems
-    joined = occ.join(lookup, "token")
-    grouped = joined.groupBy(id_col).agg(
+    grouped = with_stems(occ, frequent).groupBy(id_col).agg(
         *[
             F.transform(
                 F.array_sort(F.collect_list(F.when(F.col("field") == f, F.struct("pos", "stem")))),
@@ -264,24 +272,30 @@ def feature_index(vocab: Vocabulary) -> F.Column:
     return (expr + F.col("term_index")).cast("int")
 
 
+def vector_model(vocab: Vocabulary) -> PipelineModel:
+    """The fitted stages from ``<f>_terms`` to ``features``; collects the vocabulary, which is bounded."""
+    return PipelineModel(vector_stages(vocab, with_idf(vocab).select("field", "term_index", "term", "idf").collect()))
+
+
 def vector_stages(vocab: Vocabulary, idf_rows: list) -> list:
     """MLlib stages turning ``<f>_terms`` into one TF-IDF ``features`` vector.
 
     Counts use the fitted vocabulary in ``term_index`` order, weights are an
     element-wise product with the IDF vector, and the size hints let the
-    assembler run on streams.
+    assembler run on streams.  A field without vocabulary adds nothing.
     """
+    if not idf_rows:
+        raise ValueError("empty vocabulary; nothing to learn from")
     stages = []
     by_field: dict = {f: [] for f in vocab.fields}
     for r in idf_rows:
         by_field[r["field"]].append((r["term_index"], r["term"], r["idf"]))
-    for f in vocab.fields:
+    fields = [f for f in vocab.fields if by_field[f]]
+    for f in fields:
         entries = sorted(by_field[f])
         words = [t for _, t, _ in entries]
         weights = [w for _, _, w in entries]
         size = len(words)
-        if size == 0:
-            raise ValueError(f"empty vocabulary for field {f!r}; nothing to learn from")
         cv = CountVectorizerModel.from_vocabulary(words, inputCol=terms_col(f), outputCol=f"{f}_tf")
         stages.append(cv)
         stages.append(
@@ -290,5 +304,5 @@ def vector_stages(vocab: Vocabulary, idf_rows: list) -> list:
             )
         )
         stages.append(VectorSizeHint(inputCol=f"{f}_tfidf", size=size, handleInvalid="error"))
-    stages.append(VectorAssembler(inputCols=[f"{f}_tfidf" for f in vocab.fields], outputCol="features"))
+    stages.append(VectorAssembler(inputCols=[f"{f}_tfidf" for f in fields], outputCol="features"))
     return stages

@@ -82,8 +82,10 @@ def summary(classes: DataFrame) -> DataFrame:
 
 
 def compare_models(df: DataFrame, label_col: str, pred_cols: dict, digits: int | None = 6) -> DataFrame:
-    """Accuracy and weighted precision, recall and F1 for every prediction column."""
-    out = summary(per_class(confusion(stack_predictions(df, label_col, pred_cols))))
+    """Accuracy and weighted precision, recall and F1 for every prediction column; null metrics without rows."""
+    names = df.sparkSession.createDataFrame([(name,) for name in pred_cols], "model string")
+    found = summary(per_class(confusion(stack_predictions(df, label_col, pred_cols))))
+    out = names.join(found, "model", "left").withColumn("rows", F.coalesce("rows", F.lit(0).cast("bigint")))
     if digits is not None:
         out = out.select(
             "model",

@@ -8,6 +8,8 @@ because ``OneVsRestModel.transform`` does not accept streams.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.ml.classification import (
     LinearSVC,
     LinearSVCModel,
@@ -19,8 +21,12 @@ from pyspark.ml.classification import (
     OneVsRestModel,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+ROW_WEIGHT = "row_weight"
 
 
 def naive_bayes(smoothing: float = 1.0) -> NaiveBayes:
@@ -31,6 +37,28 @@ def naive_bayes(smoothing: float = 1.0) -> NaiveBayes:
     return NaiveBayes(smoothing=smoothing, modelType="multinomial", featuresCol="features", labelCol="label")
 
 
+def with_every_class(rows: DataFrame, classes: int) -> DataFrame:
+    """Training rows of naive Bayes that hold each of ``classes`` classes.
+
+    The solver numbers the classes it meets, so a class without rows would
+    shift the indices after it.  Each class gets one more row without features
+    whose weight is too small to change any sum.
+    """
+    width = rows.select("features").first()["features"].size
+    extra = rows.sparkSession.createDataFrame(
+        [(Vectors.sparse(width, {}), float(c), sys.float_info.min) for c in range(classes)],
+        StructType([
+            StructField("features", VectorUDT()), StructField("label", DoubleType()), StructField(ROW_WEIGHT, DoubleType())
+        ]),
+    )
+    return rows.select("features", "label", F.lit(1.0).alias(ROW_WEIGHT)).unionByName(extra)
+
+
+def fit_naive_bayes(rows: DataFrame, classes: int, smoothing: float = 1.0) -> NaiveBayesModel:
+    """Naive Bayes over ``classes`` classes, those without training rows included."""
+    return naive_bayes(smoothing).setWeightCol(ROW_WEIGHT).fit(with_every_class(rows, classes))
+
+
 def logistic(reg: float = 0.01, enet: float = 0.0, max_iter: int = 100) -> LogisticRegression:
     """Elastic-net logistic regression; intercept, standardisation, tolerance 1e-6."""
     return LogisticRegression(
@@ -119,6 +147,12 @@ def predict_one_vs_rest(df: DataFrame, model: OneVsRestModel, out: str) -> DataF
     return t.drop(*[f"__{out}_raw{i}" for i in range(len(model.models))])
 
 
+def predict_svm(df: DataFrame, model: LinearSVCModel | OneVsRestModel, out: str) -> DataFrame:
+    """Class by the SVMs of a bundle: one model for two classes, one for each class beyond that."""
+    predict = predict_linear_svm if isinstance(model, LinearSVCModel) else predict_one_vs_rest
+    return predict(df, model, out)
+
+
 def naive_bayes_parameters(spark: SparkSession, model: NaiveBayesModel) -> DataFrame:
     """(label_index, feature_index, prior, theta) for every class and feature.
 

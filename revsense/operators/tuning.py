@@ -4,8 +4,8 @@ Folds come from a hash of the row key (see ``functions.keys``), so scores
 are reproducible.  Each (estimator, fold) pair fits its whole grid,
 one fit per grid point; all fits of all estimators share one thread pool of
 ``parallelism`` concurrent fits, like MLlib's ``CrossValidator``, but every
-(point, fold) score is kept.  The training rows of each fold are
-persisted once and shared by every estimator.
+(point, fold) score is kept.  Folds are not cached here, since the iterative
+solvers cache their own form of the rows.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark import StorageLevel
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +23,16 @@ from revsense.operators.metrics import weighted_f1
 
 @dataclass
 class Candidate:
-    """An estimator with its grid and a prediction function ``(df, model, out) -> df``."""
+    """An estimator with its grid and a prediction function ``(df, model, out) -> df``.
+
+    ``rows`` turns training rows into what the estimator fits on.
+    """
 
     name: str
     estimator: Estimator
     param_maps: list
     predict: Callable
+    rows: Callable = lambda df: df
 
 
 def cross_validate(
@@ -45,24 +48,16 @@ def cross_validate(
     (candidate, fold, point) fits share one pool of ``parallelism`` threads.
     Returns, per candidate name, sorted (point_index, fold, f1) triples.
     """
-    train = {
-        k: data.where(F.col(fold_col) != k).persist(StorageLevel.MEMORY_AND_DISK) for k in range(num_folds)
-    }
-
     def run(task):
         cand, k, index = task
-        model = cand.estimator.fit(train[k], cand.param_maps[index])
+        model = cand.estimator.fit(cand.rows(data.where(F.col(fold_col) != k)), cand.param_maps[index])
         scored = cand.predict(data.where(F.col(fold_col) == k), model, "prediction")
         return cand.name, index, k, weighted_f1(scored, "label", "prediction")
 
     # Candidates listed last (the slowest ones) start first, so the pool does not end on one slow fit.
     tasks = [(c, k, i) for c in reversed(candidates) for k in range(num_folds) for i in range(len(c.param_maps))]
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            flat = list(pool.map(run, tasks))
-    finally:
-        for df in train.values():
-            df.unpersist()
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        flat = list(pool.map(run, tasks))
     result = {c.name: [] for c in candidates}
     for name, index, k, f1 in flat:
         result[name].append((index, k, f1))
@@ -85,7 +80,7 @@ def refit_best(
     """Fit each candidate's chosen point on all of ``data``, concurrently."""
 
     def run(c: Candidate):
-        return c.name, c.estimator.fit(data, c.param_maps[best[c.name]])
+        return c.name, c.estimator.fit(c.rows(data), c.param_maps[best[c.name]])
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return dict(pool.map(run, candidates))

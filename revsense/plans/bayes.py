@@ -8,7 +8,7 @@ one confusion aggregation.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +24,7 @@ from revsense.plans.languages import language_predictions
 
 
 def fit_naive_bayes(corpus: ReviewCorpus, fit_on: str = "all", smoothing: float = 1.0) -> NaiveBayesModel:
-    return M.naive_bayes(smoothing).fit(corpus.training_frame(fit_on))
+    return M.fit_naive_bayes(corpus.training_frame(fit_on), len(corpus.labels(fit_on)), smoothing)
 
 
 @lru_cache(maxsize=8)
@@ -163,8 +163,9 @@ def top_terms_per_class(spark: SparkSession, tables_dir: str, top: int = 20) ->
 def naive_bayes_smoothing_search(spark: SparkSession, tables_dir: str, grid=(0.5, 1.0, 2.0)) -> DataFrame:
     """Per smoothing value and fold: weighted F1, mean over folds, and the best point."""
     corpus = ReviewCorpus(spark, tables_dir)
-    nb = M.naive_bayes()
-    cand = Candidate("nb", nb, [{nb.smoothing: a} for a in grid], M.predict_naive_bayes)
+    nb = M.naive_bayes().setWeightCol(M.ROW_WEIGHT)
+    every_class = partial(M.with_every_class, classes=len(corpus.labels()))
+    cand = Candidate("nb", nb, [{nb.smoothing: a} for a in grid], M.predict_naive_bayes, every_class)
     scores = cross_validate(corpus.training_frame(), [cand], corpus.config.num_folds, corpus.config.parallelism)["nb"]
     best, means = pick_best(scores, len(grid))
     rows = [(float(grid[p]), int(k), float(f1), float(means[p]), p == best) for p, k, f1 in scores]

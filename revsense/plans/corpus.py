@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.config import TEST_FILE, TrainConfig
@@ -22,7 +22,7 @@ from revsense.operators import features as feat
 from revsense.operators.labels import dictionary_labels, label_dictionary
 from revsense.operators.sampling import keyed_split, with_folds
 from revsense.sources.reviews import (
-    accepted_train_rows,
+    is_accepted_train_row,
     label_names_map,
     load_reviews,
     stop_word_list,
@@ -40,8 +40,22 @@ _TRAINING_FRAMES: dict = {}
 
 
 class ReviewCorpus:
-    def __init__(self, spark: SparkSession, tables_dir: str, config: TrainConfig | None = None):
+    """Labelled reviews with everything fitted on them.
+
+    ``reviews`` replaces the table's reviews by other rows with the columns
+    review_id (one row each), file_name, label and the text fields; stop words
+    and label names still come from ``tables_dir``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str,
+        config: TrainConfig | None = None,
+        reviews: DataFrame | None = None,
+    ):
         self.spark = spark
+        self.given_reviews = reviews
         self.tables_dir = tables_dir
         self.config = config or TrainConfig()
         self.fields = tuple(self.config.text_fields)
@@ -61,10 +75,16 @@ class ReviewCorpus:
         return stop_word_list(read_table(self.spark, self.tables_dir, "stop_words"))
 
     # -- reviews --------------------------------------------------------------------
+    def select_reviews(self, where: Column | None = None) -> DataFrame:
+        """One row per review_id of the reviews that meet a condition."""
+        if self.given_reviews is None:
+            return load_reviews(self.spark, self.tables_dir, where)
+        return self.given_reviews if where is None else self.given_reviews.where(where)
+
     @cached_property
     def reviews(self) -> DataFrame:
         """One row per review_id, hash-partitioned on it."""
-        return load_reviews(self.spark, self.tables_dir)
+        return self.select_reviews()
 
     @cached_property
     def preparation(self) -> PipelineModel:
@@ -85,19 +105,18 @@ class ReviewCorpus:
 
     def _with_sides(self, rows: DataFrame) -> DataFrame:
         c = self.config
-        rows = accepted_train_rows(rows, self.valid_labels)
         rows = keyed_split(rows, "review_id", c.seed, c.train_percent)
         return with_folds(rows, "review_id", c.seed, c.num_folds)
 
     @cached_property
     def sides(self) -> DataFrame:
         """Accepted train rows (unprepared) with their split side and fold."""
-        return self._with_sides(self.reviews)
+        return self._with_sides(self.select_reviews(is_accepted_train_row(self.valid_labels)))
 
     @cached_property
     def accepted(self) -> DataFrame:
         """Prepared accepted train rows with their split side and fold."""
-        return self._with_sides(self.prepared)
+        return self._with_sides(self.prepared.where(is_accepted_train_row(self.valid_labels)))
 
     def fit_rows(self, fit_on: str = "all") -> DataFrame:
         """Rows the vocabulary, IDF and dictionary are fitted on."""
@@ -131,9 +150,7 @@ class ReviewCorpus:
     def vector_model(self, fit_on: str = "all") -> PipelineModel:
         key = f"_vectors_{fit_on}"
         if key not in self.__dict__:
-            vocab = self.vocabulary(fit_on)
-            idf_rows = feat.with_idf(vocab).select("field", "term_index", "term", "idf").collect()
-            self.__dict__[key] = PipelineModel(feat.vector_stages(vocab, idf_rows))
+            self.__dict__[key] = feat.vector_model(self.vocabulary(fit_on))
         return self.__dict__[key]
 
     def features_model(self, fit_on: str = "all") -> PipelineModel:
@@ -150,9 +167,10 @@ class ReviewCorpus:
         """(review_id, features, label, fold) for the training side, written out to cut lineage.
 
         The written frame is reused by later jobs of the same session on the
-        same tables and settings.
+        same tables and settings; one of given reviews belongs to this corpus alone.
         """
-        key = (id(self.spark.sparkContext), input_files(self.spark, self.tables_dir), repr(self.config), fit_on)
+        source = input_files(self.spark, self.tables_dir) if self.given_reviews is None else self
+        key = (id(self.spark.sparkContext), source, repr(self.config), fit_on)
         if key not in _TRAINING_FRAMES:
             rows = self.accepted.where(F.col("side") == "train")
             v = self.vectors(rows, fit_on).select(

@@ -15,7 +15,7 @@ from revsense.functions.labels import encode_label
 from revsense.operators import metrics
 from revsense.plans.corpus import ReviewCorpus
 from revsense.plans.scoring import PREDICTIONS, require_columns, score_frame
-from revsense.plans.training import bundle_for
+from revsense.plans.training import bundle_for, fitted_bundle
 from revsense.session import fresh_path
 from revsense.sources.bundle import Bundle, load_bundle, save_bundle
 from revsense.sources.reviews import load_reviews
@@ -34,10 +34,14 @@ def report(scored: DataFrame) -> DataFrame:
     return metrics.compare_models(scored, "label_index", cols, digits=6)
 
 
-def _test_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bundle = bundle_for(spark, tables_dir)
-    rows = load_reviews(spark, tables_dir).where(F.col("file_name") == TEST_FILE)
-    return score_labelled(rows, bundle)
+def _test_scored(spark: SparkSession, tables_dir: str, bundle: Bundle | None = None) -> DataFrame:
+    bundle = bundle or bundle_for(spark, tables_dir)
+    return score_labelled(load_reviews(spark, tables_dir, F.col("file_name") == TEST_FILE), bundle)
+
+
+def evaluate_on_test_file(spark: SparkSession, tables_dir: str, bundle: Bundle) -> DataFrame:
+    """The four-row report of a given bundle on the test file."""
+    return report(_test_scored(spark, tables_dir, bundle))
 
 
 def evaluate_polarity_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,16 +80,15 @@ def model_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bundle_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predictions of a bundle before and after saving it and loading it in a new session."""
-    bundle = bundle_for(spark, tables_dir)
+    """Predictions of a bundle as fitted, and after saving it and loading it in a new session."""
+    bundle = fitted_bundle(spark, tables_dir)
     path = fresh_path(spark, "round_trip")
     save_bundle(spark, bundle, path)
     other = spark.newSession()
     reloaded = load_bundle(other, path)
 
     def long(session, b):
-        rows = load_reviews(session, tables_dir).where(F.col("file_name") == TEST_FILE)
-        s = score_labelled(rows, b)
+        s = score_labelled(load_reviews(session, tables_dir, F.col("file_name") == TEST_FILE), b)
         pairs = F.array(
             *[
                 F.struct(F.lit(m).alias("model"), F.col(c).alias("p"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revsense.functions.labels import decode_label, display_name, encode_label
 from revsense.operators.sampling import random_split, split_sizes
 from revsense.plans.corpus import ReviewCorpus
-from revsense.sources.reviews import accepted_train_rows
+from revsense.sources.reviews import is_accepted_train_row
 
 
 def label_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def split_sizes_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 def random_split_80_20(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(review_id, side): seeded per-row draw, as an unkeyed random split does."""
     corpus = ReviewCorpus(spark, tables_dir)
-    rows = accepted_train_rows(corpus.reviews, corpus.valid_labels)
+    rows = corpus.select_reviews(is_accepted_train_row(corpus.valid_labels))
     return random_split(rows, 0.8, corpus.config.seed).select("review_id", "side")
 
 

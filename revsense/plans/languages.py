@@ -8,7 +8,6 @@ training side only.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +43,7 @@ def language_predictions(
     train = prepared.where(F.col("side") == "train")
     labels = dictionary_labels(label_dictionary(train, "lang"))
     vocab = feat.fit_vocabulary(feat.long_terms(train, "doc_id", FIELDS), "doc_id", FIELDS, c.vocab_size, c.min_df)
-    idf_rows = feat.with_idf(vocab).select("field", "term_index", "term", "idf").collect()
-    vectors = PipelineModel(feat.vector_stages(vocab, idf_rows)).transform(prepared).withColumn(
+    vectors = feat.vector_model(vocab).transform(prepared).withColumn(
         "label_index", encode_label("lang", labels)
     )
     frame = vectors.where(F.col("side") == "train").select(
@@ -54,7 +52,7 @@ def language_predictions(
     frame = frame.checkpoint(eager=True)
     held = vectors.where(F.col("side") == "heldout")
     if model == "naive_bayes":
-        fitted = M.naive_bayes(c.nb_smoothing).fit(frame)
+        fitted = M.fit_naive_bayes(frame, len(labels), c.nb_smoothing)
         scored = M.predict_naive_bayes(held, fitted, "prediction")
     elif model == "one_vs_rest":
         fitted = M.one_vs_rest(0.01, c.max_iter, c.parallelism).fit(frame)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revsense.functions.dates import utc_date
 from revsense.functions.text import clean_text, is_blank, normalized_text
 from revsense.plans.corpus import ReviewCorpus
 from revsense.session import fresh_path
@@ -279,7 +280,7 @@ FROM per JOIN prod USING (product_id)
 def late_loaded_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and UTC month of loading, all reviews and those loaded 30 days or more after posting."""
     loaded = F.unix_micros("loaded_at")
-    month = F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(loaded / (86400 * 10**6)).cast("int")), "month")
+    month = F.trunc(utc_date("loaded_at"), "month")
     # Copies of a review_id are equal, so any one of them will do.
     return (
         read_table(spark, tables_dir, "labelled_reviews")

@@ -56,7 +56,7 @@ def score_frame(df: DataFrame, bundle: Bundle, keep=(), id_col: str | None = Non
         )
     f = M.predict_naive_bayes(f, bundle.models["naive_bayes"], "nb_prediction")
     f = M.predict_logistic(f, bundle.models["logistic_regression"], "lr_prediction")
-    f = M.predict_one_vs_rest(f, bundle.models["linear_svm"], "svm_prediction")
+    f = M.predict_svm(f, bundle.models["linear_svm"], "svm_prediction")
     f = f.withColumn("vote", majority_vote("nb_prediction", "lr_prediction", "svm_prediction"))
     return f.select(*keep, "nb_prediction", "lr_prediction", "svm_prediction", "vote")
 

@@ -133,16 +133,14 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct terms per field over all labelled rows, from mergeable HLL sketches.
 
     Copies add no new terms, so the raw table is read without de-duplication;
-    kept tokens are exploded, mapped to their stems (each distinct token
-    stemmed once) and sketched per field in one aggregation.
+    kept tokens are exploded, mapped to their stems and sketched per field in one aggregation.
     """
     stop = stop_word_list(read_table(spark, tables_dir, "stop_words"))
     raw = read_table(spark, tables_dir, "labelled_reviews").select("review_id", *TEXT_FIELDS)
     kept = feat.preparation(TEXT_FIELDS, stop, stem=False).transform(raw)
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(feat.kept_col(f)).alias("toks")) for f in TEXT_FIELDS])
     occ = kept.select(F.inline(pairs)).select("field", F.explode("toks").alias("token"))
-    stems = feat.stem_table(occ)
-    sketches = occ.join(F.broadcast(stems), "token").groupBy("field").agg(
+    sketches = feat.with_stems(occ).groupBy("field").agg(
         F.hll_sketch_agg("stem", HLL_LG_K).alias("sketch")
     )
     return sketches.select("field", F.hll_sketch_estimate("sketch").cast("bigint").alias("estimated_terms"))

@@ -6,16 +6,22 @@ training side of the keyed 80/20 split.  Every grid point is scored on every
 fold by weighted F1; the best mean wins (earliest point on a tie) and is
 refitted on the whole training side.
 
-``bundle_for`` is the model registry used by evaluation and scoring: the
-bundle for a given input and configuration lives at a path derived from the
-input files' names, sizes and modification times plus the configuration,
-so it is trained once and then loaded.
+``train_to`` saves a bundle at a path of the caller's choice, where any later
+application loads it with ``load_bundle``.  ``bundle_for`` is the model
+registry used by evaluation and scoring: the bundle for a given input and
+configuration lives at a path derived from the input files' names, sizes and
+modification times plus the configuration, under the shared folder of
+``spark.checkpoint.dir``, so it is trained once and then loaded, also by
+later applications.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,41 +30,39 @@ from revsense.config import TRAIN_FILE, TrainConfig
 from revsense.operators import models as M
 from revsense.operators.tuning import Candidate, cross_validate, pick_best, refit_best
 from revsense.plans.corpus import ReviewCorpus
-from revsense.session import file_fingerprint, work_path
+from revsense.session import durable_path, file_fingerprint
 from revsense.sources.bundle import Bundle, latest_version, load_bundle, save_bundle
-from revsense.sources.reviews import has_valid_label
+from revsense.sources.reviews import label_quarantine
 from revsense.sources.tables import table_path
 
 
-def _predict_nb(df, model, out):
-    return M.predict_naive_bayes(df, model, out)
+# Part of every registry key: raise it when bundles of older code must not be reused.
+BUNDLE_FORMAT = 2
 
 
-def _predict_lr(df, model, out):
-    return M.predict_logistic(df, model, out)
+def candidates(config: TrainConfig, classes: int) -> tuple[list[Candidate], dict]:
+    """The three tuned models with their grids, and each point's parameters.
 
-
-def _predict_ovr(df, model, out):
-    return M.predict_one_vs_rest(df, model, out)
-
-
-def candidates(config: TrainConfig) -> tuple[list[Candidate], dict]:
-    """The three tuned models with their grids, and each point's parameters."""
+    With two classes, the SVM of one class is the other's mirror image, so one is fitted.
+    """
     c = config
-    nb = M.naive_bayes(c.nb_smoothing)
+    nb = M.naive_bayes(c.nb_smoothing).setWeightCol(M.ROW_WEIGHT)
     lr = M.logistic(max_iter=c.max_iter)
-    ovr = M.one_vs_rest(max_iter=c.max_iter, parallelism=2)
+    if classes == 2:
+        svm = M.linear_svm(max_iter=c.max_iter)
+        svm_points = [{svm.regParam: r} for r in c.svm_grid]
+    else:
+        svm = M.one_vs_rest(max_iter=c.max_iter, parallelism=2)
+        svm_points = [{svm.classifier: M.linear_svm(r, c.max_iter)} for r in c.svm_grid]
     cands = [
-        Candidate("naive_bayes", nb, [{}], _predict_nb),
+        Candidate("naive_bayes", nb, [{}], M.predict_naive_bayes, partial(M.with_every_class, classes=classes)),
         Candidate(
             "logistic_regression",
             lr,
             [{lr.regParam: r, lr.elasticNetParam: e} for r, e in c.lr_grid],
-            _predict_lr,
-        ),
-        Candidate(
-            "linear_svm", ovr, [{ovr.classifier: M.linear_svm(r, c.max_iter)} for r in c.svm_grid], _predict_ovr
+            M.predict_logistic,
         ),
+        Candidate("linear_svm", svm, svm_points, M.predict_svm),
     ]
     params = {
         "naive_bayes": [(None, None, c.nb_smoothing)],
@@ -68,13 +72,13 @@ def candidates(config: TrainConfig) -> tuple[list[Candidate], dict]:
     return cands, params
 
 
-def tune_models(train: DataFrame, config: TrainConfig) -> tuple[dict, list]:
+def tune_models(train: DataFrame, config: TrainConfig, classes: int) -> tuple[dict, list]:
     """Cross-validate the three grids and refit each best point on all of ``train``.
 
     Returns the fitted models and the fold scores as rows
     (model, reg_param, elastic_net_param, smoothing, point, fold, f1, is_best).
     """
-    cands, params = candidates(config)
+    cands, params = candidates(config, classes)
     fold_scores = cross_validate(train, cands, config.num_folds, config.parallelism)
     best, scores = {}, []
     for cand in cands:
@@ -91,70 +95,112 @@ def tune_models(train: DataFrame, config: TrainConfig) -> tuple[dict, list]:
 
 
 def train(corpus: ReviewCorpus, fit_on: str = "all") -> Bundle:
-    """Fit features, dictionary and the three tuned classifiers; nothing is saved."""
+    """Fit features, dictionary and the three tuned classifiers.
+
+    Train-file rows with a null or unknown label go to a quarantine table with
+    their reason; ``info["quarantine"]`` names it.  The bundle itself is not saved.
+    """
     cfg = corpus.config
     labels = corpus.labels(fit_on)
     if len(labels) < 2:
         raise ValueError("training needs at least two classes among accepted rows")
     train_frame = corpus.training_frame(fit_on)
-    models, scores = tune_models(train_frame, cfg)
+    models, scores = tune_models(train_frame, cfg, len(labels))
     vocab = corpus.vocabulary(fit_on)
-    counts = _row_counts(corpus)
+    quarantine = write_quarantine(corpus)
+    sides = {r["side"]: r["count"] for r in corpus.sides.groupBy("side").count().collect()}
     info = {
         "config": cfg.to_dict(),
         "text_fields": list(corpus.fields),
         "fit_on": fit_on,
         "vocabulary_sizes": vocab.sizes,
         "cv_scores": scores,
-        "counts": counts,
+        "counts": {
+            "train_rows": sides.get("train", 0),
+            "heldout_rows": sides.get("heldout", 0),
+            "quarantined_rows": corpus.spark.read.parquet(quarantine).count(),
+        },
+        "quarantine": quarantine,
         "label_names": corpus.label_names,
     }
     return Bundle(corpus.features_model(fit_on), labels, models, info)
 
 
-def _row_counts(corpus: ReviewCorpus) -> dict:
-    r = (
-        corpus.reviews.where(F.col("file_name") == TRAIN_FILE)
-        .select(has_valid_label(corpus.valid_labels).alias("ok"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("ok").cast("int")).alias("ok"))
-        .first()
-    )
-    sides = {row["side"]: row["n"] for row in corpus.accepted.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {
-        "train_rows": int(sides.get("train", 0)),
-        "heldout_rows": int(sides.get("heldout", 0)),
-        "quarantined_rows": int((r["n"] or 0) - (r["ok"] or 0)),
-    }
+def write_quarantine(corpus: ReviewCorpus) -> str:
+    """Write the train-file rows that training leaves out, with ``reason``; returns the table's path.
 
+    A reason that given reviews already carry is kept.
+    """
+    path = durable_path(corpus.spark, "quarantine", uuid.uuid4().hex)
+    reason = label_quarantine(corpus.valid_labels)
+    rows = corpus.select_reviews((F.col("file_name") == TRAIN_FILE) & reason.isNotNull())
+    kept = F.coalesce("reason", reason) if "reason" in rows.columns else reason
+    rows.withColumn("reason", kept).write.parquet(path)
+    return path
 
-def bundle_key(spark: SparkSession, tables_dir: str, config: TrainConfig, fit_on: str) -> str:
+
+def train_to(
+    spark: SparkSession, tables_dir: str, path: str, config: TrainConfig | None = None, fit_on: str = "all"
+) -> Bundle:
+    """Train on the tables and save the bundle at ``path`` as its newest version."""
+    bundle = train(ReviewCorpus(spark, tables_dir, config), fit_on)
+    save_bundle(spark, bundle, path)
+    return bundle
+
+
+def bundle_path(
+    spark: SparkSession,
+    tables_dir: str,
+    config: TrainConfig | None = None,
+    fit_on: str = "all",
+    reviews: str = "labelled_reviews",
+    scope: str = "",
+) -> str:
+    """Where the registry keeps the bundle of these tables and settings.
+
+    ``reviews`` names the table trained on and ``scope`` the part of it, if not all.
+    """
     parts = {
-        "tables": [file_fingerprint(spark, table_path(tables_dir, t)) for t in ("labelled_reviews", "label_names", "stop_words")],
-        "config": config.to_dict(),
+        "format": BUNDLE_FORMAT,
+        "tables": [file_fingerprint(spark, table_path(tables_dir, t)) for t in (reviews, "label_names", "stop_words")],
+        "config": (config or TrainConfig()).to_dict(),
         "fit_on": fit_on,
+        "scope": scope,
     }
-    return hashlib.sha256(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()[:24]
+    key = hashlib.sha256(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()[:24]
+    return durable_path(spark, "bundles", key)
 
 
 _LOADED: dict = {}
+_FITTED: dict = {}
+
+
+def registered_bundle(spark: SparkSession, path: str, fit: Callable[[], Bundle]) -> Bundle:
+    """The bundle saved at a registry path; ``fit`` makes it when there is none yet."""
+    memo = (id(spark.sparkContext), path)
+    if memo not in _LOADED:
+        if latest_version(spark, path) is None:
+            _FITTED[memo] = fit()
+            save_bundle(spark, _FITTED[memo], path)
+        _LOADED[memo] = load_bundle(spark, path)
+    return _LOADED[memo]
 
 
 def bundle_for(
     spark: SparkSession, tables_dir: str, config: TrainConfig | None = None, fit_on: str = "all"
 ) -> Bundle:
     """The bundle for these tables and settings: loaded when saved before, else trained and saved."""
-    config = config or TrainConfig()
-    path = work_path(spark, "bundles", bundle_key(spark, tables_dir, config, fit_on))
-    memo = (id(spark.sparkContext), path)
-    if memo in _LOADED:
-        return _LOADED[memo]
-    if latest_version(spark, path) is None:
-        corpus = ReviewCorpus(spark, tables_dir, config)
-        save_bundle(spark, train(corpus, fit_on), path)
-    bundle = load_bundle(spark, path)
-    bundle.info["path"] = path
-    _LOADED[memo] = bundle
-    return bundle
+    path = bundle_path(spark, tables_dir, config, fit_on)
+    return registered_bundle(spark, path, lambda: train(ReviewCorpus(spark, tables_dir, config), fit_on))
+
+
+def fitted_bundle(spark: SparkSession, tables_dir: str) -> Bundle:
+    """The bundle as this application fitted it, never saved or loaded; fitted now if it was not yet."""
+    bundle_for(spark, tables_dir)
+    memo = (id(spark.sparkContext), bundle_path(spark, tables_dir))
+    if memo not in _FITTED:
+        _FITTED[memo] = train(ReviewCorpus(spark, tables_dir))
+    return _FITTED[memo]
 
 
 def training_report(bundle: Bundle) -> list[dict]:
@@ -174,12 +220,16 @@ def training_report(bundle: Bundle) -> list[dict]:
 
 def train_polarity_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train (or load) the bundle and report each model's chosen point and row counts."""
-    rows = training_report(bundle_for(spark, tables_dir))
+    return report_frame(spark, bundle_for(spark, tables_dir))
+
+
+def report_frame(spark: SparkSession, bundle: Bundle) -> DataFrame:
+    """``training_report`` as a DataFrame."""
     return spark.createDataFrame(
         [
             (r["model"], r["reg_param"], r["elastic_net_param"], r["smoothing"], r["mean_cv_f1"],
              r["train_rows"], r["heldout_rows"], r["quarantined_rows"])
-            for r in rows
+            for r in training_report(bundle)
         ],
         "model string, reg_param double, elastic_net_param double, smoothing double, mean_cv_f1 double, "
         "train_rows bigint, heldout_rows bigint, quarantined_rows bigint",

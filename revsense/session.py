@@ -16,6 +16,10 @@ from pyspark.sql import SparkSession
 _CONF_KEY = "spark.checkpoint.dir"
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    return spark.sparkContext.getConf().get(_CONF_KEY, None) or spark.conf.get(_CONF_KEY, None)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of this session.
 
@@ -28,12 +32,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get(_CONF_KEY, None)
-    if not configured:
-        try:
-            configured = spark.conf.get(_CONF_KEY)
-        except Exception:
-            configured = None
+    configured = _configured_root(spark)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
@@ -52,6 +51,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "revsense", *parts])
 
 
+def durable_path(spark: SparkSession, *parts: str) -> str:
+    """A path that later applications with the same ``spark.checkpoint.dir`` find again.
+
+    Spark gives each application its own sub-folder for checkpoints; this path
+    lies beside those folders.  Without the setting it lasts for one application.
+    """
+    root = (_configured_root(spark) or checkpoint_root(spark)).rstrip("/")
+    return "/".join([root, "revsense", *parts])
+
+
 def fresh_path(spark: SparkSession, kind: str) -> str:
     """A new, unused path under the work folder for one run of a job."""
     return work_path(spark, kind, uuid.uuid4().hex)

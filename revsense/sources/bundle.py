@@ -20,17 +20,13 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel, OneVsRestModel
+from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel, NaiveBayesModel, OneVsRestModel
 from pyspark.sql import SparkSession
 
 from revsense.config import MODEL_NAMES
 from revsense.session import list_dirs, path_exists, read_text, write_text
 
-_MODEL_TYPES = {
-    "naive_bayes": NaiveBayesModel,
-    "logistic_regression": LogisticRegressionModel,
-    "linear_svm": OneVsRestModel,
-}
+_MODEL_TYPES = {t.__name__: t for t in (NaiveBayesModel, LogisticRegressionModel, LinearSVCModel, OneVsRestModel)}
 _MARKER = "_COMPLETE"
 
 
@@ -62,6 +58,7 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> str:
         bundle.models[name].write().save(f"{base}/{name}")
     meta = dict(bundle.info)
     meta["labels"] = list(bundle.labels)
+    meta["model_types"] = {name: type(bundle.models[name]).__name__ for name in MODEL_NAMES}
     write_text(spark, f"{base}/bundle.json", json.dumps(meta, sort_keys=True))
     write_text(spark, f"{base}/{_MARKER}", version)
     return base
@@ -87,6 +84,7 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     labels = meta.pop("labels", None)
     if not labels:
         raise BundleError(f"bundle {base} has no label dictionary")
+    types = meta.pop("model_types")
     features = PipelineModel.load(f"{base}/features")
-    models = {name: _MODEL_TYPES[name].load(f"{base}/{name}") for name in MODEL_NAMES}
+    models = {name: _MODEL_TYPES[types[name]].load(f"{base}/{name}") for name in MODEL_NAMES}
     return Bundle(features, labels, models, meta)

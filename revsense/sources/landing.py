@@ -15,6 +15,7 @@ UDF: a small per-record helper, vectorised per batch.
 from __future__ import annotations
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -141,10 +142,12 @@ def parse_landing(records: DataFrame) -> DataFrame:
 
 def write_parsed(parsed: DataFrame, reviews_path: str, quarantine_path: str) -> None:
     """Ok records to the reviews table, quarantined ones (with reason and raw body) to the quarantine table."""
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     ok = parsed.where(F.col("status") == "ok").drop("body")
     bad = parsed.where(F.col("status") == "quarantined")
     ok.write.mode("errorifexists").parquet(reviews_path)
     bad.write.mode("errorifexists").parquet(quarantine_path)
+    parsed.unpersist()
 
 
 def read_parsed(spark, reviews_path: str, quarantine_path: str, with_format: bool = False) -> DataFrame:

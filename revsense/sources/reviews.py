@@ -8,7 +8,7 @@ partitioning without another shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.config import TRAIN_FILE
@@ -44,9 +44,14 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.dropDuplicates(["review_id"])
 
 
-def load_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The labelled_reviews table read with its declared schema, one row per review_id."""
-    return distinct_reviews(read_table(spark, tables_dir, "labelled_reviews"))
+def load_reviews(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    """The labelled_reviews table read with its declared schema, one row per review_id.
+
+    ``where`` selects reviews before de-duplication, which is the same because
+    copies are identical, and lets the condition reach the scan.
+    """
+    rows = read_table(spark, tables_dir, "labelled_reviews")
+    return distinct_reviews(rows if where is None else rows.where(where))
 
 
 def with_status(reviews: DataFrame, valid_labels: list[str]) -> DataFrame:
@@ -72,6 +77,11 @@ def has_valid_label(valid_labels: list[str]):
     return F.col("label").isin(valid_labels) if valid_labels else F.lit(False)
 
 
-def accepted_train_rows(reviews: DataFrame, valid_labels: list[str]) -> DataFrame:
-    """Train-file rows whose label exactly equals a listed label (what training fits on)."""
-    return reviews.where((F.col("file_name") == TRAIN_FILE) & has_valid_label(valid_labels))
+def is_accepted_train_row(valid_labels: list[str]) -> Column:
+    """True for train-file rows whose label exactly equals a listed label (what training fits on)."""
+    return (F.col("file_name") == TRAIN_FILE) & has_valid_label(valid_labels)
+
+
+def label_quarantine(valid_labels: list[str]) -> Column:
+    """Why a label keeps a row out of training: 'null_label', 'unknown_label', or null when it is valid."""
+    return F.when(F.col("label").isNull(), "null_label").when(~has_valid_label(valid_labels), "unknown_label")
