@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revsense.config import ENSEMBLE
+from revsense.config import ENSEMBLE, TrainConfig
 from revsense.plans.corpus import ReviewCorpus
 from revsense.plans.evaluation import evaluate_on_test_file
 from revsense.plans.training import bundle_for, bundle_path, registered_bundle, train
@@ -19,7 +19,11 @@ LAST_TRAINING = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
 def retrain_and_promote(
-    spark: SparkSession, tables_dir: str, last_training: datetime = LAST_TRAINING, service_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    last_training: datetime = LAST_TRAINING,
+    service_path: str | None = None,
+    config: TrainConfig | None = None,
 ) -> DataFrame:
     """Per bundle and model: row counts, test-file accuracy and F1, and which bundle is in service.
 
@@ -30,14 +34,13 @@ def retrain_and_promote(
     """
     service_path = service_path or durable_path(spark, "service")
     bundles = {}
-    past = ReviewCorpus(
-        spark, tables_dir, reviews=load_reviews(spark, tables_dir, F.col("loaded_at") < F.lit(last_training))
-    )
+    reviews = load_reviews(spark, tables_dir, F.col("loaded_at") < F.lit(last_training))
+    past = ReviewCorpus(spark, tables_dir, config, reviews)
     if not past.sides.isEmpty():
-        path = bundle_path(spark, tables_dir, scope=f"loaded before {last_training.isoformat()}")
+        path = bundle_path(spark, tables_dir, config, scope=f"loaded before {last_training.isoformat()}")
         bundles["current"] = registered_bundle(spark, path, lambda: train(past))
         save_bundle(spark, bundles["current"], service_path)
-    bundles["candidate"] = bundle_for(spark, tables_dir)
+    bundles["candidate"] = bundle_for(spark, tables_dir, config)
     # Four rows a bundle.
     reports = {name: evaluate_on_test_file(spark, tables_dir, b).collect() for name, b in bundles.items()}
     vote_f1 = {name: next(r["f1"] for r in rows if r["model"] == ENSEMBLE) or 0.0 for name, rows in reports.items()}

@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revsense.config import TRAIN_FILE
+from revsense.config import TRAIN_FILE, TrainConfig
 from revsense.plans.corpus import ReviewCorpus
 from revsense.plans.evaluation import report, score_labelled
 from revsense.plans.training import bundle_for, bundle_path, registered_bundle, report_frame, train
@@ -32,13 +32,13 @@ def labelled_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def train_from_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_from_raw_files(spark: SparkSession, tables_dir: str, config: TrainConfig | None = None) -> DataFrame:
     """Train and save a bundle from the raw files; one row per model with its chosen point and the record counts."""
 
     def fit() -> Bundle:
-        return train(ReviewCorpus(spark, tables_dir, reviews=labelled_records(spark, tables_dir)))
+        return train(ReviewCorpus(spark, tables_dir, config, labelled_records(spark, tables_dir)))
 
-    path = bundle_path(spark, tables_dir, reviews="landing_records")
+    path = bundle_path(spark, tables_dir, config, reviews="landing_records")
     return report_frame(spark, registered_bundle(spark, path, fit))
 
 

@@ -103,3 +103,22 @@ def test_one_vs_rest_scores_on_a_stream(spark, tmp_path):
     q.stop()
     batch = {r.id: r.p for r in M.predict_one_vs_rest(v, ovr, "p").select("id", "p").collect()}
     assert {r.id: r.p for r in spark.sql("SELECT * FROM ovr_stream").collect()} == batch
+
+
+def test_naive_bayes_keeps_the_indices_of_a_missing_class(spark, small):
+    _df, _vocab, _idf, vectors = small
+    # Class 1 has no rows; its parameters come from smoothing alone.
+    rows = vectors.withColumn("label", F.col("label") * 2)
+    model = M.fit_naive_bayes(rows, 3)
+    n_terms = len(model.theta.toArray()[0])
+    assert [round(p, 12) for p in model.pi] == [round(math.log(n / 8), 12) for n in (3, 1, 4)]
+    assert all(abs(t - math.log(1 / n_terms)) < 1e-12 for t in model.theta.toArray()[1])
+    assert [r.prediction for r in M.predict_naive_bayes(vectors, model, "prediction").orderBy("id").collect()] == [0, 0, 2, 2, 2]
+
+
+def test_stems_do_not_depend_on_the_number_of_frequent_tokens(spark):
+    rows = [(1, ["running", "cats", "running", "ponies"]), (2, []), (3, ["relational", "cats"])]
+    kept = spark.createDataFrame(rows, "id long, text_kept array<string>")
+    want = {1: ["run", "cat", "run", "poni"], 2: [], 3: ["relat", "cat"]}
+    for frequent in (1, 1000):
+        assert {r.id: r.text_terms for r in feat.with_batch_stems(kept, "id", ["text"], frequent).collect()} == want

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from revsense.plans import bayes, evaluation, ingest, labelling, quality, scoring, text, vocabulary
+from revsense.plans import bayes, evaluation, ingest, labelling, monitoring, quality, scoring, text, vocabulary
 from revsense.plans.scoring import label_names_of, score_requests
 from revsense.plans.training import bundle_for
 from revsense.sources.tables import SCORE_REQUESTS
@@ -21,6 +21,7 @@ CHECKED = {
     "repeated_review_texts": (quality.repeated_review_texts, quality.REPEATED_REVIEW_TEXTS_SQL),
     "conflicting_labels": (quality.conflicting_labels, quality.CONFLICTING_LABELS_SQL),
     "split_leakage": (quality.split_leakage, quality.SPLIT_LEAKAGE_SQL),
+    "vocabulary_shift": (monitoring.vocabulary_shift, monitoring.VOCABULARY_SHIFT_SQL),
     "product_label_balance": (quality.product_label_balance, quality.PRODUCT_LABEL_BALANCE_SQL),
     "late_loaded_reviews": (quality.late_loaded_reviews, quality.LATE_LOADED_REVIEWS_SQL),
     "tokenize_review_text": (text.tokenize_review_text, text.TOKENIZE_REVIEW_TEXT_SQL),
