@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def pack(shard: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Rows of (shard, bytes of each column); all arrays are put in order of shard."""
+def pack(shard: np.ndarray, columns: dict[str, np.ndarray], names: Sequence[str] = ()) -> pa.RecordBatch:
+    """Rows of (shard, bytes of each column); all arrays are put in order of shard.
+
+    ``names`` lists all columns of a table that holds several kinds of rows;
+    those that are not in ``columns`` are null.
+    """
     order = np.argsort(shard, kind="stable")
     shard = shard[order].astype(np.int64)
     at = np.flatnonzero(np.diff(shard, prepend=-1))
     ends = [*at[1:], len(shard)]
-    packed = {name: values[order] for name, values in columns.items()}
-    return pa.record_batch(
-        [pa.array(shard[at], pa.int64()), *(pa.array([v[a:b].tobytes() for a, b in zip(at, ends)], pa.binary()) for v in packed.values())],
-        ["shard", *packed],
-    )
+    packed = dict.fromkeys(names, pa.nulls(len(at), pa.binary()))
+    for name, values in columns.items():
+        own = values[order]
+        packed[name] = pa.array([own[a:b].tobytes() for a, b in zip(at, ends)], pa.binary())
+    return pa.record_batch([pa.array(shard[at], pa.int64()), *packed.values()], ["shard", *packed])
 
 
 def rows_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
@@ -38,8 +42,8 @@ def rows_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list
 
 
 def joined(rows: list[dict], name: str, dtype: np.dtype | type) -> np.ndarray:
-    """One column of a shard's rows as an array."""
-    return np.frombuffer(b"".join(r[name] for r in rows), dtype)
+    """One column of a shard's rows as an array; rows of another kind have none of it."""
+    return np.frombuffer(b"".join(r[name] for r in rows if r[name] is not None), dtype)
 
 
 def to_owners(df: DataFrame, shards: int) -> DataFrame:

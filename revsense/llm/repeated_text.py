@@ -10,6 +10,11 @@ suffixes are left:
    windows repeat.
 2. Only where a part repeats in different surroundings are its windows grouped
    one by one.
+3. A part with very many surroundings is never brought to one task: its windows
+   are spread by their own hashes.
+
+Each task first settles the repeats among its own places and sends on only the
+earliest of equal ones, so text that fills much of the corpus stays a small group.
 
 What the passes find lies in the shared folder, in arrays by document, and each
 scan of the documents looks up its own; the texts themselves are never shuffled.
@@ -33,8 +38,14 @@ from revsense.session import fresh_path
 
 _U = np.uint64
 _BYTE = stream(20, 256)
-#: Picked places that a task gathers before it sends them on.
+#: Picked places, or windows, that a task gathers before it sends them on.
 _PLACES = 400_000
+#: A part with more surroundings than this, among the places gathered or in all, has its windows spread.
+_OFTEN, _OFTEN_IN_ALL = 16, 4096
+#: What a document is told of a picked part: it repeats with all around it, or its windows must be compared.
+_REPEATS, _COMPARE, _COMPARE_SPREAD = 0, 1, 2
+_PICKED = ("part", "whole", "doc", "place", "known_doc", "known_place", "known_other")
+_AROUND = ("part", "around", "sides", "doc", "place", "window", "window_doc", "window_start", "known_doc", "known_start", "known_end")
 
 
 def _shard(values: np.ndarray, shards: int) -> np.ndarray:
@@ -80,23 +91,46 @@ def _picked(texts: Texts, depth: int, part: int) -> tuple[np.ndarray, ...]:
     return text, place, parts[place], whole
 
 
+def _starts(*keys: np.ndarray) -> np.ndarray:
+    """Marks where sorted rows differ from the row before."""
+    new = np.zeros(len(keys[0]), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[1:] != key[:-1]
+    return new
+
+
 def _send_picked(depth: int, part: int, shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
 
         def flush():
-            own = [np.concatenate(x) for x in zip(*held)]
-            return pack(_shard(own[0], shards), dict(zip(("part", "whole", "doc", "place"), own)))
+            hashes, whole, doc, place = (np.concatenate(x) for x in zip(*held))
+            order = np.lexsort((place, doc, whole, hashes))
+            hashes, whole, doc, place = hashes[order], whole[order], doc[order], place[order]
+            new = _starts(hashes)
+            first = _starts(hashes, whole)
+            group = np.cumsum(new) - 1
+            often = (np.bincount(group, first) > _OFTEN)[group]
+            begin = np.flatnonzero(first)[np.cumsum(first) - 1]
+            repeats = (doc != doc[begin]) | (place != place[begin])
+            known = repeats | first & often
+            other = np.where(repeats, _REPEATS, _COMPARE_SPREAD).astype(np.int32)
+            yield pack(_shard(doc[known], shards), {"known_doc": doc[known], "known_place": place[known], "known_other": other[known]}, _PICKED)
+            # Of a part with many surroundings, one place without a number tells the others' task.
+            sent = first & ~often | new
+            place = np.where(often, -1, place).astype(np.int32)
+            yield pack(_shard(hashes[sent], shards), {"part": hashes[sent], "whole": whole[sent], "doc": doc[sent], "place": place[sent]}, _PICKED)
 
         for batch, texts in slices(batches):
             text, place, hashes, whole = _picked(texts, depth, part)
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             held.append((hashes, whole, ids[text], (place - texts.at[text]).astype(np.int32)))
             if sum(len(h[0]) for h in held) >= _PLACES:
-                yield flush()
+                yield from flush()
                 held = []
         if held:
-            yield flush()
+            yield from flush()
 
     return run
 
@@ -108,16 +142,24 @@ def _group_picked(shards: int):
         for _, rows in rows_by_shard(batches):
             part, whole = joined(rows, "part", _U), joined(rows, "whole", _U)
             doc, place = joined(rows, "doc", np.int64), joined(rows, "place", np.int32)
+            group = np.unique(part, return_inverse=True)[1]
+            spread = (np.bincount(group, place < 0) > 0)[group]
+            real = place >= 0
+            part, whole, doc, place, spread = part[real], whole[real], doc[real], place[real], spread[real]
             order = np.lexsort((place, doc, whole, part))
-            part, whole, doc, place = part[order], whole[order], doc[order], place[order]
-            new_part = np.concatenate([[True], part[1:] != part[:-1]])[: len(part)]
-            first = new_part | np.concatenate([[True], whole[1:] != whole[:-1]])[: len(part)]
+            part, whole, doc, place, spread = part[order], whole[order], doc[order], place[order], spread[order]
+            first = _starts(part, whole)
             begin = np.flatnonzero(first)[np.cumsum(first) - 1]
             repeats = (doc != doc[begin]) | (place != place[begin])
-            group = np.cumsum(new_part) - 1
-            open_ = first & (np.bincount(group, first)[group] > 1) if len(part) else first
-            told = repeats | open_
-            yield pack(_shard(doc[told], shards), {"doc": doc[told], "place": place[told], "other": open_[told].astype(np.int32)})
+            group = np.cumsum(_starts(part)) - 1
+            surroundings = np.bincount(group, first)[group]
+            spread |= surroundings > _OFTEN_IN_ALL
+            told = repeats | first & (spread | (surroundings > 1))
+            other = np.where(repeats, _REPEATS, np.where(spread, _COMPARE_SPREAD, _COMPARE)).astype(np.int32)
+            doc = np.concatenate([doc[told], joined(rows, "known_doc", np.int64)])
+            place = np.concatenate([place[told], joined(rows, "known_place", np.int32)])
+            other = np.concatenate([other[told], joined(rows, "known_other", np.int32)])
+            yield pack(_shard(doc, shards), {"doc": doc, "place": place, "other": other})
 
     return run
 
@@ -173,14 +215,61 @@ class _Told:
         return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _runs(doc: np.ndarray, start: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, start and end of the runs that windows starting at these places cover."""
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
+    new = _starts(doc)
+    new[1:] |= start[1:] > start[:-1] + 1
+    last = np.append(new[1:], True)[: len(new)]
+    return doc[new], start[new].astype(np.int32), (start[last] + depth).astype(np.int32)
+
+
+def _repeated_windows(window: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the earliest of equal windows, and of those that repeat them."""
+    order = np.lexsort((start, doc, window))
+    first = _starts(window[order])
+    begin = order[np.flatnonzero(first)[np.cumsum(first) - 1]]
+    return order[first], order[(doc[order] != doc[begin]) | (start[order] != start[begin])]
+
+
+def _windows_around(texts: Texts, text: np.ndarray, place: np.ndarray, depth: int, part: int) -> tuple[np.ndarray, ...]:
+    """Hash, text and start of every window that holds one of these parts."""
+    size = np.diff(texts.at)[text]
+    low, high = np.maximum(place - (depth - part), 0), np.minimum(place, size - depth) + 1
+    some = low < high
+    n = len(texts.data) + 1
+    low, high = texts.at[text[some]] + low[some], texts.at[text[some]] + high[some]
+    at = np.flatnonzero(np.cumsum(np.bincount(low, minlength=n) - np.bincount(high, minlength=n)) > 0)
+    total, down = _sums(texts.data)
+    own = np.searchsorted(texts.at, at, side="right") - 1
+    return mix((total[at + depth] - total[at]) * down[at]), own, at - texts.at[own]
+
+
 def _send_surroundings(told: _Told, depth: int, part: int, shards: int):
     before, size = depth - part, 2 * depth - part
 
     def run(batches):
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def flush():
+            window, doc, start = (np.concatenate(x) for x in zip(*held))
+            first, again = _repeated_windows(window, doc, start)
+            known = _runs(doc[again], start[again], depth)
+            yield pack(_shard(known[0], shards), dict(zip(("known_doc", "known_start", "known_end"), known)), _AROUND)
+            yield pack(_shard(window[first], shards), {"window": window[first], "window_doc": doc[first], "window_start": start[first]}, _AROUND)
+
         for batch, texts in slices(batches):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             text, place, other = told.of(ids)
-            text, place = text[other == 1], place[other == 1]
+            spread = other == _COMPARE_SPREAD
+            if spread.any():
+                window, own, start = _windows_around(texts, text[spread], place[spread], depth, part)
+                held.append((window, ids[own], start.astype(np.int32)))
+                if sum(len(h[0]) for h in held) >= _PLACES:
+                    yield from flush()
+                    held = []
+            text, place = text[other == _COMPARE], place[other == _COMPARE]
             at = texts.at[text] + place
             inside = at + part <= texts.at[text + 1]
             text, place, at = text[inside], place[inside], at[inside]
@@ -189,7 +278,10 @@ def _send_surroundings(told: _Told, depth: int, part: int, shards: int):
             around = texts.data[np.clip(at[:, None] + np.arange(-before, depth), 0, len(texts.data) - 1)]
             hashes = mix(_hash_rows(around[:, before : before + part]))
             sides = np.stack([np.minimum(place, before), np.minimum(texts.at[text + 1] - at, depth)], axis=1).astype(np.int32)
-            yield pack(_shard(hashes, shards), {"part": hashes, "around": around.reshape(-1, size), "sides": sides, "doc": ids[text], "place": place.astype(np.int32)})
+            columns = {"part": hashes, "around": around.reshape(-1, size), "sides": sides, "doc": ids[text], "place": place.astype(np.int32)}
+            yield pack(_shard(hashes, shards), columns, _AROUND)
+        if held:
+            yield from flush()
 
     return run
 
@@ -218,8 +310,14 @@ def _group_windows(depth: int, part: int, shards: int):
                     now = now - _BYTE[around[:, k]] * up[k] + _BYTE[around[:, k + depth]] * up[k + depth]
             row, low = np.nonzero(repeats[:, 1:] & ~repeats[:, :-1])
             _, high = np.nonzero(repeats[:, :-1] & ~repeats[:, 1:])
-            start, end = place[row] - before + low, place[row] - before + high - 1 + depth
-            yield pack(_shard(doc[row], shards), {"doc": doc[row], "start": start.astype(np.int32), "end": end.astype(np.int32)})
+            found = [(doc[row], place[row] - before + low, place[row] - before + high - 1 + depth)]
+
+            window, doc, start = joined(rows, "window", _U), joined(rows, "window_doc", np.int64), joined(rows, "window_start", np.int32)
+            _, again = _repeated_windows(window, doc, start)
+            found.append(_runs(doc[again], start[again], depth))
+            found.append((joined(rows, "known_doc", np.int64), joined(rows, "known_start", np.int32), joined(rows, "known_end", np.int32)))
+            doc, start, end = (np.concatenate(x) for x in zip(*found))
+            yield pack(_shard(doc, shards), {"doc": doc, "start": start.astype(np.int32), "end": end.astype(np.int32)})
 
     return run
 
@@ -232,7 +330,7 @@ def _without(whole: _Told, some: _Told, depth: int, part: int, texts_too: bool):
         for batch, texts in slices(batches):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             text, place, other = whole.of(ids)
-            text, place = text[other == 0], place[other == 0]
+            text, place = text[other == _REPEATS], place[other == _REPEATS]
             more, start, end = some.of(ids)
             text = np.concatenate([text, more])
             low, high = texts.at[text], texts.at[text + 1]
@@ -283,12 +381,12 @@ def without_repeated_text(
     whole, some = ("place", "other"), ("start", "end")
     binary = lambda *names: ", ".join(["shard bigint", *(f"{n} binary" for n in names)])
 
-    picked = docs.mapInArrow(_send_picked(depth, part, shards), binary("part", "whole", "doc", "place"))
+    picked = docs.mapInArrow(_send_picked(depth, part, shards), binary(*_PICKED))
     groups = to_owners(picked, shards).mapInArrow(_group_picked(shards), binary("doc", *whole))
     to_owners(groups, shards).mapInArrow(_write_by_document(f"{path}/whole", whole), "shard bigint").count()
     told = _Told(f"{path}/whole", whole, shards)
 
-    around = docs.mapInArrow(_send_surroundings(told, depth, part, shards), binary("part", "around", "sides", "doc", "place"))
+    around = docs.mapInArrow(_send_surroundings(told, depth, part, shards), binary(*_AROUND))
     windows = to_owners(around, shards).mapInArrow(_group_windows(depth, part, shards), binary("doc", *some))
     to_owners(windows, shards).mapInArrow(_write_by_document(f"{path}/some", some), "shard bigint").count()
 

@@ -84,10 +84,10 @@ def test_near_copies(rows, docs, empty):
     assert near_copies(empty).count() == 0
 
 
-def test_repeated_text(rows, docs, empty):
+def _without_repeated_text(texts) -> dict[int, tuple]:
     seen: set[bytes] = set()
     want = {}
-    for i, t, *_ in rows:
+    for i, t in texts:
         data = (t or "").encode()
         gone = bytearray(len(data))
         for k in range(len(data) - 99):
@@ -96,11 +96,28 @@ def test_repeated_text(rows, docs, empty):
             seen.add(data[k : k + 100])
         kept = bytes(b for b, g in zip(data, gone) if not g)
         want[i] = (len(data), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest())
+    return want
+
+
+def test_repeated_text(rows, docs, empty):
     got = without_repeated_text(docs, shard_mb=1).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == want
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == _without_repeated_text((r[0], r[1]) for r in rows)
     assert without_repeated_text(empty).count() == 0
 
 
+def test_repeated_text_around_a_frequent_phrase(spark):
+    # Many surroundings of one phrase; every third text shares more of them with others.
+    rng = random.Random(8)
+    phrase = "this phrase of more than sixty bytes stands in very many of the texts"
+    sides = [(_prose(rng, 6), _prose(rng, 6)) for _ in range(4)]
+    texts = []
+    for i in range(150):
+        left, right = rng.choice(sides) if i % 3 == 0 else (rng.choice(sides)[0][-rng.randrange(1, 40) :], str(i))
+        texts.append((i, f"{_prose(rng, rng.randrange(9))} {left} {phrase} {right} {_prose(rng, 9)}"))
+    got = without_repeated_text(spark.createDataFrame(texts, "doc_id bigint, text string").repartition(4), shard_mb=1).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == _without_repeated_text(texts)
+
+
 def test_repeated_lines(spark, empty):
     texts = ["a\nb\nc\nd", "x\n b \nc\nd\ny", "b\nc", "b\nc", None, "", "b\nc\nz"]
     got = without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
