@@ -60,15 +60,16 @@ def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _shared_texts(reviews: DataFrame) -> DataFrame:
-    """Normalised review texts held by at least two review ids: (norm, ids)."""
-    return (
-        reviews.select("review_id", normalized_text("review").alias("norm"))
-        .where(F.col("norm").isNotNull())
-        .groupBy("norm")
-        .agg(F.count(F.lit(1)).alias("ids"))
-        .where(F.col("ids") >= 2)
-    )
+def _reposted(reviews: DataFrame) -> DataFrame:
+    """Per file: reviews whose normalised text at least two review ids hold.
+
+    Texts are counted by hash and file first, so a text that very many reviews
+    share is one row per file from there on, and no text is shuffled or joined.
+    """
+    texts = reviews.select("file_name", F.sha2(normalized_text("review"), 256).alias("text")).where("text is not null")
+    counts = texts.groupBy("text", "file_name").agg(F.count(F.lit(1)).alias("ids"))
+    shared = counts.groupBy("text").agg(F.collect_list(F.struct("file_name", "ids")).alias("files"), F.sum("ids").alias("all_ids"))
+    return shared.where("all_ids >= 2").select(F.inline("files")).groupBy("file_name").agg(F.sum("ids").alias("reposted"))
 
 
 def review_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,27 +77,22 @@ def review_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "labelled_reviews")
     names = sorted(label_names_map(read_table(spark, tables_dir, "label_names")))
     reviews = load_reviews(spark, tables_dir)
-    shared = _shared_texts(reviews).select("norm")
-    flagged = reviews.withColumn("norm", normalized_text("review")).join(
-        shared.withColumn("reposted", F.lit(True)), "norm", "left"
-    )
-    per_id = flagged.groupBy("file_name").agg(
+    per_id = reviews.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("review_ids"),
         F.sum(F.col("label").isNull().cast("int")).alias("null_labels"),
         F.sum((F.col("label").isNotNull() & ~has_valid_label(names)).cast("int")).alias("unknown_labels"),
         F.sum(F.col("title").isNull().cast("int")).alias("null_titles"),
         F.sum(F.col("review").isNull().cast("int")).alias("null_reviews"),
         F.sum((is_blank("title") & is_blank("review")).cast("int")).alias("blank_texts"),
-        F.sum(F.coalesce(F.col("reposted"), F.lit(False)).cast("int")).alias("reposted"),
     )
     rows = raw.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
-    return rows.join(per_id, "file_name").select(
+    return rows.join(per_id, "file_name").join(_reposted(reviews), "file_name", "left").select(
         "file_name",
         F.col("rows").cast("bigint"),
         F.col("review_ids").cast("bigint"),
         (F.col("rows") - F.col("review_ids")).cast("bigint").alias("repeated_rows"),
         *[
-            F.col(c).cast("bigint")
+            F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
             for c in ("null_labels", "unknown_labels", "null_titles", "null_reviews", "blank_texts", "reposted")
         ],
     )

@@ -147,9 +147,9 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    """The most frequent review-body terms from one frequent-items sketch pass."""
-    prepared = _prepared(spark, tables_dir)
-    body = prepared.select(F.explode(feat.terms_col("review")).alias("term"))
+    """The most frequent review-body terms: one pass that stems each word in place and keeps only a sketch."""
+    kept = _prepared(spark, tables_dir, stem=False).select(F.explode(feat.kept_col("review")).alias("token"))
+    body = kept.select(F.expr(stem_word_sql("token")).alias("term"))
     top = body.agg(F.expr(f"approx_top_k(term, {2 * k}, {TOP_K_TRACKED})").alias("top"))
     items = top.select(F.inline("top")).toDF("term", "estimated_count")
     ranked = items.select(

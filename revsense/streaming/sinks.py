@@ -25,13 +25,15 @@ def _committed_attempt(spark: SparkSession, batch_dir: str) -> str | None:
     return None
 
 
-def write_batch_once(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows unless that batch is already committed."""
+def write_batch_once(df: DataFrame, table: str, batch_id: int) -> str:
+    """Write one micro-batch's rows unless that batch is already committed; returns where they are."""
     spark = df.sparkSession
     batch_dir = f"{table.rstrip('/')}/batch_id={batch_id:012d}"
-    if _committed_attempt(spark, batch_dir) is not None:
-        return
-    df.write.mode("errorifexists").parquet(f"{batch_dir}/attempt={uuid.uuid4().hex}")
+    path = _committed_attempt(spark, batch_dir)
+    if path is None:
+        path = f"{batch_dir}/attempt={uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def committed_paths(spark: SparkSession, table: str) -> list[tuple[int, str]]:

@@ -121,8 +121,9 @@ def test_decoding_follows_the_dictionary(spark, small_dir, bundle):
 def test_scoring_stream_equals_batch_and_restart_adds_nothing(spark, small_dir, bundle, tmp_path):
     names = label_names_of(spark, small_dir)
     t0 = dt.datetime(2026, 5, 1, 10, 0, 0)
-    # Requests made up for the test: id 2 is resent in a later file, id 3 has a null review.
+    # Requests made up for the test: id 2 is resent in a later file, id 1 in the same one; id 3 has a null review.
     first = [
+        (1, t0, t0 + dt.timedelta(minutes=9), "web", 5, "Great phone", "Works well, love it"),
         (1, t0, t0, "web", 5, "Great phone", "Works well, love it"),
         (2, t0, t0 + dt.timedelta(minutes=1), "api", None, "Broken", "Stopped after a day"),
         (3, t0 - dt.timedelta(days=2), t0 + dt.timedelta(minutes=2), "bulk", 7, None, None),
@@ -150,7 +151,7 @@ def test_scoring_stream_equals_batch_and_restart_adds_nothing(spark, small_dir,
     for r in streamed:
         assert tuple(r)[:7] == want[r.request_id]
     firsts = {r.request_id: r.first_received_at for r in streamed}
-    assert firsts[2] == t0 + dt.timedelta(minutes=1)
+    assert firsts[1] == t0 and firsts[2] == t0 + dt.timedelta(minutes=1)
     mix = request_jobs.read_prediction_mix(spark, out).collect()
     assert sum(r.requests for r in mix) == 4
     assert any(r.window_start == t0 - dt.timedelta(days=2) for r in mix)
