@@ -114,9 +114,6 @@ def with_batch_stems(kept: DataFrame, id_col: str, fields, frequent: int = FREQU
     back adds a shuffle.
     """
     fields = list(fields)
-    # Three branches read the token rows (stem table, occurrences, join back):
-    # keep them once rather than re-reading and re-partitioning the input.
-    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(kept_col(f)).alias("toks")) for f in fields])
     occ = kept.select(id_col, F.inline(pairs)).select(id_col, "field", F.posexplode("toks").alias("pos", "token"))
     grouped = with_stems(occ, frequent).groupBy(id_col).agg(
@@ -136,16 +133,19 @@ def with_batch_stems(kept: DataFrame, id_col: str, fields, frequent: int = FREQU
 def prepare_batch(
     rows: DataFrame, id_col: str, fields, stop_words: list[str], pattern: str = TOKEN_PATTERN, stem: bool = True
 ) -> DataFrame:
-    """Batch preparation: the same tokens and terms as ``preparation``, stemming distinct tokens once."""
+    """Batch preparation: the same tokens and terms as ``preparation``, stemming frequent tokens once."""
     out = preparation(fields, stop_words, pattern, stem=False).transform(rows)
     return with_batch_stems(out, id_col, fields) if stem else out
 
 
-def prepare_with(prep: PipelineModel, rows: DataFrame, id_col: str, fields) -> DataFrame:
-    """Apply a saved preparation pipeline in batch, stemming distinct tokens once."""
+def prepare_with(prep: PipelineModel, rows: DataFrame, id_col: str, fields, stem: bool = True) -> DataFrame:
+    """Apply a saved preparation pipeline in batch, stemming frequent tokens once.
+
+    ``stem`` tells whether the pipeline was made to stem.
+    """
     stages = prep.stages
     out = PipelineModel(stages[: PREPARATION_STAGES - 1]).transform(rows)
-    if "transform(" in stages[PREPARATION_STAGES - 1].getStatement():
+    if stem:
         return with_batch_stems(out, id_col, fields)
     return stages[PREPARATION_STAGES - 1].transform(out)
 

@@ -95,7 +95,7 @@ class ReviewCorpus:
     def prepared(self) -> DataFrame:
         """Reviews with token, kept-token and term arrays per field (persisted)."""
         cols = ["review_id", "file_name", "label", *self.fields]
-        out = feat.prepare_with(self.preparation, self.reviews.select(*cols), "review_id", self.fields)
+        out = feat.prepare_with(self.preparation, self.reviews.select(*cols), "review_id", self.fields, self.config.stem)
         return out.drop(*self.fields).persist(StorageLevel.MEMORY_AND_DISK)
 
     def terms(self, rows: DataFrame | None = None) -> DataFrame:

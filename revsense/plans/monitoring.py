@@ -57,7 +57,7 @@ def vocabulary_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per field, the terms of score requests missing from its vocabulary, ranked by their count."""
     corpus = ReviewCorpus(spark, tables_dir)
     requests = first_arrivals(read_table(spark, tables_dir, "score_requests")).select("request_id", *corpus.fields)
-    prepared = feat.prepare_with(corpus.preparation, requests, "request_id", corpus.fields)
+    prepared = feat.prepare_with(corpus.preparation, requests, "request_id", corpus.fields, corpus.config.stem)
     occurrences = feat.term_occurrences(feat.long_terms(prepared, "request_id", corpus.fields), "request_id")
     terms = (
         occurrences.groupBy("field", "term")
@@ -89,7 +89,7 @@ def backtest_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.trunc(utc_date("posted_at"), "quarter").alias("quarter"),
         F.greatest(utc_date("posted_at"), utc_date("loaded_at")).alias("known_from"),
     )
-    prepared = feat.prepare_with(corpus.preparation, reviews, "review_id", corpus.fields).drop(*corpus.fields)
+    prepared = feat.prepare_with(corpus.preparation, reviews, "review_id", corpus.fields, corpus.config.stem).drop(*corpus.fields)
     prepared = prepared.checkpoint()
     found = []
     for (start,) in sorted(prepared.select("quarter").distinct().collect()):

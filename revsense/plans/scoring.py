@@ -41,7 +41,7 @@ def score_frame(df: DataFrame, bundle: Bundle, keep=(), id_col: str | None = Non
     """Add nb_prediction, lr_prediction, svm_prediction and vote to rows holding the text fields.
 
     With ``id_col`` (a unique row key) the batch path is used: each distinct
-    token is stemmed once and joined back.  Without it every step is a
+    frequent token is stemmed once and joined back.  Without it every step is a
     per-row expression, which also runs on streaming frames.
     """
     require_columns(df, bundle.fields, "input")
@@ -52,7 +52,7 @@ def score_frame(df: DataFrame, bundle: Bundle, keep=(), id_col: str | None = Non
         stages = bundle.features.stages
         prep = PipelineModel(stages[: feat.PREPARATION_STAGES])
         f = PipelineModel(stages[feat.PREPARATION_STAGES :]).transform(
-            feat.prepare_with(prep, base, id_col, bundle.fields)
+            feat.prepare_with(prep, base, id_col, bundle.fields, bundle.stems)
         )
     f = M.predict_naive_bayes(f, bundle.models["naive_bayes"], "nb_prediction")
     f = M.predict_logistic(f, bundle.models["logistic_regression"], "lr_prediction")

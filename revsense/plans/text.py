@@ -73,7 +73,9 @@ def preprocess_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("labelled_reviews").alias("source"), F.col("review_id").alias("id"), "field", "terms"
     )
     requests = first_arrivals(read_table(spark, tables_dir, "score_requests"))
-    prepared = feat.prepare_with(corpus.preparation, requests.select("request_id", *corpus.fields), "request_id", corpus.fields)
+    prepared = feat.prepare_with(
+        corpus.preparation, requests.select("request_id", *corpus.fields), "request_id", corpus.fields, corpus.config.stem
+    )
     scored = _per_field(prepared, "request_id", feat.terms_col, "terms").select(
         F.lit("score_requests").alias("source"), F.col("request_id").alias("id"), "field", "terms"
     )

@@ -45,6 +45,11 @@ class Bundle:
     def fields(self) -> list:
         return list(self.info.get("text_fields", ["title", "review"]))
 
+    @property
+    def stems(self) -> bool:
+        """Whether words are stemmed, as training was told."""
+        return self.info.get("config", {}).get("stem", True)
+
 
 def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> str:
     """Write a new version of the bundle under ``path``; returns the version folder."""
