@@ -22,7 +22,7 @@ from revsense.plans.corpus import ReviewCorpus
 from revsense.plans.scoring import label_names_of, score_requests
 from revsense.plans.training import bundle_for
 from revsense.sources.requests import first_arrivals
-from revsense.sources.reviews import is_accepted_train_row
+from revsense.sources.reviews import bounded_collect, is_accepted_train_row
 from revsense.sources.tables import read_table
 
 
@@ -35,15 +35,15 @@ def model_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     votes = score_requests(requests, bundle_for(spark, tables_dir), label_names_of(spark, tables_dir))
     sent = first_arrivals(requests).select("request_id", F.trunc(utc_date("sent_at"), "week").alias("week_start"))
     weekly = sent.join(votes, "request_id").groupBy("week_start", "label").agg(F.count("*").alias("votes"))
-    trained = ReviewCorpus(spark, tables_dir).dictionary().select("label", "rows")
-    trained = trained.join(trained.agg(F.sum("rows").alias("all_rows"))).select(
-        "label", (F.col("rows") / F.col("all_rows")).alias("train_share")
+    trained = bounded_collect(ReviewCorpus(spark, tables_dir).dictionary().select("label", "rows"), "label dictionary")
+    total = sum(r["rows"] for r in trained)
+    labels = F.array(
+        *[F.struct(F.lit(r["label"]).alias("label"), F.lit(r["rows"] / total).alias("train_share")) for r in trained]
     )
-    # One row a week, times the few labels of the dictionary.
     weeks = weekly.groupBy("week_start").agg(F.sum("votes").alias("requests"))
     share = F.col("votes") / F.col("requests")
     return (
-        weeks.join(F.broadcast(trained))
+        weeks.select("week_start", "requests", F.inline(labels))
         .join(weekly, ["week_start", "label"], "left")
         .withColumn("votes", F.coalesce("votes", F.lit(0).cast("bigint")))
         .select(
