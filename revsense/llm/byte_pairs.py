@@ -20,7 +20,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
+from itertools import chain, filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: How byte-level tokenizers cut a text into words.
-WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: How byte-level tokenizers cut a text into words; letters, the most frequent case, are tried first.
+WORD = r" ?\p{L}++|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s++"
 #: Longest word, in bytes, whose ranks are scanned; the result is the same for every value.
 LONG_WORD = 64
 #: Words whose ids a worker remembers, and characters of text that are cut into words at a time.
@@ -204,7 +204,7 @@ class Encoder:
         """The ids of several lists of words."""
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = set().union(*cut) - self.known.keys()
+        new = set(filterfalse(self.known.__contains__, chain.from_iterable(cut)))
         self.known.update(self.vocabulary.merge(list(new)))
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
