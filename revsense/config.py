@@ -2,8 +2,9 @@
 
 The values reproduce the original review-polarity job: two text fields,
 30,000 terms per field kept from terms seen in at least two rows, an 80/20
-split keyed on the review id with seed 42, and 3-fold tuning.  Up to four
-fits run concurrently; each keeps its own copy of its training rows while it runs.
+split keyed on the review id with seed 42, and 3-fold tuning.  As many
+fits run concurrently as the session has cores, but at most ``parallelism``; each
+keeps its own copy of its training rows while it runs.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ class TrainConfig:
     seed: int = 42
     train_percent: int = 80
     num_folds: int = 3
-    parallelism: int = 4
+    parallelism: int = 16
     max_iter: int = 100
     nb_smoothing: float = 1.0
     lr_grid: tuple = LR_GRID

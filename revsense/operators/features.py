@@ -5,10 +5,9 @@ Preparation (tokenize, drop stop words, stem) is a stateless MLlib
 and streaming frames.  Vocabulary and IDF are corpus aggregations written
 as DataFrame jobs:
 
-* term occurrences are counted per review first; the input is partitioned
-  by ``review_id`` after de-duplication, so that count needs no shuffle;
-* per-term totals then shuffle on ``(field, term)`` with map-side partial
+* per-term totals shuffle on ``(field, term)`` with map-side partial
   aggregation, so very frequent terms are combined before the shuffle;
+* the terms of one review are counted where the review stands;
 * the top ``size`` terms per field are a sorted limit per field, which
   Spark runs as a per-task top-k merged in one final task, so no task ever
   holds more than ``size`` terms per input partition.
@@ -19,9 +18,9 @@ broadcast lookups and the feature width.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (
     CountVectorizerModel,
@@ -93,41 +92,56 @@ def stem_table(tokens: DataFrame, col: str = "token") -> DataFrame:
     return distinct.select("token", F.expr(stem_word_sql("token")).alias("stem"))
 
 
-def with_stems(occurrences: DataFrame, frequent: int = FREQUENT_TOKENS) -> DataFrame:
+def kept_tokens(kept: DataFrame, fields) -> DataFrame:
+    """(token) for every kept token of every field."""
+    return kept.select(F.explode(F.concat(*[F.col(kept_col(f)) for f in fields])).alias("token"))
+
+
+def frequent_stems(tokens: DataFrame, frequent: int = FREQUENT_TOKENS) -> DataFrame:
+    """The stem dictionary of a corpus: (token, stem) of its ``frequent`` most frequent tokens."""
+    top = tokens.groupBy("token").count().orderBy(F.desc("count"), "token").limit(frequent)
+    # The limit ends in one task; stemming is too slow for that.
+    return stem_table(top.repartition(tokens.sparkSession.sparkContext.defaultParallelism, "token"))
+
+
+def with_stems(occurrences: DataFrame, frequent: int = FREQUENT_TOKENS, stems: DataFrame | None = None) -> DataFrame:
     """Add ``stem`` to rows with a ``token``.
 
-    The stems of the ``frequent`` most frequent tokens are broadcast; the rare
-    rest is stemmed in place, so no occurrence is shuffled by its token.
+    The stem dictionary is broadcast and all other tokens are stemmed in place,
+    so no occurrence is shuffled by its token.  ``stems`` is a dictionary made
+    earlier, of at most FREQUENT_TOKENS rows; without it, the tokens are counted first.
     """
-    counts = occurrences.groupBy("token").count().orderBy(F.desc("count"), "token").limit(frequent)
-    lookup = stem_table(counts).withColumnRenamed("stem", "known_stem")
+    lookup = frequent_stems(occurrences, frequent) if stems is None else stems
+    lookup = lookup.withColumnRenamed("stem", "known_stem")
     stem = F.coalesce("known_stem", F.expr(stem_word_sql("token")))
     return occurrences.join(F.broadcast(lookup), "token", "left").withColumn("stem", stem).drop("known_stem")
 
 
-def with_batch_stems(kept: DataFrame, id_col: str, fields, frequent: int = FREQUENT_TOKENS) -> DataFrame:
-    """Replace ``<f>_terms`` by the stems of ``<f>_kept``, stemming frequent tokens once.
+def batch_terms(
+    kept: DataFrame, id_col: str, fields, keep=(), frequent: int = FREQUENT_TOKENS, stems: DataFrame | None = None
+) -> DataFrame:
+    """(id, the ``keep`` columns, ``<f>_terms``): the stems of ``<f>_kept``, with frequent tokens stemmed once.
 
     Occurrences are exploded with their positions, given their stems and
     regrouped per row in position order.  When ``kept`` is partitioned by
-    ``id_col`` (as after de-duplication) neither the regrouping nor the join
-    back adds a shuffle.
+    ``id_col`` (as after de-duplication) the regrouping adds no shuffle.
     """
-    fields = list(fields)
+    fields, keys = list(fields), list(dict.fromkeys([id_col, *keep]))
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(kept_col(f)).alias("toks")) for f in fields])
-    occ = kept.select(id_col, F.inline(pairs)).select(id_col, "field", F.posexplode("toks").alias("pos", "token"))
-    grouped = with_stems(occ, frequent).groupBy(id_col).agg(
-        *[
-            F.transform(
-                F.array_sort(F.collect_list(F.when(F.col("field") == f, F.struct("pos", "stem")))),
-                lambda x: x["stem"],
-            ).alias(terms_col(f))
-            for f in fields
-        ]
-    )
-    out = kept.drop(*[terms_col(f) for f in fields if terms_col(f) in kept.columns]).join(grouped, id_col, "left")
-    empty = F.array().cast("array<string>")
-    return out.withColumns({terms_col(f): F.coalesce(F.col(terms_col(f)), empty) for f in fields})
+    # A row without tokens keeps one place without a token.
+    occ = kept.select(*keys, F.inline(pairs)).select(*keys, "field", F.posexplode_outer("toks").alias("pos", "token"))
+
+    def terms(f: str) -> F.Column:
+        own = F.when((F.col("field") == f) & F.col("token").isNotNull(), F.struct("pos", "stem"))
+        return F.transform(F.array_sort(F.collect_list(own)), lambda x: x["stem"]).alias(terms_col(f))
+
+    return with_stems(occ, frequent, stems).groupBy(*keys).agg(*[terms(f) for f in fields])
+
+
+def with_batch_stems(kept: DataFrame, id_col: str, fields, frequent: int = FREQUENT_TOKENS) -> DataFrame:
+    """``kept`` with ``<f>_terms`` replaced by those of ``batch_terms``."""
+    terms = batch_terms(kept, id_col, fields, frequent=frequent)
+    return kept.drop(*[terms_col(f) for f in fields]).join(terms, id_col)
 
 
 def prepare_batch(
@@ -138,16 +152,20 @@ def prepare_batch(
     return with_batch_stems(out, id_col, fields) if stem else out
 
 
-def prepare_with(prep: PipelineModel, rows: DataFrame, id_col: str, fields, stem: bool = True) -> DataFrame:
-    """Apply a saved preparation pipeline in batch, stemming frequent tokens once.
+def prepare_with(
+    prep: PipelineModel, rows: DataFrame, id_col: str, fields, stem: bool = True, keep=(), stems: DataFrame | None = None
+) -> DataFrame:
+    """(id, the ``keep`` columns, ``<f>_terms``) by a saved preparation pipeline, stemming frequent tokens once.
 
-    ``stem`` tells whether the pipeline was made to stem.
+    ``stem`` tells whether the pipeline was made to stem; ``stems`` is a stem
+    dictionary made earlier.
     """
     stages = prep.stages
     out = PipelineModel(stages[: PREPARATION_STAGES - 1]).transform(rows)
     if stem:
-        return with_batch_stems(out, id_col, fields)
-    return stages[PREPARATION_STAGES - 1].transform(out)
+        return batch_terms(out, id_col, fields, keep, stems=stems)
+    out = stages[PREPARATION_STAGES - 1].transform(out)
+    return out.select(*dict.fromkeys([id_col, *keep]), *[terms_col(f) for f in fields])
 
 
 def long_terms(prepared: DataFrame, id_col: str, fields, extra=()) -> DataFrame:
@@ -202,18 +220,21 @@ def fit_vocabulary(
     # Long terms hold one row per id and field, so the rows of one field count the ids.
     rows = terms.where(F.col("field") == fields[0]).count()
     threshold = min_df if min_df >= 1.0 else min_df * rows
-    stats = (
-        term_occurrences(terms, id_col)
-        .groupBy("field", "term")
-        .agg(F.sum("count").alias("count"), F.count(F.lit(1)).alias("doc_freq"))
-        .where(F.col("doc_freq") >= F.lit(threshold))
-    )
-    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+    # Every place of a term, and once more the terms of each row without repeats.
+    places = terms.select("field", F.explode("terms").alias("term"), F.lit(1).alias("place"), F.lit(0).alias("row"))
+    rows_with = terms.select("field", F.explode(F.array_distinct("terms")).alias("term"), F.lit(0).alias("place"), F.lit(1).alias("row"))
+    both = places.unionByName(rows_with)
     kept = None
     for f in fields:
+        stats = (
+            both.where(F.col("field") == f)
+            .groupBy("field", "term")
+            .agg(F.sum("place").alias("count"), F.sum("row").alias("doc_freq"))
+            .where(F.col("doc_freq") >= F.lit(threshold))
+        )
         # Top ``size`` of one field: each task keeps its own best ``size`` terms and one
         # final task merges them, so no task holds a field's whole term list.
-        top = stats.where(F.col("field") == f).orderBy(F.desc("count"), F.asc("term")).limit(size)
+        top = stats.orderBy(F.desc("count"), F.asc("term")).limit(size)
         kept = top if kept is None else kept.unionByName(top)
     # At most ``size`` rows per field reach this window.
     rank = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("count"), F.asc("term")))
@@ -224,12 +245,13 @@ def fit_vocabulary(
         F.col("count").cast("bigint").alias("count"),
         F.col("doc_freq").cast("bigint").alias("doc_freq"),
     )
-    vocab = vocab.cache()
-    sizes = {r["field"]: int(r["n"]) for r in vocab.groupBy("field").agg(F.count(F.lit(1)).alias("n")).collect()}
-    stats.unpersist()
-    if any(n > MAX_BROADCAST_TERMS for n in sizes.values()):
+    if size > MAX_BROADCAST_TERMS:
         raise ValueError("vocabulary larger than the broadcast bound; lower the size")
-    return Vocabulary(vocab, rows, {f: sizes.get(f, 0) for f in fields}, fields)
+    # At most ``size`` terms a field: held by the driver, so nothing stays cached on the executors.
+    found = vocab.toArrow()
+    sizes = Counter(found["field"].to_pylist())
+    vocab = terms.sparkSession.createDataFrame(found, vocab.schema)
+    return Vocabulary(vocab, rows, {f: sizes[f] for f in fields}, fields)
 
 
 def with_idf(vocab: Vocabulary) -> DataFrame:
@@ -247,12 +269,24 @@ def with_idf(vocab: Vocabulary) -> DataFrame:
 def term_counts(terms: DataFrame, id_col: str, vocab: Vocabulary) -> DataFrame:
     """(id, field, term_index, count) for vocabulary terms; others are ignored.
 
-    The vocabulary side is broadcast: it holds at most ``size`` terms per field.
+    Each row's terms are counted in place against the vocabulary, which holds at
+    most ``size`` terms per field, so nothing is shuffled.
     """
-    lookup = F.broadcast(vocab.terms.select("field", "term", "term_index"))
-    return term_occurrences(terms, id_col).join(lookup, ["field", "term"]).select(
-        id_col, "field", "term_index", "count"
-    )
+    words: dict = {f: [] for f in vocab.fields}
+    for r in vocab.terms.select("field", "term_index", "term").collect():
+        words[r["field"]].append((r["term_index"], r["term"]))
+    out = None
+    for f, own in words.items():
+        rows = terms.where(F.col("field") == f)
+        if own:
+            model = CountVectorizerModel.from_vocabulary([t for _, t in sorted(own)], inputCol="terms", outputCol="counts")
+            counts = F.unwrap_udt(F.col("counts"))
+            pairs = F.inline(F.arrays_zip(counts["indices"], counts["values"])).alias("term_index", "count")
+            found = model.transform(rows.select(id_col, "field", "terms")).select(id_col, "field", pairs)
+        else:
+            found = rows.limit(0).select(id_col, "field", F.lit(0).alias("term_index"), F.lit(0.0).alias("count"))
+        out = found if out is None else out.unionByName(found)
+    return out.withColumn("count", F.col("count").cast("bigint"))
 
 
 def tfidf(counts: DataFrame, vocab: Vocabulary) -> DataFrame:

@@ -95,7 +95,7 @@ def compare_models(df: DataFrame, label_col: str, pred_cols: dict, digits: int |
     return out
 
 
-def weighted_f1(df: DataFrame, label_col: str = "label", pred_col: str = "prediction") -> float:
-    """Weighted F1 of one prediction column (the tuning metric); 0 for no rows."""
-    row = summary(per_class(confusion(stack_predictions(df, label_col, {"m": pred_col})))).first()
-    return float(row["f1"]) if row is not None and row["f1"] is not None else 0.0
+def weighted_f1_scores(df: DataFrame, label_col: str, pred_cols: dict) -> dict[str, float]:
+    """Weighted F1 (the tuning metric) of several prediction columns in one pass; 0 for no rows."""
+    rows = summary(per_class(confusion(stack_predictions(df, label_col, pred_cols)))).collect()
+    return dict.fromkeys(pred_cols, 0.0) | {r["model"]: float(r["f1"] or 0.0) for r in rows}

@@ -9,7 +9,9 @@ because ``OneVsRestModel.transform`` does not accept streams.
 from __future__ import annotations
 
 import sys
+import uuid
 
+import numpy as np
 from pyspark.ml.classification import (
     LinearSVC,
     LinearSVCModel,
@@ -20,8 +22,10 @@ from pyspark.ml.classification import (
     OneVsRest,
     OneVsRestModel,
 )
+from pyspark.ml.common import _py2java
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.linalg import Matrices, Vectors, VectorUDT
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -59,6 +63,44 @@ def fit_naive_bayes(rows: DataFrame, classes: int, smoothing: float = 1.0) -> Na
     return naive_bayes(smoothing).setWeightCol(ROW_WEIGHT).fit(with_every_class(rows, classes))
 
 
+def naive_bayes_of_folds(
+    rows: DataFrame, folds: int, classes: int, smoothings=(1.0,), fold_col: str = "fold"
+) -> dict[tuple[int, int | None], NaiveBayesModel]:
+    """Naive Bayes without each fold, and on all rows (fold None), for every smoothing: {(point, fold): model}.
+
+    One aggregation sums the rows of every fold and class; what a model sees is
+    the total less its fold.  The driver gets ``folds * classes`` vectors of the
+    feature width, which the vocabulary bounds.
+    """
+    summary = Summarizer.metrics("count", "sum").summary(F.col("features")).alias("s")
+    found = rows.groupBy(F.col(fold_col).alias("fold"), "label").agg(summary).select("fold", "label", "s.*").collect()
+    if not found:
+        raise ValueError("no rows to fit on")
+    n, sums = np.zeros((folds, classes)), np.zeros((folds, classes, found[0]["sum"].size))
+    for r in found:
+        n[r["fold"], int(r["label"])] = r["count"]
+        sums[r["fold"], int(r["label"])] = r["sum"].toArray()
+    out = {}
+    for fold in (*range(folds), None):
+        seen = [k for k in range(folds) if k != fold]
+        rows_of, weight_of = n[seen].sum(0), sums[seen].sum(0)
+        for point, a in enumerate(smoothings):
+            prior = np.log(rows_of + a) - np.log(rows_of.sum() + classes * a)
+            theta = np.log(weight_of + a) - np.log(weight_of.sum(1, keepdims=True) + weight_of.shape[1] * a)
+            out[point, fold] = _naive_bayes_model(rows.sparkSession, prior, theta)
+    return out
+
+
+def _naive_bayes_model(spark: SparkSession, prior: np.ndarray, theta: np.ndarray) -> NaiveBayesModel:
+    """An MLlib multinomial model with the given log parameters."""
+    sc = spark.sparkContext
+    parameters = (Vectors.dense(prior), Matrices.dense(*theta.shape, theta.ravel("F")), Matrices.dense(0, 0, []))
+    made = sc._jvm.org.apache.spark.ml.classification.NaiveBayesModel(
+        f"NaiveBayes_{uuid.uuid4().hex[:12]}", *(_py2java(sc, p) for p in parameters)
+    )
+    return NaiveBayesModel(made)
+
+
 def logistic(reg: float = 0.01, enet: float = 0.0, max_iter: int = 100) -> LogisticRegression:
     """Elastic-net logistic regression; intercept, standardisation, tolerance 1e-6."""
     return LogisticRegression(
@@ -158,7 +200,6 @@ def naive_bayes_parameters(spark: SparkSession, model: NaiveBayesModel) -> DataF
 
     The model holds K x V numbers, bounded by the vocabulary cap.
     """
-    import numpy as np
     import pandas as pd
 
     pi = model.pi.toArray()

@@ -1,38 +1,41 @@
 """Cross-validation over fixed folds and grid search.
 
 Folds come from a hash of the row key (see ``functions.keys``), so scores
-are reproducible.  Each (estimator, fold) pair fits its whole grid,
-one fit per grid point; all fits of all estimators share one thread pool of
-``parallelism`` concurrent fits, like MLlib's ``CrossValidator``, but every
-(point, fold) score is kept.  Folds are not cached here, since the iterative
-solvers cache their own form of the rows.
+are reproducible.  All iterative fits, one for each (estimator, point, fold),
+share one thread pool of ``parallelism`` concurrent fits, like MLlib's
+``CrossValidator``.  A model that only needs sums over rows, such as naive
+Bayes, gets all its fits from one aggregation instead: the sums of all rows
+less those of a fold.  Each fold is then read once and scored by all models of
+all points together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Callable
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revsense.operators.metrics import weighted_f1
+from revsense.operators.metrics import weighted_f1_scores
 
 
 @dataclass
 class Candidate:
     """An estimator with its grid and a prediction function ``(df, model, out) -> df``.
 
-    ``rows`` turns training rows into what the estimator fits on.
+    ``fit_folds`` replaces the estimator where one pass gives all fits: from the
+    rows and the number of folds to the model of each (point, fold) without the
+    fold's rows, and of each (point, None) with all rows.
     """
 
     name: str
-    estimator: Estimator
-    param_maps: list
     predict: Callable
-    rows: Callable = lambda df: df
+    estimator: Estimator | None = None
+    param_maps: list | None = None
+    fit_folds: Callable[[DataFrame, int], dict] | None = None
 
 
 def cross_validate(
@@ -41,27 +44,47 @@ def cross_validate(
     num_folds: int = 3,
     parallelism: int = 4,
     fold_col: str = "fold",
-) -> dict[str, list[tuple[int, int, float]]]:
+) -> tuple[dict[str, list[tuple[int, int, float]]], dict]:
     """Weighted F1 of each candidate's grid points on each held-out fold.
 
-    Every point is fitted on the other folds and scored on its own fold; all
-    (candidate, fold, point) fits share one pool of ``parallelism`` threads.
-    Returns, per candidate name, sorted (point_index, fold, f1) triples.
+    Returns, per candidate name, sorted (point_index, fold, f1) triples; and the
+    models that are already fitted on all rows, by (name, point_index).
     """
-    def run(task):
-        cand, k, index = task
-        model = cand.estimator.fit(cand.rows(data.where(F.col(fold_col) != k)), cand.param_maps[index])
-        scored = cand.predict(data.where(F.col(fold_col) == k), model, "prediction")
-        return cand.name, index, k, weighted_f1(scored, "label", "prediction")
+
+    def fit(task) -> dict:
+        cand, point, k = task
+        if cand.fit_folds:
+            return {(cand.name, *key): model for key, model in cand.fit_folds(data, num_folds).items()}
+        model = cand.estimator.fit(data.where(F.col(fold_col) != k), cand.param_maps[point])
+        return {(cand.name, point, k): model}
 
     # Candidates listed last (the slowest ones) start first, so the pool does not end on one slow fit.
-    tasks = [(c, k, i) for c in reversed(candidates) for k in range(num_folds) for i in range(len(c.param_maps))]
+    tasks = [
+        (c, i, k)
+        for c in reversed(candidates)
+        for k in range(1 if c.fit_folds else num_folds)
+        for i in range(1 if c.fit_folds else len(c.param_maps))
+    ]
+    predict = {c.name: c.predict for c in candidates}
+
+    def score(k: int) -> list:
+        """One pass over a fold, with a prediction column for each model."""
+        own = {f"p{i}": key for i, key in enumerate(key for key in models if key[2] == k)}
+        scored = data.where(F.col(fold_col) == k)
+        for column, key in own.items():
+            scored = predict[key[0]](scored, models[key], column)
+        f1 = weighted_f1_scores(scored, "label", {column: column for column in own})
+        return [(*key, f1[column]) for column, key in own.items()]
+
+    models: dict[tuple, Model] = {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        flat = list(pool.map(run, tasks))
-    result = {c.name: [] for c in candidates}
-    for name, index, k, f1 in flat:
-        result[name].append((index, k, f1))
-    return {n: sorted(v) for n, v in result.items()}
+        for found in pool.map(fit, tasks):
+            models |= found
+        scores = [s for fold in pool.map(score, range(num_folds)) for s in fold]
+    result: dict = {c.name: [] for c in candidates}
+    for name, point, k, f1 in scores:
+        result[name].append((point, k, f1))
+    return {n: sorted(v) for n, v in result.items()}, {key[:2]: m for key, m in models.items() if key[2] is None}
 
 
 def pick_best(scores: list[tuple[int, int, float]], n_points: int) -> tuple[int, list[float]]:
@@ -75,12 +98,13 @@ def pick_best(scores: list[tuple[int, int, float]], n_points: int) -> tuple[int,
 
 
 def refit_best(
-    data: DataFrame, candidates: list[Candidate], best: dict[str, int], parallelism: int = 4
+    data: DataFrame, candidates: list[Candidate], best: dict[str, int], fitted: dict, parallelism: int = 4
 ) -> dict:
-    """Fit each candidate's chosen point on all of ``data``, concurrently."""
+    """Each candidate's chosen point fitted on all of ``data``, concurrently; those in ``fitted`` are taken as they are."""
 
     def run(c: Candidate):
-        return c.name, c.estimator.fit(c.rows(data), c.param_maps[best[c.name]])
+        point = best[c.name]
+        return c.name, fitted.get((c.name, point)) or c.estimator.fit(data, c.param_maps[point])
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return dict(pool.map(run, candidates))

@@ -8,7 +8,7 @@ one confusion aggregation.
 
 from __future__ import annotations
 
-from functools import lru_cache, partial
+from functools import lru_cache
 
 from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from revsense.functions.labels import decode_label
 from revsense.operators import metrics
 from revsense.operators import models as M
-from revsense.operators.tuning import Candidate, cross_validate, pick_best
+from revsense.operators.tuning import cross_validate, pick_best
 from revsense.plans import reference_sql as ref
 from revsense.plans.corpus import ReviewCorpus, input_files
 from revsense.plans.languages import language_predictions
+from revsense.plans.training import naive_bayes_candidate
 
 
 def fit_naive_bayes(corpus: ReviewCorpus, fit_on: str = "all", smoothing: float = 1.0) -> NaiveBayesModel:
@@ -163,10 +164,8 @@ def top_terms_per_class(spark: SparkSession, tables_dir: str, top: int = 20) ->
 def naive_bayes_smoothing_search(spark: SparkSession, tables_dir: str, grid=(0.5, 1.0, 2.0)) -> DataFrame:
     """Per smoothing value and fold: weighted F1, mean over folds, and the best point."""
     corpus = ReviewCorpus(spark, tables_dir)
-    nb = M.naive_bayes().setWeightCol(M.ROW_WEIGHT)
-    every_class = partial(M.with_every_class, classes=len(corpus.labels()))
-    cand = Candidate("nb", nb, [{nb.smoothing: a} for a in grid], M.predict_naive_bayes, every_class)
-    scores = cross_validate(corpus.training_frame(), [cand], corpus.config.num_folds, corpus.config.parallelism)["nb"]
+    c, cand = corpus.config, naive_bayes_candidate(len(corpus.labels()), tuple(grid))
+    scores = cross_validate(corpus.training_frame(), [cand], c.num_folds, c.parallelism)[0][cand.name]
     best, means = pick_best(scores, len(grid))
     rows = [(float(grid[p]), int(k), float(f1), float(means[p]), p == best) for p, k, f1 in scores]
     return spark.createDataFrame(rows, "smoothing double, fold int, f1 double, mean_f1 double, is_best boolean")

@@ -4,14 +4,15 @@
 every text field with one shared preparation, and fits vocabulary, IDF
 weights and label dictionary on the accepted train rows (all of them, as the
 original job does, or only the training side when asked).  Expensive
-intermediate frames are persisted once and reused by every later step.
+intermediate frames are written once to the shared work folder and reused by
+every later step and job of the application; nothing stays cached on the executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from revsense.sources.reviews import (
     load_reviews,
     stop_word_list,
 )
-from revsense.session import checkpoint_root, file_fingerprint
+from revsense.session import checkpoint_root, file_fingerprint, fresh_path
 from revsense.sources.tables import read_table, table_path
 
 
@@ -36,7 +37,12 @@ def input_files(spark: SparkSession, tables_dir: str) -> str:
     return repr([file_fingerprint(spark, table_path(tables_dir, t)) for t in ("labelled_reviews", "stop_words")])
 
 
-_TRAINING_FRAMES: dict = {}
+# A solver step runs one task for so many training rows.  Smaller tasks cost more to start than to run,
+# and leave fewer cores to the other fits.
+ROWS_PER_TASK = 50_000
+
+# Where this application wrote each table of ``ReviewCorpus.written``.
+_WRITTEN: dict = {}
 
 
 class ReviewCorpus:
@@ -59,8 +65,26 @@ class ReviewCorpus:
         self.tables_dir = tables_dir
         self.config = config or TrainConfig()
         self.fields = tuple(self.config.text_fields)
+        self._own_tables: dict = {}
         checkpoint_root(spark)
 
+    def written(self, name: str, settings: tuple, frame: Callable[[], DataFrame]) -> DataFrame:
+        """A frame written to the shared work folder when first asked for, and read from there.
+
+        Later jobs of the application on the same tables and settings read the
+        same files; a table of given reviews belongs to this corpus alone.
+        """
+        if self.given_reviews is None:
+            tables = _WRITTEN
+            key = (id(self.spark.sparkContext), input_files(self.spark, self.tables_dir), name, settings)
+        else:
+            tables, key = self._own_tables, (name, settings)
+        if key not in tables:
+            path = fresh_path(self.spark, name)
+            frame().write.parquet(path)
+            tables[key] = path
+        return self.spark.read.parquet(tables[key])
+
     # -- lookups (small, fixed tables) -------------------------------------------------
     @cached_property
     def label_names(self) -> dict:
@@ -93,10 +117,31 @@ class ReviewCorpus:
 
     @cached_property
     def prepared(self) -> DataFrame:
-        """Reviews with token, kept-token and term arrays per field (persisted)."""
-        cols = ["review_id", "file_name", "label", *self.fields]
-        out = feat.prepare_with(self.preparation, self.reviews.select(*cols), "review_id", self.fields, self.config.stem)
-        return out.drop(*self.fields).persist(StorageLevel.MEMORY_AND_DISK)
+        """(review_id, file_name, label) and each field's terms, for every review."""
+        cols = ["review_id", "file_name", "label"]
+
+        def prepare() -> DataFrame:
+            rows = self.reviews.select(*cols, *self.fields)
+            stems = self.stems if self.config.stem else None
+            return feat.prepare_with(self.preparation, rows, "review_id", self.fields, self.config.stem, cols, stems)
+
+        return self.written("prepared_reviews", self._text_settings, prepare)
+
+    @property
+    def _text_settings(self) -> tuple:
+        return self.fields, self.config.token_pattern, self.config.stem
+
+    @cached_property
+    def stems(self) -> DataFrame:
+        """The stem dictionary (token, stem) of the most frequent tokens; bundles keep it for scoring."""
+
+        def fit() -> DataFrame:
+            kept = feat.preparation(self.fields, self.stop_words, self.config.token_pattern, stem=False)
+            # Copies of a review may count twice here: the dictionary changes the speed only.
+            rows = self.given_reviews or read_table(self.spark, self.tables_dir, "labelled_reviews")
+            return feat.frequent_stems(feat.kept_tokens(kept.transform(rows.select(*self.fields)), self.fields))
+
+        return self.written("stems", self._text_settings, fit)
 
     def terms(self, rows: DataFrame | None = None) -> DataFrame:
         """Long terms (review_id, file_name, label, field, terms)."""
@@ -164,20 +209,16 @@ class ReviewCorpus:
         return out.withColumn("label_index", encode_label("label", labels))
 
     def training_frame(self, fit_on: str = "all") -> DataFrame:
-        """(review_id, features, label, fold) for the training side, written out to cut lineage.
+        """(review_id, features, label, fold) for the training side."""
 
-        The written frame is reused by later jobs of the same session on the
-        same tables and settings; one of given reviews belongs to this corpus alone.
-        """
-        source = input_files(self.spark, self.tables_dir) if self.given_reviews is None else self
-        key = (id(self.spark.sparkContext), source, repr(self.config), fit_on)
-        if key not in _TRAINING_FRAMES:
+        def vectors() -> DataFrame:
             rows = self.accepted.where(F.col("side") == "train")
-            v = self.vectors(rows, fit_on).select(
+            return self.vectors(rows, fit_on).select(
                 "review_id", "features", F.col("label_index").cast("double").alias("label"), "fold"
             )
-            _TRAINING_FRAMES[key] = v.checkpoint(eager=True)
-        return _TRAINING_FRAMES[key]
+
+        frame = self.written("training_frame", (repr(self.config), fit_on), vectors)
+        return frame.coalesce(frame.count() // ROWS_PER_TASK + 1)
 
     def test_rows(self) -> DataFrame:
         return self.prepared.where(F.col("file_name") == TEST_FILE)

@@ -7,7 +7,6 @@ training side only.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from revsense.functions.labels import decode_label, encode_label
 from revsense.operators import features as feat
 from revsense.operators import models as M
 from revsense.operators.labels import dictionary_labels, label_dictionary
-from revsense.session import checkpoint_root
+from revsense.session import written
 from revsense.sources.reviews import stop_word_list
 from revsense.sources.tables import read_table
 
@@ -29,7 +28,6 @@ def language_predictions(
 ) -> DataFrame:
     """(doc_id, lang, prediction, predicted_lang) for every held-out document."""
     c = config or TrainConfig()
-    checkpoint_root(spark)
     stop = stop_word_list(read_table(spark, tables_dir, "stop_words"))
     docs = (
         read_table(spark, tables_dir, "documents")
@@ -37,9 +35,7 @@ def language_predictions(
         .select("doc_id", "text", "lang")
         .withColumn("side", split_side("doc_id", c.seed, c.train_percent))
     )
-    prepared = feat.prepare_batch(docs, "doc_id", FIELDS, stop, c.token_pattern, c.stem).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    prepared = written(feat.prepare_batch(docs, "doc_id", FIELDS, stop, c.token_pattern, c.stem).drop("text"), "documents")
     train = prepared.where(F.col("side") == "train")
     labels = dictionary_labels(label_dictionary(train, "lang"))
     vocab = feat.fit_vocabulary(feat.long_terms(train, "doc_id", FIELDS), "doc_id", FIELDS, c.vocab_size, c.min_df)
@@ -49,7 +45,7 @@ def language_predictions(
     frame = vectors.where(F.col("side") == "train").select(
         "features", F.col("label_index").cast("double").alias("label")
     )
-    frame = frame.checkpoint(eager=True)
+    frame = written(frame, "training_frame")
     held = vectors.where(F.col("side") == "heldout")
     if model == "naive_bayes":
         fitted = M.fit_naive_bayes(frame, len(labels), c.nb_smoothing)

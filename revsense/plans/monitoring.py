@@ -7,7 +7,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from revsense.plans import reference_sql as ref
 from revsense.plans.corpus import ReviewCorpus
 from revsense.plans.scoring import label_names_of, score_requests
 from revsense.plans.training import bundle_for
+from revsense.session import written
 from revsense.sources.requests import first_arrivals
 from revsense.sources.reviews import bounded_collect, is_accepted_train_row
 from revsense.sources.tables import read_table
@@ -59,11 +59,8 @@ def vocabulary_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = first_arrivals(read_table(spark, tables_dir, "score_requests")).select("request_id", *corpus.fields)
     prepared = feat.prepare_with(corpus.preparation, requests, "request_id", corpus.fields, corpus.config.stem)
     occurrences = feat.term_occurrences(feat.long_terms(prepared, "request_id", corpus.fields), "request_id")
-    terms = (
-        occurrences.groupBy("field", "term")
-        .agg(F.sum("count").alias("count"), F.count("*").alias("requests"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    terms = occurrences.groupBy("field", "term").agg(F.sum("count").alias("count"), F.count("*").alias("requests"))
+    terms = written(terms, "request_terms")
     totals = terms.groupBy("field").agg(F.sum("count").alias("total"))
     known = corpus.vocabulary().terms.select("field", "term")
     missing = terms.join(F.broadcast(known), ["field", "term"], "left_anti")
@@ -84,13 +81,14 @@ def backtest_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     corpus = ReviewCorpus(spark, tables_dir)
     c = corpus.config
+    dates = ("label", "quarter", "known_from")
     reviews = corpus.select_reviews(is_accepted_train_row(corpus.valid_labels)).select(
         "review_id", "label", *corpus.fields,
         F.trunc(utc_date("posted_at"), "quarter").alias("quarter"),
         F.greatest(utc_date("posted_at"), utc_date("loaded_at")).alias("known_from"),
     )
-    prepared = feat.prepare_with(corpus.preparation, reviews, "review_id", corpus.fields, corpus.config.stem).drop(*corpus.fields)
-    prepared = prepared.checkpoint()
+    prepared = feat.prepare_with(corpus.preparation, reviews, "review_id", corpus.fields, c.stem, dates)
+    prepared = written(prepared, "prepared_reviews")
     found = []
     for (start,) in sorted(prepared.select("quarter").distinct().collect()):
         train = prepared.where(F.col("known_from") < F.lit(start))
@@ -111,7 +109,6 @@ def backtest_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
             scored = test.withColumn("prediction", F.lit(0))
         report = metrics.compare_models(scored, "label_index", {"naive_bayes": "prediction"}, digits=None).first()
         found.append((start, vocab.rows, report["rows"], report["accuracy"], report["f1"]))
-        vocab.terms.unpersist()
     return spark.createDataFrame(
         found, "quarter_start date, train_rows bigint, test_rows bigint, accuracy double, f1 double"
     )

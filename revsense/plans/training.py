@@ -37,7 +37,13 @@ from revsense.sources.tables import table_path
 
 
 # Part of every registry key: raise it when bundles of older code must not be reused.
-BUNDLE_FORMAT = 2
+BUNDLE_FORMAT = 3
+
+
+def naive_bayes_candidate(classes: int, smoothings: tuple) -> Candidate:
+    """Naive Bayes with a point for each smoothing value."""
+    fit = partial(M.naive_bayes_of_folds, classes=classes, smoothings=smoothings)
+    return Candidate("naive_bayes", M.predict_naive_bayes, fit_folds=fit)
 
 
 def candidates(config: TrainConfig, classes: int) -> tuple[list[Candidate], dict]:
@@ -46,7 +52,6 @@ def candidates(config: TrainConfig, classes: int) -> tuple[list[Candidate], dict
     With two classes, the SVM of one class is the other's mirror image, so one is fitted.
     """
     c = config
-    nb = M.naive_bayes(c.nb_smoothing).setWeightCol(M.ROW_WEIGHT)
     lr = M.logistic(max_iter=c.max_iter)
     if classes == 2:
         svm = M.linear_svm(max_iter=c.max_iter)
@@ -55,14 +60,14 @@ def candidates(config: TrainConfig, classes: int) -> tuple[list[Candidate], dict
         svm = M.one_vs_rest(max_iter=c.max_iter, parallelism=2)
         svm_points = [{svm.classifier: M.linear_svm(r, c.max_iter)} for r in c.svm_grid]
     cands = [
-        Candidate("naive_bayes", nb, [{}], M.predict_naive_bayes, partial(M.with_every_class, classes=classes)),
+        naive_bayes_candidate(classes, (c.nb_smoothing,)),
         Candidate(
             "logistic_regression",
+            M.predict_logistic,
             lr,
             [{lr.regParam: r, lr.elasticNetParam: e} for r, e in c.lr_grid],
-            M.predict_logistic,
         ),
-        Candidate("linear_svm", svm, svm_points, M.predict_svm),
+        Candidate("linear_svm", M.predict_svm, svm, svm_points),
     ]
     params = {
         "naive_bayes": [(None, None, c.nb_smoothing)],
@@ -79,10 +84,11 @@ def tune_models(train: DataFrame, config: TrainConfig, classes: int) -> tuple[di
     (model, reg_param, elastic_net_param, smoothing, point, fold, f1, is_best).
     """
     cands, params = candidates(config, classes)
-    fold_scores = cross_validate(train, cands, config.num_folds, config.parallelism)
+    fits = min(config.parallelism, train.sparkSession.sparkContext.defaultParallelism)
+    fold_scores, fitted = cross_validate(train, cands, config.num_folds, fits)
     best, scores = {}, []
     for cand in cands:
-        b, _means = pick_best(fold_scores[cand.name], len(cand.param_maps))
+        b, _means = pick_best(fold_scores[cand.name], len(params[cand.name]))
         best[cand.name] = b
         for point, fold, f1 in fold_scores[cand.name]:
             reg, enet, smooth = params[cand.name][point]
@@ -91,7 +97,7 @@ def tune_models(train: DataFrame, config: TrainConfig, classes: int) -> tuple[di
                  "reg_param": reg, "elastic_net_param": enet, "smoothing": smooth,
                  "is_best": point == b}
             )
-    return refit_best(train, cands, best, config.parallelism), scores
+    return refit_best(train, cands, best, fitted, fits), scores
 
 
 def train(corpus: ReviewCorpus, fit_on: str = "all") -> Bundle:
@@ -123,7 +129,7 @@ def train(corpus: ReviewCorpus, fit_on: str = "all") -> Bundle:
         "quarantine": quarantine,
         "label_names": corpus.label_names,
     }
-    return Bundle(corpus.features_model(fit_on), labels, models, info)
+    return Bundle(corpus.features_model(fit_on), labels, models, info, corpus.stems if cfg.stem else None)
 
 
 def write_quarantine(corpus: ReviewCorpus) -> str:

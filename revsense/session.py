@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -66,6 +66,17 @@ def fresh_path(spark: SparkSession, kind: str) -> str:
     return work_path(spark, kind, uuid.uuid4().hex)
 
 
+def written(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written to a new table in the work folder and read from there.
+
+    For frames that are used more than once: unlike a cached frame, the table
+    takes no executor memory once its job has ended, and outlives lost executors.
+    """
+    path = fresh_path(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -2,9 +2,10 @@
 
 A bundle is everything needed to score new text without refitting: the
 feature pipeline (preparation settings, stop words, stemmer, vocabularies,
-IDF weights, assembler), the label dictionary and the three classifiers.
+IDF weights, assembler), the stems of frequent tokens, the label dictionary
+and the three classifiers.
 
-Layout: ``<path>/<version>/`` holds ``features/``, one folder per model,
+Layout: ``<path>/<version>/`` holds ``features/``, ``stems/``, one folder per model,
 ``bundle.json`` and a ``_COMPLETE`` marker written last.  A save never
 touches an existing version; loading picks the newest complete version, so
 a bundle at a path is replaced only once its successor is complete, and a
@@ -21,7 +22,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel, NaiveBayesModel, OneVsRestModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from revsense.config import MODEL_NAMES
 from revsense.session import list_dirs, path_exists, read_text, write_text
@@ -40,6 +41,8 @@ class Bundle:
     labels: list
     models: dict
     info: dict = field(default_factory=dict)
+    #: (token, stem) of frequent tokens, so that scoring need not count its tokens first.
+    stem_table: DataFrame | None = None
 
     @property
     def fields(self) -> list:
@@ -59,10 +62,13 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> str:
     version = f"v{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
     base = f"{path.rstrip('/')}/{version}"
     bundle.features.write().save(f"{base}/features")
+    if bundle.stem_table is not None:
+        bundle.stem_table.write.parquet(f"{base}/stems")
     for name in MODEL_NAMES:
         bundle.models[name].write().save(f"{base}/{name}")
     meta = dict(bundle.info)
     meta["labels"] = list(bundle.labels)
+    meta["has_stem_table"] = bundle.stem_table is not None
     meta["model_types"] = {name: type(bundle.models[name]).__name__ for name in MODEL_NAMES}
     write_text(spark, f"{base}/bundle.json", json.dumps(meta, sort_keys=True))
     write_text(spark, f"{base}/{_MARKER}", version)
@@ -81,6 +87,13 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     base = latest_version(spark, path)
     if base is None:
         raise BundleError(f"no complete bundle under {path}")
+    return load_version(spark, base)
+
+
+def load_version(spark: SparkSession, base: str) -> Bundle:
+    """Load one version of a bundle from its folder."""
+    if not path_exists(spark, f"{base}/{_MARKER}"):
+        raise BundleError(f"no complete bundle at {base}")
     parts = ["features", "bundle.json", *MODEL_NAMES]
     missing = [p for p in parts if not path_exists(spark, f"{base}/{p}")]
     if missing:
@@ -90,6 +103,11 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     if not labels:
         raise BundleError(f"bundle {base} has no label dictionary")
     types = meta.pop("model_types")
+    stems = None
+    if meta.pop("has_stem_table", False):
+        if not path_exists(spark, f"{base}/stems/_SUCCESS"):
+            raise BundleError(f"bundle {base} lacks its stems")
+        stems = spark.read.schema("token string, stem string").parquet(f"{base}/stems")
     features = PipelineModel.load(f"{base}/features")
     models = {name: _MODEL_TYPES[types[name]].load(f"{base}/{name}") for name in MODEL_NAMES}
-    return Bundle(features, labels, models, meta)
+    return Bundle(features, labels, models, meta, stems)
