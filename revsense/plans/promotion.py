@@ -12,7 +12,7 @@ from revsense.plans.corpus import ReviewCorpus
 from revsense.plans.evaluation import evaluate_on_test_file
 from revsense.plans.training import bundle_for, bundle_path, registered_bundle, train
 from revsense.session import durable_path
-from revsense.sources.bundle import save_bundle
+from revsense.sources.bundle import put_in_service
 from revsense.sources.reviews import load_reviews
 
 LAST_TRAINING = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -29,8 +29,8 @@ def retrain_and_promote(
 
     'current' is trained on the reviews loaded before ``last_training``,
     'candidate' on all.  The candidate goes into service unless the current
-    bundle's vote has a larger F1.  The bundle in service is the newest version
-    under ``service_path``; the current one stays there until the candidate's is complete.
+    bundle's vote has a larger F1.  Scoring programs load the bundle in service
+    with ``load_bundle_in_service``; the current one serves until the change.
     """
     service_path = service_path or durable_path(spark, "service")
     bundles = {}
@@ -39,14 +39,14 @@ def retrain_and_promote(
     if not past.sides.isEmpty():
         path = bundle_path(spark, tables_dir, config, scope=f"loaded before {last_training.isoformat()}")
         bundles["current"] = registered_bundle(spark, path, lambda: train(past))
-        save_bundle(spark, bundles["current"], service_path)
+        put_in_service(spark, path, service_path)
     bundles["candidate"] = bundle_for(spark, tables_dir, config)
     # Four rows a bundle.
     reports = {name: evaluate_on_test_file(spark, tables_dir, b).collect() for name, b in bundles.items()}
     vote_f1 = {name: next(r["f1"] for r in rows if r["model"] == ENSEMBLE) or 0.0 for name, rows in reports.items()}
     chosen = "current" if vote_f1.get("current", -1.0) > vote_f1["candidate"] else "candidate"
     if chosen == "candidate":
-        save_bundle(spark, bundles["candidate"], service_path)
+        put_in_service(spark, bundle_path(spark, tables_dir, config), service_path)
     return spark.createDataFrame(
         [
             (name, r["model"], bundles[name].info["counts"]["train_rows"], r["rows"], r["accuracy"], r["f1"], name == chosen)

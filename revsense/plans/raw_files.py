@@ -16,7 +16,7 @@ from revsense.plans.corpus import ReviewCorpus
 from revsense.plans.evaluation import report, score_labelled
 from revsense.plans.training import bundle_for, bundle_path, registered_bundle, report_frame, train
 from revsense.session import durable_path, fresh_path
-from revsense.sources.bundle import Bundle
+from revsense.sources.bundle import Bundle, load_bundle
 from revsense.sources.landing import parse_landing, write_parsed
 from revsense.sources.tables import read_table
 
@@ -43,11 +43,21 @@ def train_from_raw_files(spark: SparkSession, tables_dir: str, config: TrainConf
 
 
 def evaluate_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measure the saved bundle of the labelled reviews on the well-formed records of the raw files.
+    """Measure the bundle of the labelled reviews on the raw files, as ``evaluate_records`` does.
 
-    Malformed records go to a quarantine table with their reason.
+    The bundle is the registered one, which is trained first when no earlier job did.
     """
-    bundle = bundle_for(spark, tables_dir)
+    bundle_for(spark, tables_dir)
+    return evaluate_records(spark, tables_dir, bundle_path(spark, tables_dir))
+
+
+def evaluate_records(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Measure the bundle saved at ``path`` on the well-formed records of the raw files.
+
+    Nothing is fitted, and a missing bundle or part of one is an error before any
+    record is read.  Malformed records go to a quarantine table with their reason.
+    """
+    bundle = load_bundle(spark, path)
     reviews = fresh_path(spark, "raw_test_records")
     quarantine = durable_path(spark, "quarantine", uuid.uuid4().hex)
     write_parsed(parse_landing(read_table(spark, tables_dir, "landing_records")), reviews, quarantine)

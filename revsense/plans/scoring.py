@@ -18,8 +18,8 @@ from revsense.functions.vote import majority_vote
 from revsense.operators import features as feat
 from revsense.operators import models as M
 from revsense.plans.training import bundle_for
-from revsense.session import fresh_path
-from revsense.sources.bundle import Bundle
+from revsense.session import durable_path, fresh_path
+from revsense.sources.bundle import Bundle, load_bundle_in_service
 from revsense.sources.requests import first_arrivals
 from revsense.sources.reviews import label_names_map
 from revsense.sources.tables import read_table
@@ -90,6 +90,16 @@ def score_review_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def score_in_service(
+    spark: SparkSession, tables_dir: str, out_path: str, service_path: str | None = None
+) -> DataFrame:
+    """Score every request with the bundle in service into a table at ``out_path``; nothing is fitted."""
+    bundle = load_bundle_in_service(spark, service_path or durable_path(spark, "service"))
+    requests = read_table(spark, tables_dir, "score_requests")
+    score_requests(requests, bundle, label_names_of(spark, tables_dir)).write.parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def explain_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request and model (and the ensemble): class index, raw label and display name."""
     bundle = bundle_for(spark, tables_dir)

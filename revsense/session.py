@@ -97,6 +97,24 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files right under ``path``, in order; those that begin with a dot are left out."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile()]
+    return sorted(n for n in names if not n.startswith("."))
+
+
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Add a small text file to a folder so that readers see it whole or not at all."""
+    draft = f"{folder.rstrip('/')}/.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    fs, source = _fs_and_path(spark, draft)
+    if not fs.rename(source, _fs_and_path(spark, f"{folder.rstrip('/')}/{name}")[1]):
+        raise OSError(f"could not publish {name} in {folder}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 text file through Hadoop I/O (any path scheme)."""
     fs, jpath = _fs_and_path(spark, path)

@@ -25,7 +25,7 @@ from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel, N
 from pyspark.sql import DataFrame, SparkSession
 
 from revsense.config import MODEL_NAMES
-from revsense.session import list_dirs, path_exists, read_text, write_text
+from revsense.session import list_dirs, list_files, path_exists, publish_text, read_text, write_text
 
 _MODEL_TYPES = {t.__name__: t for t in (NaiveBayesModel, LogisticRegressionModel, LinearSVCModel, OneVsRestModel)}
 _MARKER = "_COMPLETE"
@@ -54,12 +54,17 @@ class Bundle:
         return self.info.get("config", {}).get("stem", True)
 
 
+def _stamp() -> str:
+    """A name that sorts by time and is never given twice."""
+    return f"v{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
+
+
 def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> str:
     """Write a new version of the bundle under ``path``; returns the version folder."""
     missing = [m for m in MODEL_NAMES if m not in bundle.models]
     if missing:
         raise BundleError(f"bundle lacks models: {missing}")
-    version = f"v{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
+    version = _stamp()
     base = f"{path.rstrip('/')}/{version}"
     bundle.features.write().save(f"{base}/features")
     if bundle.stem_table is not None:
@@ -111,3 +116,25 @@ def load_version(spark: SparkSession, base: str) -> Bundle:
     features = PipelineModel.load(f"{base}/features")
     models = {name: _MODEL_TYPES[types[name]].load(f"{base}/{name}") for name in MODEL_NAMES}
     return Bundle(features, labels, models, meta, stems)
+
+
+def put_in_service(spark: SparkSession, path: str, service_path: str) -> str:
+    """Make the newest complete bundle at ``path`` the one that scoring programs load; returns its folder.
+
+    ``service_path`` holds one small pointer file for each change, and the newest
+    counts.  A pointer appears in one step and names a complete bundle, so there is
+    always a bundle in service; to go back, put the earlier bundle in service again.
+    """
+    version = latest_version(spark, path)
+    if version is None:
+        raise BundleError(f"no complete bundle under {path}")
+    publish_text(spark, service_path, _stamp(), version)
+    return version
+
+
+def load_bundle_in_service(spark: SparkSession, service_path: str) -> Bundle:
+    """The bundle that was last put in service; nothing is fitted."""
+    pointers = list_files(spark, service_path)
+    if not pointers:
+        raise BundleError(f"no bundle in service at {service_path}")
+    return load_version(spark, read_text(spark, f"{service_path.rstrip('/')}/{pointers[-1]}").strip())

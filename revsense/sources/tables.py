@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from revsense.sources.csv_files import read_csv
+
 LABELLED_REVIEWS = T.StructType(
     [
         T.StructField("review_id", T.LongType()),
@@ -105,33 +107,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return check_schema(df, SCHEMAS[name], name)
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType | str,
-    header: bool = False,
-    escape: str = '"',
-    multi_line: bool = True,
-) -> DataFrame:
-    """Read CSV files with a declared schema.
-
-    Quotes inside quoted fields are doubled (``escape='"'``), so a field such
-    as ``"He said ""wow"", then left"`` stays one field; Spark's default
-    backslash escape would split it.  Quoted fields may span lines.
-    """
-    return (
-        spark.read.schema(schema)
-        .option("header", str(header).lower())
-        .option("escape", escape)
-        .option("multiLine", str(multi_line).lower())
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-
-
-def read_json(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def read_json(spark: SparkSession, path: str, schema: T.StructType | str, glob: str = "*") -> DataFrame:
     """Read JSON Lines files with a declared schema."""
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).option("pathGlobFilter", glob).json(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

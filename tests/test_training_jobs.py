@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from revsense.config import MODEL_NAMES, TrainConfig
 from revsense.plans import evaluation, labelling, linear, monitoring, promotion, raw_files, scoring, training
 from revsense.session import durable_path
-from revsense.sources.bundle import load_bundle
+from revsense.sources.bundle import BundleError, load_bundle, load_bundle_in_service
 from revsense.sources.reviews import load_reviews
 
 # Few solver steps: these tests look at counts and rules, not at accuracy.
@@ -115,7 +115,7 @@ def test_raw_files(spark, small_dir, bundle):
     assert {r.model for r in report} == FOUR and all(0 < r.rows <= n and r.recall == r.accuracy for r in report)
 
 
-def test_promotion_keeps_the_better_bundle_in_service(spark, small_dir, reviews, tmp_path):
+def test_promotion_keeps_the_better_bundle_in_service(spark, small_dir, reviews, tmp_path, monkeypatch):
     service = str(tmp_path / "service")
     rows = promotion.retrain_and_promote(spark, small_dir, service_path=service, config=QUICK).collect()
     assert Counter(r.bundle for r in rows) == {"current": 4, "candidate": 4}
@@ -123,7 +123,19 @@ def test_promotion_keeps_the_better_bundle_in_service(spark, small_dir, reviews,
     vote = {r.bundle: r for r in rows if r.model == "ensemble"}
     assert chosen == {"current" if vote["current"].f1 > vote["candidate"].f1 else "candidate"}
     assert vote["current"].train_rows < vote["candidate"].train_rows
-    assert load_bundle(spark, service).info["counts"]["train_rows"] == vote[chosen.pop()].train_rows
+    assert load_bundle_in_service(spark, service).info["counts"]["train_rows"] == vote[chosen.pop()].train_rows
+    # Scoring loads it and fits nothing.
+    monkeypatch.setattr(training, "train", lambda *_: pytest.fail("fitted again"))
+    scored = scoring.score_in_service(spark, small_dir, str(tmp_path / "scored"), service)
+    requests = spark.read.parquet(f"{small_dir}/score_requests.parquet")
+    assert scored.count() == scored.select("request_id").distinct().count() == requests.select("request_id").distinct().count()
+
+
+def test_a_missing_bundle_is_an_early_error(spark, small_dir, tmp_path):
+    with pytest.raises(BundleError):
+        load_bundle_in_service(spark, str(tmp_path / "none"))
+    with pytest.raises(BundleError):
+        raw_files.evaluate_records(spark, small_dir, str(tmp_path / "none"))
 
 
 def test_backtest_uses_only_what_was_known(spark, small_dir, reviews):
