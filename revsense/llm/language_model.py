@@ -179,9 +179,13 @@ def _own_words(path: str):
 
 
 def _discounts(n: list[int]) -> tuple[float, float, float]:
-    """Discounts for counts of 1, 2 and more, from how many counts are 1 to 4."""
+    """Discounts for counts of 1, 2 and more, from how many counts are 1 to 4.
+
+    Without counts of 1 they cannot be estimated.  They are then half of the
+    least count each, so that something is always left for what was never seen.
+    """
     if not n[0]:
-        return 0.0, 0.0, 0.0
+        return 0.5, 1.0, 1.5
     y = n[0] / (n[0] + 2 * n[1])
     raw = [k + 1 - (k + 2) * y * n[k + 1] / n[k] if n[k] else 0.0 for k in range(3)]
     return tuple(min(max(d, 0.05), k + 0.95) for k, d in enumerate(raw))

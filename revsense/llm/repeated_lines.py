@@ -34,7 +34,8 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     """Remove every line that lies in a run of ``run`` lines which also starts earlier.
 
     Earlier means in a document with a smaller key, or further up in the same
-    one.  Lines are compared without white space at their ends.  A text of fewer
+    one.  Lines are compared without white space at their ends, and blank lines
+    are lines like others.  A text of fewer
     lines is one run.  What repeats is judged on the input, not on what is left.
     Returns one row per input row: key, text (null stays null), n_lines,
     n_removed and removed (numbers of the removed lines, from 0).  Rows that
@@ -43,7 +44,7 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     lines = F.split("text", "\n", -1)
-    hashes = F.transform(lines, lambda line: F.xxhash64(F.trim(F.regexp_replace(line, r"[\t\r]+", " "))))
+    hashes = F.transform(lines, lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\r"))))
     windows = docs.where("text is not null").select("id", hashes.alias("hashes")).select("id", F.explode(_windows(run)).alias("w")).select("id", "w.*").checkpoint()
 
     place = F.struct("id", "at")

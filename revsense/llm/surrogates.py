@@ -52,6 +52,7 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     The identity leaves out case and separators, so that one number in two formats is one entity.
     """
     found: list[tuple[int, int, str, str]] = []
+    named = set()
     digits, lower = _DIGITS.search(text), text.lower()
     for kind, pattern in _PATTERNS.items():
         if not (any(need in (lower if kind == "secret" else text) for need in _NEEDS[kind]) if kind in _NEEDS else digits):
@@ -60,6 +61,9 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
             if kind == "name":
                 title, name = match.groups()
                 gender = "m" if title in MALE else "f" if title in FEMALE else "?"
+                if (gender, name) in named:
+                    continue
+                named.add((gender, name))
                 # Later mentions of the name go without its title.
                 found += [(m.start(), m.end(), kind, f"{gender}:{name}") for m in re.finditer(rf"\b{re.escape(name)}\b", text)]
                 continue
@@ -82,7 +86,11 @@ def _checked(digits: str) -> bool:
 
 
 def surrogate(kind: str, identity: str, attempt: int, key: bytes) -> str:
-    """The replacement of an entity, as an identity of the same kind."""
+    """The replacement of an entity, as an identity of the same kind.
+
+    Names and addresses grow longer with the attempts, so that there are always
+    enough of them, however many short ones a corpus has.
+    """
     seed = f"{kind}\0{identity}\0{attempt}".encode()
     drawn = b"".join(hashlib.blake2b(seed + bytes([i % 256]), key=key).digest() for i in range(len(identity) // 64 + 1))
     if kind == "name":
@@ -91,13 +99,13 @@ def surrogate(kind: str, identity: str, attempt: int, key: bytes) -> str:
         parts = []
         for k, part in enumerate(name.split(" ")):
             own = hashlib.blake2b(seed + f"/{k}".encode(), key=key).digest()
-            word = "".join(SYLLABLES[script][b % 16] for b in own[: max(3, min(6, (len(part) + 1) // 2))])
+            word = "".join(SYLLABLES[script][b % 16] for b in own[: max(3, min(6, (len(part) + 1) // 2)) + attempt // 3])
             last = _LAST[script][{"m": 0, "f": 1}.get(gender, own[-1] % 2)]
             parts.append((word + last if k == 0 else word).capitalize())
         return f"{gender}:{' '.join(parts)}"
     if kind == "ip":
         span = {1: (1, 9), 2: (10, 90), 3: (100, 155)}
-        sizes = [span[len(part)] for part in identity.split(".")]
+        sizes = [span[min(3, len(part) + attempt // 3)] for part in identity.split(".")]
         return ".".join(str(low + int.from_bytes(drawn[2 * i : 2 * i + 2], "big") % many) for i, (low, many) in enumerate(sizes))
     fixed = identity.rfind(".") if kind == "email" else len(identity)
     hexadecimal = kind == "secret" and re.fullmatch("[0-9a-fA-F]+", identity)
