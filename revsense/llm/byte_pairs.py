@@ -14,16 +14,18 @@ Ids and texts equal those of the library, special tokens inside a text included.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
+from functools import cached_property, lru_cache
 from itertools import chain, filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ WORD = r" ?\p{L}++|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\
 #: Longest word, in bytes, whose ranks are scanned; the result is the same for every value.
 LONG_WORD = 64
 #: Words whose ids a worker remembers, and characters of text that are cut into words at a time.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 AT_A_TIME = 1 << 21
 
 _NEVER = np.int64(1 << 62)
@@ -58,9 +60,11 @@ class Vocabulary:
     holds the tokens that are cut out of a text first.
     """
 
-    ids: dict[bytes, int]
-    merges: np.ndarray
-    special: dict[str, int]
+    #: Hash of the tokenizer file; vocabularies are equal when it is.
+    digest: str
+    ids: dict[bytes, int] = field(compare=False)
+    merges: np.ndarray = field(compare=False)
+    special: dict[str, int] = field(compare=False)
 
     @cached_property
     def pieces(self) -> list[bytes]:
@@ -159,8 +163,9 @@ def load_vocabulary(path: str) -> Vocabulary:
     Only plain byte-level byte-pair tokenizers are read: others, and special
     tokens that also take white space around them, are an error.
     """
-    with open(path, encoding="utf-8") as source:
-        spec = json.load(source)
+    with open(path, "rb") as source:
+        content = source.read()
+    spec = json.loads(content)
     model, cut = spec["model"], spec["pre_tokenizer"] or {}
     special = spec["added_tokens"]
     plain = (
@@ -183,6 +188,7 @@ def load_vocabulary(path: str) -> Vocabulary:
     ids = {part(t): i for t, i in model["vocab"].items() if t not in names}
     pairs = [[part(t) for t in (m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
     return Vocabulary(
+        hashlib.sha256(content).hexdigest(),
         ids,
         np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64).reshape(-1, 3),
         {t["content"]: t["id"] for t in special},
@@ -241,19 +247,21 @@ class Encoder:
         ]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: Vocabulary) -> Encoder:
+    """The encoder of this worker, which later tasks go on with."""
+    return Encoder(vocabulary)
+
+
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of each text as an array of integers.
 
     A null or empty text has no ids.  Texts of any length are encoded whole;
     a column that already has the name ``ids`` is replaced.
     """
-    state: list[Encoder] = []
-
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        if not state:
-            state.append(Encoder(vocabulary))
-        found = state[0].encode([t or "" for t in texts.to_pylist()])
+        found = worker_encoder(vocabulary).encode([t or "" for t in texts.to_pylist()])
         ends = np.cumsum([0, *(len(f) // 4 for f in found)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
@@ -266,17 +274,16 @@ def with_decoded_text(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids",
     Null and empty arrays give an empty text, and ids that the vocabulary lacks
     give nothing.  Bytes that are no UTF-8 become U+FFFD.
     """
-    pieces = vocabulary.pieces
+    unknown = len(vocabulary.pieces)
+    pieces = [*vocabulary.pieces, b""]
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        out = []
-        for row in column:
-            own = row.values
-            own = own.to_numpy(zero_copy_only=False).tolist() if own is not None else []
-            own = own if not own or 0 <= min(own) and max(own) < len(pieces) else [i for i in own if 0 <= i < len(pieces)]
-            out.append(b"".join(map(pieces.__getitem__, own)).decode("utf-8", "replace"))
-        return pa.array(out, pa.string())
+        flat = column.flatten().to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(column.value_lengths(), 0).to_numpy(zero_copy_only=False))])
+        flat = np.where((flat >= 0) & (flat < unknown), flat, unknown).astype(np.int64)
+        found = (b"".join(map(pieces.__getitem__, flat[a:b].tolist())) for a, b in zip(ends, ends[1:]))
+        return pa.array([text.decode("utf-8", "replace") for text in found], pa.string())
 
     return rows.withColumn(text, decode(F.col(ids)))
 
