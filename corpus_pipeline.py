@@ -21,8 +21,11 @@ def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of those with equal text."""
-    return docs.join(exact_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of those with equal text, and one row of those that also share its ``doc_id``."""
+    same = ["doc_id", "text_sha256"]
+    kept = exact_copies(docs).where("kept").select(same)
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return docs.withColumn("text_sha256", digest).join(kept, same, "left_semi").dropDuplicates(same).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,9 +39,14 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or drop documents until the sources have their target weights; ``copy`` numbers the repeats."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return docs.drop("copy").join(copies, "doc_id")
+    """Repeat or drop documents until the sources have their target weights.
+
+    ``copy`` numbers the repeats and replaces a column of that name.  Rows that
+    share a ``doc_id`` are repeated equally often.
+    """
+    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    repeats = copies.select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return docs.drop("copy").join(repeats, "doc_id")
 
 
 STAGES = [
