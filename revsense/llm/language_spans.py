@@ -115,51 +115,77 @@ def fit_language_labels(docs: DataFrame, text: str = "text", lang: str = "lang",
     return LanguageLabels(languages, scores, scripts > 0.001)
 
 
+def _walk(best: np.ndarray, scores: np.ndarray, start: np.ndarray, length: np.ndarray, penalty: float, back: np.ndarray | None = None) -> np.ndarray:
+    """Take ``best`` scores by label (last axis) through one segment of words each; ``back`` gets the label before each word's."""
+    labels, shape = np.arange(scores.shape[1]), (-1,) + (1,) * (best.ndim - 2) + (scores.shape[1],)
+    order = np.argsort(-length, kind="stable")
+    best, start, longest = best[order], start[order], -length[order]
+    for t in range(length.max(initial=0)):
+        live = np.searchsorted(longest, -t)
+        now, words = best[:live], start[:live] + t
+        switched = now.max(axis=-1, keepdims=True) - penalty
+        if back is not None:
+            back[words] = np.where(now >= switched, labels, now.argmax(axis=-1)[..., None])
+        best[:live] = np.maximum(now, switched) + scores[words].reshape(shape)
+    out = np.empty_like(best)
+    out[order] = best
+    return out
+
+
 def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:
     """The best label of each word when each change of label within a text costs ``penalty``.
 
     ``scores`` has a row for each word; text i has rows ``first[i]`` to
-    ``first[i + 1]``.  Texts are cut into segments whose best paths, for each
-    label before them, are found side by side and then joined.
+    ``first[i + 1]``.  Long texts are cut into segments, walked side by side for
+    each label before them; joining these tells the label before each segment,
+    and a second walk from there finds the path.  Of equal paths, the one that
+    keeps its label wins, then the one with the smaller label.  Memory grows with
+    words times labels.
     """
     n, kinds = scores.shape
     if not n:
         return np.zeros(0, np.int64)
-    segments = -(-np.diff(first) // _SEGMENT)
+    size = max(_SEGMENT, kinds)
+    segments = -(-np.diff(first) // size)
     own = np.concatenate([[0], np.cumsum(segments)])
-    start = np.repeat(first[:-1] - own[:-1] * _SEGMENT, segments) + np.arange(own[-1]) * _SEGMENT
-    length = np.minimum(_SEGMENT, np.repeat(first[1:], segments) - start)
-    every, labels = np.arange(own[-1]), np.arange(kinds)
-    best = np.where(np.eye(kinds, dtype=bool), 0.0, -np.inf)[None].repeat(own[-1], axis=0)
-    back = np.empty((_SEGMENT, own[-1], kinds, kinds), np.int16)
-    for t in range(_SEGMENT):
-        there = (t < length)[:, None, None]
-        switched = best.max(axis=2, keepdims=True) - penalty
-        stays = (best >= switched) | ~there
-        back[t] = np.where(stays, labels, best.argmax(axis=2)[:, :, None])
-        step = np.maximum(best, switched) + scores[np.minimum(start + t, n - 1)][:, None, :]
-        best = np.where(there, step, best)
+    start = np.repeat(first[:-1] - own[:-1] * size, segments) + np.arange(own[-1]) * size
+    length = np.minimum(size, np.repeat(first[1:], segments) - start)
+    opening = np.zeros(own[-1], bool)
+    opening[own[:-1][segments > 0]] = True
+    later = np.flatnonzero(~opening)
+    unless = np.where(np.eye(kinds, dtype=bool), 0.0, -np.inf)
+    through = _walk(np.repeat(unless[None], len(later), axis=0), scores, start[later], length[later], penalty)
+    row = np.cumsum(~opening) - 1
+
     # Join the segments of each text, then go back through them.
     texts = np.argsort(-segments, kind="stable")
     many = -segments[texts]
-    total, before = np.zeros((len(texts), kinds)), np.zeros((own[-1], kinds), np.int64)
-    for j in range(segments.max()):
+    total, before = np.zeros((len(texts), kinds)), np.zeros((len(later), kinds), np.int64)
+    begun = own[:-1][segments > 0]
+    total[segments > 0] = _walk(np.zeros((len(begun), kinds)), scores, start[begun], length[begun], penalty)
+    for j in range(1, segments.max()):
         live = texts[: np.searchsorted(many, -j)]
-        whole = total[live][:, :, None] + best[own[live] + j]
-        before[own[live] + j] = whole.argmax(axis=1)
+        at = row[own[live] + j]
+        whole = total[live][:, :, None] + through[at]
+        before[at] = whole.argmax(axis=1)
         total[live] = whole.max(axis=1)
-    last, enter = total.argmax(axis=1), np.zeros(own[-1], np.int64)
-    leave = np.zeros(own[-1], np.int64)
+    last, leave = total.argmax(axis=1), np.zeros(own[-1], np.int64)
+    enter = np.zeros((own[-1], kinds))
     for j in range(segments.max() - 1, -1, -1):
         live = texts[: np.searchsorted(many, -j)]
-        at = own[live] + j
-        leave[at] = last[live]
-        last[live] = enter[at] = before[at, last[live]]
-    path, now = np.empty(n, np.int64), leave
-    for t in range(_SEGMENT - 1, -1, -1):
-        there = t < length
-        path[(start + t)[there]] = now[there]
-        now = back[t][every, enter, now]
+        leave[own[live] + j] = last[live]
+        if j:
+            last[live] = before[row[own[live] + j], last[live]]
+            enter[own[live] + j] = unless[last[live]]
+
+    back = np.empty((n, kinds), np.int16)
+    _walk(enter, scores, start, length, penalty, back)
+    path = np.empty(n, np.int64)
+    for t in range(length.max() - 1, -1, -1):
+        there = np.flatnonzero(t < length)
+        words = start[there] + t
+        path[words] = leave[there]
+        leave[there] = back[words, leave[there]]
     return path
 
 

@@ -9,16 +9,20 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revsense.session import fresh_path
+from revsense.session import durable_path, fresh_path, path_exists, publish_text, read_text
 
 #: Titles that tell a name's gender; a doctor's stays open.
 MALE, FEMALE, OPEN = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "г-н"), ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "г-жа"), ("Dr",)
+#: Common given names that tell a person without a title, when another name follows.
+GIVEN_MALE = tuple("James John Robert Michael William David Thomas Peter Paul Hans Klaus Jürgen Pierre Jean José Juan Carlos Иван Сергей Пётр Γιώργος Νίκος".split())
+GIVEN_FEMALE = tuple("Mary Jennifer Linda Elizabeth Susan Sarah Emma Anna Maria Ursula Sabine Marie Sophie Carmen Ana Lucía Анна Мария Ольга Μαρία Ελένη".split())
 #: Syllables for surrogate names by script.
 SYLLABLES = {
     "latin": ("ba", "de", "fi", "go", "ha", "jo", "ka", "le", "mi", "no", "pe", "ra", "sa", "ti", "vo", "zu"),
@@ -34,39 +38,54 @@ _PATTERNS = {
     "ip": re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"),
     "card": re.compile(r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)"),
     "phone": re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{3,4}|\d{3}[.-]\d{3})[ .-]\d{3,4}(?!\d)|\+\d[\d .-]{6,16}\d(?!\d)"),
-    "name": re.compile(rf"\b({'|'.join(MALE + FEMALE + OPEN)})\b\.? +({_NAME}(?: {_NAME})?)"),
+    "name": re.compile(rf"\b(?:({'|'.join(MALE + FEMALE + OPEN)})\b\.? +({_NAME}(?: {_NAME})?)|(({'|'.join(GIVEN_MALE + GIVEN_FEMALE)}) {_NAME}))"),
 }
 #: A text without any of these cannot hold the kind; secrets are looked for in lower case.
 _NEEDS = {
     "secret": ("token", "secret", "passw", "key"),
     "email": ("@",),
-    "name": ("Mr", "Ms", "Miss", "Mme", "Madame", "Monsieur", "Herr", "Frau", "Señor", "Sr", "Dr", "г-"),
+    "name": ("Mr", "Ms", "Miss", "Mme", "Madame", "Monsieur", "Herr", "Frau", "Señor", "Sr", "Dr", "г-", *GIVEN_MALE, *GIVEN_FEMALE),
 }
+#: A capitalised word and the one after it.
+_MENTION = re.compile(rf"\b({_NAME})(?= ({_NAME}))?")
 _DIGITS = re.compile(r"\d")
 _ROUNDS = 60
 
 
+def _find_names(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """People named with a title or a common given name, and every later or earlier mention of them."""
+    people: dict[str, str] = {}
+    for title, titled, full, given in _PATTERNS["name"].findall(text):
+        gender = "m" if title in MALE or given in GIVEN_MALE else "f" if title in FEMALE or given in GIVEN_FEMALE else "?"
+        identity = people.setdefault(titled or full, f"{gender}:{titled or full}")
+        for word in (titled or full).split(" "):
+            # A single word stands for the first full name that it is part of.
+            if " " not in people.get(word, ""):
+                people[word] = identity
+    end = 0
+    for mention in _MENTION.finditer(text) if people else ():
+        word, both = mention[1], f"{mention[1]} {mention[2]}"
+        own = both if both in people else word
+        if mention.start() >= end and own in people:
+            end = mention.start() + len(own)
+            yield mention.start(), end, "name", people[own]
+
+
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and identity of the personal data in a text, in order, without overlaps.
 
     The identity leaves out case and separators, so that one number in two formats is one entity.
+    A surname or given name alone has the identity of the full name in the same text.
     """
     found: list[tuple[int, int, str, str]] = []
-    named = set()
     digits, lower = _DIGITS.search(text), text.lower()
     for kind, pattern in _PATTERNS.items():
         if not (any(need in (lower if kind == "secret" else text) for need in _NEEDS[kind]) if kind in _NEEDS else digits):
             continue
+        if kind == "name":
+            found += _find_names(text)
+            continue
         for match in pattern.finditer(text):
-            if kind == "name":
-                title, name = match.groups()
-                gender = "m" if title in MALE else "f" if title in FEMALE else "?"
-                if (gender, name) in named:
-                    continue
-                named.add((gender, name))
-                # Later mentions of the name go without its title.
-                found += [(m.start(), m.end(), kind, f"{gender}:{name}") for m in re.finditer(rf"\b{re.escape(name)}\b", text)]
-                continue
             start, end = match.span(1 if kind == "secret" else 0)
             own = text[start:end]
             if kind in ("card", "phone"):
@@ -125,10 +144,11 @@ def surrogate(kind: str, identity: str, attempt: int, key: bytes) -> str:
     return "".join(out)
 
 
-def _in_format(original: str, kind: str, new: str) -> str:
-    """Lay a surrogate into the original's separators and case."""
+def _in_format(original: str, kind: str, identity: str, new: str) -> str:
+    """Lay a surrogate into the original's separators and case; part of a name gets the same part of its surrogate."""
     if kind == "name":
-        return new.split(":", 1)[1]
+        whole, name = new.split(":", 1)[1], identity.split(":", 1)[1]
+        return whole if original == name else whole.split(" ")[name.split(" ").index(original)]
     if kind in ("card", "phone"):
         digits = iter(new)
         return "".join(next(digits) if c.isdigit() else c for c in original)
@@ -182,7 +202,7 @@ def _replaced(key: bytes):
                 text, redraws = text.as_py(), dict(redraws.as_py() or ())
                 parts, at, found = [], 0, []
                 for start, end, kind, identity in find_entities(text or ""):
-                    new = _in_format(text[start:end], kind, surrogate(kind, identity, redraws.get(f"{kind}:{identity}", 0), key))
+                    new = _in_format(text[start:end], kind, identity, surrogate(kind, identity, redraws.get(f"{kind}:{identity}", 0), key))
                     parts += [text[at:start], new]
                     found.append({"kind": kind, "start": start, "end": end, "surrogate": new})
                     at = end
@@ -194,7 +214,11 @@ def _replaced(key: bytes):
 
 
 def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Replace e-mail and IP addresses, phone and card numbers, secrets and titled names.
+    """Replace e-mail and IP addresses, phone and card numbers, secrets and names.
+
+    Names are found by a title or a common given name before them; from then on
+    each of their words counts as a mention wherever it stands capitalised in
+    the same text, even if it is also an ordinary word.
 
     ``secret`` keys the surrogates: with the same secret, equal data gets equal
     surrogates.  A surrogate has the original's length and separators (a name its
@@ -202,6 +226,8 @@ def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", tex
     only.  Returns one row per input row: key, text and entities (kind, start and
     end in the original text, surrogate); a null text stays null.
     """
+    if not secret:
+        raise ValueError("surrogates need a secret")
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).cast("string").alias("text"))
     own = hashlib.blake2b(secret.encode(), digest_size=32).digest()
@@ -218,7 +244,15 @@ def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", tex
     return joined.mapInArrow(_replaced(own), _REPLACED).withColumnsRenamed({"id": key, "text": text})
 
 
+def _own_secret(spark: SparkSession) -> str:
+    """A random secret, drawn once and kept in the shared folder, so that later runs give equal surrogates."""
+    folder = durable_path(spark, "surrogates")
+    if not path_exists(spark, f"{folder}/secret"):
+        publish_text(spark, folder, "secret", secrets.token_hex(32))
+    return read_text(spark, f"{folder}/secret")
+
+
 def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the personal data of all documents; set ``revsense.surrogate.secret`` to a secret of your own."""
-    secret = spark.conf.get("revsense.surrogate.secret", "not a secret")
+    """Replace the personal data of all documents, keyed by ``revsense.surrogate.secret`` or else a random secret."""
+    secret = spark.conf.get("revsense.surrogate.secret", None) or _own_secret(spark)
     return replace_personal_data(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"), secret)

@@ -3,8 +3,13 @@
 import math
 import random
 import time
+import tracemalloc
+
+import numpy as np
+import pytest
 
 from revsense.llm.language_model import fit_language_model, score_texts
+from revsense.llm.language_spans import best_path
 from revsense.llm.repeated_lines import without_repeated_lines
 from revsense.llm.surrogates import find_entities, replace_personal_data
 
@@ -37,3 +42,26 @@ def test_many_mentions_take_linear_time():
     start = time.process_time()
     assert len(find_entities("Mr. Smith spoke. " * 100_000)) == 100_000
     assert time.process_time() - start < 20
+
+
+def test_people_without_titles_and_lone_surnames(spark):
+    # All names are made up for the test.
+    texts = ["Smithers, or Mr. John Smith, spoke. Smith left. John too.", "Mary Jones met Иван Петров; Jones won, Петров lost", "The Mary Celeste", "Smith"]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in replace_personal_data(made, "made up for the test").collect()}
+    given, surname = got[0].entities[0].surrogate.split(" ")
+    assert got[0].text == f"Smithers, or Mr. {given} {surname}, spoke. {surname} left. {given} too."
+    woman, man = (e.surrogate for e in got[1].entities[:2])
+    assert got[1].text == f"{woman} met {man}; {woman.split()[1]} won, {man.split()[1]} lost"
+    assert not set("Mary Jones Иван Петров".split()) & set(got[1].text.split()) and got[3].text == "Smith"
+    with pytest.raises(ValueError):
+        replace_personal_data(made, "")
+
+
+def test_language_paths_need_memory_for_words_times_labels():
+    first = np.arange(0, 20_001, 10)
+    scores = np.random.default_rng(4).normal(size=(20_000, 80))
+    tracemalloc.start()
+    best_path(scores, first, 4.0)
+    assert tracemalloc.get_traced_memory()[1] < 3 * scores.nbytes
+    tracemalloc.stop()
