@@ -22,6 +22,8 @@ from revsense.llm.words import ALPHANUMERIC, Words, mix, slices, stream, texts_o
 #: Places that a seed takes from a run of words.  Together they meet every 8 to 15 words of which a fifth is replaced.
 SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
 _FILTER_BITS = 24
+#: Text of benchmark items that is compared at a time, about; a longer item is a block of its own.
+_BLOCK_BYTES = 16 << 20
 
 
 class _Passages(NamedTuple):
@@ -37,7 +39,7 @@ class _Passages(NamedTuple):
 
 
 def _seeds(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Hash, text and word number of every seed that lies within a text."""
+    """Hash, text and word number of every seed that lies within a text; a text too short for any is one seed."""
     owner = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
     for k, places in enumerate(SEEDS):
         n = len(words.hash) - places[-1]
@@ -48,14 +50,19 @@ def _seeds(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
             total += words.hash[place : place + n] * weight
         whole = owner[:n] == owner[places[-1] :]
         yield mix(total[whole]), owner[:n][whole], np.flatnonzero(whole)
+    size = np.diff(words.first)
+    short = np.flatnonzero((size > 0) & (size <= SEEDS[0][-1]))
+    total = len(SEEDS) + size[short].astype(np.uint64)
+    for place, weight in enumerate(stream(3 + len(SEEDS), SEEDS[0][-1])):
+        there = size[short] > place
+        total[there] += words.hash[words.first[short[there]] + place] * weight
+    yield mix(total), short, words.first[short]
 
 
-def _prepared(ids: list[int], texts: list[str], shortest: int) -> _Passages:
+def _prepared(ids: list[int], texts: list[str]) -> _Passages:
     words = words_of(texts_of(pa.array(texts, pa.string())), ALPHANUMERIC)
-    found = list(_seeds(words)) or [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
-    seeds, item, place = (np.concatenate(x) for x in zip(*found))
+    seeds, item, place = (np.concatenate(x) for x in zip(*_seeds(words)))
     order = np.argsort(seeds, kind="stable")
-    order = order[np.diff(words.first)[item[order]] >= shortest]
     table = np.zeros(1 << _FILTER_BITS, bool)
     table[seeds[order] >> np.uint64(64 - _FILTER_BITS)] = True
     return _Passages(np.array(ids, np.int64), words.first, words.hash, seeds[order], item[order], place[order], table)
@@ -74,7 +81,7 @@ def _hits(words: Words, block: _Passages) -> np.ndarray:
     return np.unique(np.concatenate(found), axis=0)
 
 
-def _compared(broadcast, window: int, share: float):
+def _compared(broadcast, window: int, share: float, exact_below: int):
     def run(batches):
         block: _Passages = broadcast.value
         for batch, texts in slices(batches):
@@ -90,7 +97,7 @@ def _compared(broadcast, window: int, share: float):
                 equal = np.concatenate([[0], np.cumsum(block.words[low:high] == words.hash[low + offset : high + offset])])
                 runs = equal[size:] - equal[:-size]
                 at = int(runs.argmax())
-                if runs[at] >= share * size:
+                if runs[at] >= (share if size >= exact_below else 1) * size:
                     new = (runs[at] / size, int(low + offset + at - words.first[text]), int(equal[-1]))
                     best[text, item] = max(best.get((text, item), new), new, key=lambda x: (x[2], x[0], -x[1]))
             keys = sorted(best)
@@ -117,15 +124,17 @@ def benchmark_leaks(
     item_text: str = "text",
     window: int = 15,
     share: float = 0.8,
-    shortest: int = 8,
+    exact_below: int = 8,
     block_items: int = 50_000,
 ) -> DataFrame:
     """Documents that hold a passage of a benchmark item.
 
     A passage is ``window`` words in line with the item's words (all of a
     shorter item) of which at least ``share`` are equal; words are letters and
-    digits in lower case.  Items of fewer than ``shortest`` words, or without
-    text, are too short to tell and match nothing.  Returns one row for each
+    digits in lower case.  Items of fewer than ``exact_below`` words must stand
+    there word for word, and those of fewer than five must be the whole document.
+    Items without words match nothing.  Of equally good passages the first
+    counts.  Returns one row for each
     document and item: key, item_id, first_word (of the best passage),
     equal_words and similarity; a document without leaks has no row.
     """
@@ -134,19 +143,20 @@ def benchmark_leaks(
     new = {"item_id": "bigint", "first_word": "bigint", "equal_words": "bigint", "similarity": "double"}
     schema = rows.select("doc", *[F.lit(None).cast(kind).alias(name) for name, kind in new.items()]).schema
     found = spark.createDataFrame([], schema)
-    ids, texts = [], []
+    ids, texts, size = [], [], 0
     items = benchmark.select(F.col(item).cast("bigint"), F.lower(F.col(item_text).cast("string"))).dropna()
 
     def compared():
-        block = spark.sparkContext.broadcast(_prepared(ids, texts, shortest))
-        return found.unionByName(rows.mapInArrow(_compared(block, window, share), schema))
+        block = spark.sparkContext.broadcast(_prepared(ids, texts))
+        return found.unionByName(rows.mapInArrow(_compared(block, window, share, exact_below), schema))
 
     for number, words in items.toLocalIterator():
         ids.append(number)
         texts.append(words)
-        if len(ids) >= block_items:
+        size += len(words)
+        if len(ids) >= block_items or size >= _BLOCK_BYTES:
             found = compared()
-            ids, texts = [], []
+            ids, texts, size = [], [], 0
     if ids:
         found = compared()
     return found.withColumnRenamed("doc", key)

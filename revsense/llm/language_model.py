@@ -29,6 +29,8 @@ _WORD = _U(0xFFFFFFFFFFFF0000)
 _START, _END = _U(1 << 16), _U(2 << 16)
 #: Pairs that a counting task gathers before it sends them on.
 _PAIRS = 1_500_000
+#: Arrays that a scoring task maps at a time; systems commonly allow 65,530 mappings.
+_MAPPED = 20_000
 _PACKED = "kind string, shard int, first binary, second binary, counts binary"
 
 
@@ -225,13 +227,15 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class _Arrays:
-    """A model's arrays, mapped as they are needed."""
+    """A model's arrays, mapped as they are needed; those mapped first go first."""
 
     def __init__(self, model: LanguageModel):
         self.model, self.open = model, {}
 
     def of(self, name: str, shard: int, dtype) -> np.ndarray:
         if (name, shard) not in self.open:
+            if len(self.open) >= _MAPPED:
+                del self.open[next(iter(self.open))]
             self.open[name, shard] = _mapped(f"{self.model.path}/{name}/{shard}", dtype)
         return self.open[name, shard]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import mmap
 import os
 import tempfile
 import uuid
@@ -31,18 +32,22 @@ def store_array(uri: str, values: np.ndarray) -> None:
 
 
 def map_array(uri: str, dtype: np.dtype | type) -> np.ndarray:
-    """Memory-map an array file.
+    """Memory-map an array file without keeping it open, so that a task may map any number of them.
 
     A file on a store that cannot be mapped is fetched into an unnamed
-    temporary file first, which goes away with the process.
+    temporary file first, which goes away with the array.
     """
     path = _local(uri)
     if path is not None:
-        return np.memmap(path, dtype, "r") if os.path.getsize(path) else np.zeros(0, dtype)
-    system, name = fs.FileSystem.from_uri(uri)
-    copy = tempfile.TemporaryFile()
-    with system.open_input_stream(name) as source:
-        while block := source.read(1 << 24):
-            copy.write(block)
-    copy.flush()
-    return np.memmap(copy, dtype, "r") if copy.tell() else np.zeros(0, dtype)
+        source = open(path, "rb")
+    else:
+        source = tempfile.TemporaryFile()
+        system, name = fs.FileSystem.from_uri(uri)
+        with system.open_input_stream(name) as stored:
+            while block := stored.read(1 << 24):
+                source.write(block)
+        source.flush()
+    with source:
+        if not os.fstat(source.fileno()).st_size:
+            return np.zeros(0, dtype)
+        return np.frombuffer(mmap.mmap(source.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False), dtype)

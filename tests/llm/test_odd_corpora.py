@@ -1,6 +1,7 @@
 """Corpora that ordinary rules trip over: repeated rows only, many short names, lines that differ inside."""
 
 import math
+import os
 import random
 import time
 import tracemalloc
@@ -8,9 +9,11 @@ import tracemalloc
 import numpy as np
 import pytest
 
+from revsense.llm.benchmark_leaks import benchmark_leaks
 from revsense.llm.language_model import fit_language_model, score_texts
 from revsense.llm.language_spans import best_path
 from revsense.llm.repeated_lines import without_repeated_lines
+from revsense.llm.shared_files import map_array, store_array
 from revsense.llm.surrogates import find_entities, replace_personal_data
 
 
@@ -65,3 +68,17 @@ def test_language_paths_need_memory_for_words_times_labels():
     best_path(scores, first, 4.0)
     assert tracemalloc.get_traced_memory()[1] < 3 * scores.nbytes
     tracemalloc.stop()
+
+
+def test_short_benchmark_items_match_word_for_word(spark):
+    bench = spark.createDataFrame([(1, "one two three four five six"), (2, "Yes, indeed"), (3, "no"), (4, "?")], "item_id long, text string")
+    texts = ["so one two, three four five six!", "one two three four five seven", "yes indeed", "yes indeed it is", "No.", "no no", "?", "one two three four five"]
+    found = benchmark_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bench)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 1), (2, 2), (4, 3)}
+
+
+def test_mapped_arrays_hold_no_open_files(tmp_path):
+    store_array(str(tmp_path / "a"), np.arange(5))
+    before = len(os.listdir("/proc/self/fd"))
+    held = [map_array(str(tmp_path / "a"), np.int64) for _ in range(50)]
+    assert len(os.listdir("/proc/self/fd")) == before and all((h == np.arange(5)).all() for h in held)
