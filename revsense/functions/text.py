@@ -57,15 +57,3 @@ def is_blank(c: Column | str) -> Column:
     """True when the text is null or has nothing but white space."""
     c = F.col(c) if isinstance(c, str) else c
     return F.coalesce(trim_edges(c) == "", F.lit(True))
-
-
-def remove_words(tokens: Column | str, words: list[str]) -> Column:
-    """Drop every token found in ``words`` (compared lower-cased), keeping order and repeats."""
-    tokens = F.col(tokens) if isinstance(tokens, str) else tokens
-    listed = F.array(*[F.lit(w.lower()) for w in sorted(set(words))]) if words else None
-    if listed is None:
-        return F.coalesce(tokens, F.array().cast("array<string>"))
-    return F.filter(
-        F.coalesce(tokens, F.array().cast("array<string>")),
-        lambda t: ~F.array_contains(listed, F.lower(t)),
-    )

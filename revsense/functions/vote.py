@@ -20,14 +20,3 @@ def majority_vote(*cols: Column | str) -> Column:
     return F.when(F.size(valid) == 0, F.lit(-1)).otherwise(
         F.element_at(valid, first_best.cast("int"))
     ).cast("int")
-
-
-def vote_of_array(arr: Column | str) -> Column:
-    """Majority vote over an array column of votes (same rules)."""
-    arr = F.col(arr) if isinstance(arr, str) else arr
-    valid = F.filter(F.coalesce(arr, F.array().cast("array<int>")), lambda v: v.isNotNull())
-    counts = F.transform(valid, lambda v: F.size(F.filter(valid, lambda u: u == v)))
-    first_best = F.array_position(counts, F.array_max(counts))
-    return F.when(F.size(valid) == 0, F.lit(-1)).otherwise(
-        F.element_at(valid, first_best.cast("int"))
-    ).cast("int")

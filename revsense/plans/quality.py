@@ -146,10 +146,13 @@ def conflicting_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out reviews whose normalised text also appears on the training side."""
+    """Held-out reviews whose normalised text also appears on the training side.
+
+    Texts meet by their SHA-256, so rows stay small however long or popular a text is.
+    """
     corpus = ReviewCorpus(spark, tables_dir)
     sides = corpus.sides.select(
-        "review_id", "label", "side", normalized_text("review").alias("norm")
+        "review_id", "label", "side", F.sha2(normalized_text("review").cast("binary"), 256).alias("norm")
     ).where(F.col("norm").isNotNull())
     train = (
         sides.where(F.col("side") == "train")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from revsense.config import TRAIN_FILE, TrainConfig
 from revsense.plans.corpus import ReviewCorpus
 from revsense.plans.evaluation import report, score_labelled
-from revsense.plans.training import bundle_for, bundle_path, registered_bundle, report_frame, train
+from revsense.plans.training import bundle_path, registered_bundle, report_frame, train
 from revsense.session import durable_path, fresh_path
 from revsense.sources.bundle import Bundle, load_bundle
 from revsense.sources.landing import parse_landing, write_parsed
@@ -42,16 +42,7 @@ def train_from_raw_files(spark: SparkSession, tables_dir: str, config: TrainConf
     return report_frame(spark, registered_bundle(spark, path, fit))
 
 
-def evaluate_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measure the bundle of the labelled reviews on the raw files, as ``evaluate_records`` does.
-
-    The bundle is the registered one, which is trained first when no earlier job did.
-    """
-    bundle_for(spark, tables_dir)
-    return evaluate_records(spark, tables_dir, bundle_path(spark, tables_dir))
-
-
-def evaluate_records(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+def evaluate_raw_files(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     """Measure the bundle saved at ``path`` on the well-formed records of the raw files.
 
     Nothing is fitted, and a missing bundle or part of one is an error before any

@@ -66,6 +66,9 @@ def _json_record_parser():
 
     half = _re.compile("[\ud800-\udfff]")
 
+    class Digits(str):
+        """An integer as it is written; Python's own integers refuse very long ones."""
+
     def reject(name: str):
         raise ValueError(f"{name} is not valid JSON")
 
@@ -74,16 +77,16 @@ def _json_record_parser():
         if text is None or text.strip(" \t\n\r") == "":
             return ("empty", None, None, None)
         try:
-            value = _json.loads(text, parse_constant=reject)
+            value = _json.loads(text, parse_constant=reject, parse_int=lambda n: Digits("0" if n == "-0" else n))
         except (ValueError, RecursionError):
             return ("malformed", None, None, None)
         if not isinstance(value, dict):
             return ("not_object", None, None, None)
         label = value.get("label")
-        if isinstance(label, bool) or not (label is None or isinstance(label, (int, str))):
+        if not (label is None or isinstance(label, str)):
             return ("bad_type", None, None, None)
         title, review = value.get("title"), value.get("review")
-        if not (title is None or isinstance(title, str)) or not (review is None or isinstance(review, str)):
+        if any(x is not None and type(x) is not str for x in (title, review)):
             return ("bad_type", None, None, None)
         # An escape may name half a character, which no string column can hold.
         fields = (None if label is None else str(label), title, review)

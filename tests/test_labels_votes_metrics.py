@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revsense.functions.keys import fold_of, split_side
 from revsense.functions.labels import decode_label, display_name, encode_label
-from revsense.functions.vote import majority_vote, vote_of_array
+from revsense.functions.vote import majority_vote
 from revsense.operators import metrics
 from revsense.operators.labels import dictionary_labels, label_dictionary
 
@@ -40,10 +40,14 @@ def test_encode_decode(spark):
     assert [(r.l, r.n) for r in named] == [(None, None), ("2", "Positive"), ("1", "Negative"), (None, None)]
 
 
+def _vote(votes):
+    return majority_vote(*[F.get(votes, F.lit(i)) for i in range(5)])
+
+
 def test_vote_examples(spark):
     rows = [([1, 1, 0],), ([0, 1, 0],), ([2, 0, 1],), ([1, 0, 0, 1],), ([],), (None,), ([None, 1, None],)]
     df = spark.createDataFrame(rows, "v array<int>")
-    assert [r[0] for r in df.select(vote_of_array("v")).collect()] == [1, 0, 2, 1, -1, -1, 1]
+    assert [r[0] for r in df.select(_vote("v")).collect()] == [1, 0, 2, 1, -1, -1, 1]
     three = spark.createDataFrame([(1, 1, 0), (None, None, None)], "a int, b int, c int")
     assert [r[0] for r in three.select(majority_vote("a", "b", "c")).collect()] == [1, -1]
 
@@ -61,7 +65,7 @@ def _counter_vote(votes):
 @given(st.lists(st.lists(st.one_of(st.none(), st.integers(0, 3)), max_size=5), min_size=1, max_size=20))
 def test_vote_matches_a_plain_counter(spark, lists):
     df = spark.createDataFrame([(v,) for v in lists], "v array<int>")
-    assert [r[0] for r in df.select(vote_of_array("v")).collect()] == [_counter_vote(v) for v in lists]
+    assert [r[0] for r in df.select(_vote("v")).collect()] == [_counter_vote(v) for v in lists]
 
 
 PAIRS = [(0, 0), (0, 0), (0, 1), (1, 1), (1, 0), (2, 1), (-1, 0)]

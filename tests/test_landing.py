@@ -75,6 +75,10 @@ def test_json_text_rules():
         "  ": ("empty", None, None, None),
         "": ("empty", None, None, None),
         '{"label": -12345678901234567890}': (None, "-12345678901234567890", None, None),
+        '{"label": -0, "n": 1.5e3}': (None, "0", None, None),
+        f'{{"label": {"7" * 5000}}}': (None, "7" * 5000, None, None),
+        f'{{"label": 1, "other": [{"7" * 5000}]}}': (None, "1", None, None),
+        '{"label": "1", "review": 12}': ("bad_type", None, None, None),
     }
     for text, want in cases.items():
         assert parse_json_text(text) == want, text

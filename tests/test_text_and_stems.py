@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 
 import porter_paper
 from revsense.functions.porter import stem_array_sql, stem_word_sql
-from revsense.functions.text import clean_text, normalized_text, remove_words, tokenize, trim_edges
-from revsense.operators.features import preparation, terms_col
+from revsense.functions.text import clean_text, normalized_text, tokenize, trim_edges
+from revsense.operators.features import kept_col, preparation, terms_col
 
 PAPER_EXAMPLES = {
     "caresses": "caress", "ponies": "poni", "cats": "cat", "feed": "feed",
@@ -36,8 +36,8 @@ def test_tokens_ignore_case(spark):
 
 def test_stop_words_keep_order_and_repeats(spark):
     words = ["not", "it", "isn't", "don't", "t"]
-    df = spark.createDataFrame([(["don", "t", "buy", "it", "isn", "t", "good", "good"],), ([],)], "a array<string>")
-    got = [r[0] for r in df.select(remove_words("a", words)).collect()]
+    df = spark.createDataFrame([("Don't buy: IT isn't good, good",), ("",)], "a string")
+    got = [r[0] for r in preparation(["a"], words, stem=False).transform(df).select(kept_col("a")).collect()]
     assert got == [["don", "buy", "isn", "good", "good"], []]
 
 

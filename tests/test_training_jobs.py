@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from revsense.config import MODEL_NAMES, TrainConfig
 from revsense.plans import evaluation, labelling, linear, monitoring, promotion, raw_files, scoring, training
-from revsense.session import durable_path
 from revsense.sources.bundle import BundleError, load_bundle, load_bundle_in_service
 from revsense.sources.reviews import load_reviews
 
@@ -111,7 +110,7 @@ def test_raw_files(spark, small_dir, bundle):
     saved = load_bundle(spark, training.bundle_path(spark, small_dir, QUICK, reviews="landing_records"))
     quarantined = spark.read.parquet(saved.info["quarantine"])
     assert quarantined.where("reason IS NULL OR body IS NULL").count() == 0
-    report = raw_files.evaluate_raw_files(spark, small_dir).collect()
+    report = raw_files.evaluate_raw_files(spark, small_dir, training.bundle_path(spark, small_dir, QUICK, reviews="landing_records")).collect()
     assert {r.model for r in report} == FOUR and all(0 < r.rows <= n and r.recall == r.accuracy for r in report)
 
 
@@ -135,7 +134,7 @@ def test_a_missing_bundle_is_an_early_error(spark, small_dir, tmp_path):
     with pytest.raises(BundleError):
         load_bundle_in_service(spark, str(tmp_path / "none"))
     with pytest.raises(BundleError):
-        raw_files.evaluate_records(spark, small_dir, str(tmp_path / "none"))
+        raw_files.evaluate_raw_files(spark, small_dir, str(tmp_path / "none"))
 
 
 def test_backtest_uses_only_what_was_known(spark, small_dir, reviews):
