@@ -6,9 +6,11 @@ on the keyed training side and predict the held-out side.
 
 from __future__ import annotations
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
 from revsense.operators import models as M
+from revsense.operators.linear_fits import LinearFit, fit_linear
 from revsense.plans.corpus import ReviewCorpus
 
 
@@ -16,10 +18,14 @@ def _heldout(corpus: ReviewCorpus) -> DataFrame:
     return corpus.vectors(corpus.heldout_rows())
 
 
+def _fitted(corpus: ReviewCorpus, fit: LinearFit) -> Model:
+    return fit_linear(corpus.training_frame(), fit, len(corpus.labels()), corpus.config.max_iter)
+
+
 def logistic_regression_model(spark: SparkSession, tables_dir: str, reg: float = 0.01, enet: float = 0.0) -> DataFrame:
     """(review_id, label_index, prediction) from elastic-net logistic regression."""
     corpus = ReviewCorpus(spark, tables_dir)
-    model = M.logistic(reg, enet, corpus.config.max_iter).fit(corpus.training_frame())
+    model = _fitted(corpus, LinearFit("logistic", reg, enet))
     return M.predict_logistic(_heldout(corpus), model, "prediction").select("review_id", "label_index", "prediction")
 
 
@@ -28,7 +34,7 @@ def linear_svm_model(spark: SparkSession, tables_dir: str, reg: float = 0.01) ->
     corpus = ReviewCorpus(spark, tables_dir)
     if len(corpus.labels()) != 2:
         raise ValueError("a single linear SVM needs exactly two classes; use one_vs_rest_svm")
-    model = M.linear_svm(reg, corpus.config.max_iter).fit(corpus.training_frame())
+    model = _fitted(corpus, LinearFit("svm", reg))
     return M.predict_linear_svm(_heldout(corpus), model, "prediction", "margin").select(
         "review_id", "label_index", "prediction", "margin"
     )
@@ -37,7 +43,7 @@ def linear_svm_model(spark: SparkSession, tables_dir: str, reg: float = 0.01) ->
 def one_vs_rest_svm(spark: SparkSession, tables_dir: str, reg: float = 0.01) -> DataFrame:
     """(review_id, label_index, prediction): the class whose SVM gives the largest margin."""
     corpus = ReviewCorpus(spark, tables_dir)
-    model = M.one_vs_rest(reg, corpus.config.max_iter, corpus.config.parallelism).fit(corpus.training_frame())
-    return M.predict_one_vs_rest(_heldout(corpus), model, "prediction").select(
+    model = _fitted(corpus, LinearFit("svm", reg))
+    return M.predict_svm(_heldout(corpus), model, "prediction").select(
         "review_id", "label_index", "prediction"
     )
