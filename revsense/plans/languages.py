@@ -15,6 +15,7 @@ from revsense.functions.keys import split_side
 from revsense.functions.labels import decode_label, encode_label
 from revsense.operators import features as feat
 from revsense.operators import models as M
+from revsense.operators.linear_fits import LinearFit, fit_linear
 from revsense.operators.labels import dictionary_labels, label_dictionary
 from revsense.session import written
 from revsense.sources.reviews import stop_word_list
@@ -51,8 +52,8 @@ def language_predictions(
         fitted = M.fit_naive_bayes(frame, len(labels), c.nb_smoothing)
         scored = M.predict_naive_bayes(held, fitted, "prediction")
     elif model == "one_vs_rest":
-        fitted = M.one_vs_rest(0.01, c.max_iter, c.parallelism).fit(frame)
-        scored = M.predict_one_vs_rest(held, fitted, "prediction")
+        fitted = fit_linear(frame, LinearFit("svm", 0.01), len(labels), c.max_iter)
+        scored = M.predict_svm(held, fitted, "prediction")
     else:
         raise ValueError(f"unknown model {model!r}")
     return scored.select(
