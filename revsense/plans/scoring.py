@@ -40,9 +40,9 @@ def require_columns(df: DataFrame, cols, what: str) -> None:
 def score_frame(df: DataFrame, bundle: Bundle, keep=(), id_col: str | None = None) -> DataFrame:
     """Add nb_prediction, lr_prediction, svm_prediction and vote to rows holding the text fields.
 
-    With ``id_col`` (a unique row key) the batch path is used: the stems of
-    frequent tokens are looked up in the bundle.  Without it every step is a
-    per-row expression, which also runs on streaming frames.
+    With ``id_col`` (a unique row key) the batch path is used, which stems many
+    rows at a time.  Without it every step is a per-row expression, which also
+    runs on streaming frames.
     """
     require_columns(df, bundle.fields, "input")
     base = df.select(*dict.fromkeys([*keep, *bundle.fields]))
@@ -52,7 +52,7 @@ def score_frame(df: DataFrame, bundle: Bundle, keep=(), id_col: str | None = Non
         stages = bundle.features.stages
         prep = PipelineModel(stages[: feat.PREPARATION_STAGES])
         f = PipelineModel(stages[feat.PREPARATION_STAGES :]).transform(
-            feat.prepare_with(prep, base, id_col, bundle.fields, bundle.stems, keep, bundle.stem_table)
+            feat.prepare_with(prep, base, id_col, bundle.fields, bundle.stems, keep)
         )
     f = M.predict_naive_bayes(f, bundle.models["naive_bayes"], "nb_prediction")
     f = M.predict_logistic(f, bundle.models["logistic_regression"], "lr_prediction")

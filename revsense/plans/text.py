@@ -135,14 +135,13 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct terms per field over all labelled rows, from mergeable HLL sketches.
 
     Copies add no new terms, so the raw table is read without de-duplication;
-    kept tokens are exploded, mapped to their stems and sketched per field in one aggregation.
+    kept tokens are stemmed in place, exploded and sketched per field in one aggregation.
     """
     stop = stop_word_list(read_table(spark, tables_dir, "stop_words"))
     raw = read_table(spark, tables_dir, "labelled_reviews").select("review_id", *TEXT_FIELDS)
     kept = feat.preparation(TEXT_FIELDS, stop, stem=False).transform(raw)
-    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(feat.kept_col(f)).alias("toks")) for f in TEXT_FIELDS])
-    occ = kept.select(F.inline(pairs)).select("field", F.explode("toks").alias("token"))
-    sketches = feat.with_stems(occ).groupBy("field").agg(
+    terms = feat.long_terms(feat.with_batch_stems(kept, "review_id", TEXT_FIELDS), "review_id", TEXT_FIELDS)
+    sketches = terms.select("field", F.explode("terms").alias("stem")).groupBy("field").agg(
         F.hll_sketch_agg("stem", HLL_LG_K).alias("sketch")
     )
     return sketches.select("field", F.hll_sketch_estimate("sketch").cast("bigint").alias("estimated_terms"))
@@ -150,8 +149,7 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The most frequent review-body terms: one pass that stems each word in place and keeps only a sketch."""
-    kept = _prepared(spark, tables_dir, stem=False).select(F.explode(feat.kept_col("review")).alias("token"))
-    body = kept.select(F.expr(stem_word_sql("token")).alias("term"))
+    body = _prepared(spark, tables_dir).select(F.explode(feat.terms_col("review")).alias("term"))
     top = body.agg(F.expr(f"approx_top_k(term, {2 * k}, {TOP_K_TRACKED})").alias("top"))
     items = top.select(F.inline("top")).toDF("term", "estimated_count")
     ranked = items.select(

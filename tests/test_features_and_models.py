@@ -122,3 +122,10 @@ def test_stems_do_not_depend_on_the_number_of_frequent_tokens(spark):
     want = {1: ["run", "cat", "run", "poni"], 2: [], 3: ["relat", "cat"]}
     for frequent in (1, 1000):
         assert {r.id: r.text_terms for r in feat.with_batch_stems(kept, "id", ["text"], frequent).collect()} == want
+
+
+def test_stemming_moves_no_rows(spark):
+    kept = spark.createDataFrame([(1, ["running"]), (1, None), (None, ["cats", "cats"])], "id long, text_kept array<string>")
+    stemmed = feat.with_batch_stems(kept, "id", ["text"])
+    assert "Exchange" not in stemmed._jdf.queryExecution().executedPlan().toString()
+    assert [(r.id, r.text_terms) for r in stemmed.collect()] == [(1, ["run"]), (1, []), (None, ["cat", "cat"])]

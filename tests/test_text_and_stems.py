@@ -3,6 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 import porter_paper
+from revsense.functions import porter
 from revsense.functions.porter import stem_array_sql, stem_word_sql
 from revsense.functions.text import clean_text, normalized_text, tokenize, trim_edges
 from revsense.operators.features import kept_col, preparation, terms_col
@@ -70,6 +71,7 @@ def test_stems_match_plain_reading_of_the_paper(spark):
     got = df.select("w", F.expr(stem_word_sql("w")).alias("s")).collect()
     wrong = [(r.w, r.s, porter_paper.stem(r.w)) for r in got if r.s != porter_paper.stem(r.w)]
     assert not wrong, wrong[:10]
+    assert [w for w in words if porter.stem(w) != porter_paper.stem(w)] == []
     assert all(len(r.s) <= len(r.w) for r in got)
 
 
