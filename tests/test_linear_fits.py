@@ -7,6 +7,7 @@ from pyspark.ml.linalg import Vectors
 
 from revsense.operators import models as M
 from revsense.operators.linear_fits import LinearFit, LinearRows, fit_linear
+from revsense.operators.tuning import Candidate, cross_validate
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +51,19 @@ def test_several_classes(spark, rows, tmp_path):
     again = OneVsRestModel.load(str(tmp_path / "svm"))
     both = M.predict_svm(M.predict_svm(three, svm, "before"), again, "after")
     assert both.where("before = after").count() == 300 and both.where("before = label").count() > 150
+
+
+def test_tuning_fits_the_final_models_in_the_passes_of_the_folds(rows):
+    points = LinearFit("logistic", 0.01), LinearFit("logistic", 0.1)
+    asked = []
+    with LinearRows(rows, 2, "fold") as packed:
+
+        def fit(fits):
+            asked.append(len(fits))
+            return packed.fit(fits)
+
+        scores, fitted = cross_validate(rows, [Candidate("logistic", M.predict_logistic, points)], 3, fit_linear=fit)
+    assert asked == [8] and len(scores["logistic"]) == 6
+    for i, point in enumerate(points):
+        want = fit_linear(rows, point, 2)
+        assert np.allclose(fitted["logistic", i].coefficients.toArray(), want.coefficients.toArray(), atol=1e-6)
