@@ -94,6 +94,26 @@ def test_weighted_recall_equals_accuracy(spark, pairs):
     assert abs(r.recall - r.accuracy) < 1e-12
 
 
+def test_every_row_is_scored_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def model(label):
+        scored.add(1)
+        return max(label, 0)
+
+    rows = spark.createDataFrame([(a,) for a, _ in PAIRS], "label int")
+    predicted = rows.withColumn("prediction", model.asNondeterministic()("label"))
+    got = metrics.weighted_f1_scores(predicted, "label", {"m": "prediction"})
+    assert 0 < got["m"] <= 1 and scored.value == len(PAIRS)
+
+
+def test_classes_without_true_rows_or_predictions(spark):
+    cells = spark.createDataFrame([("m", 0, 0, 3), ("m", 0, 2, 1), ("m", 1, 0, 2), ("m", -1, 1, 4)], "model string, label int, prediction int, rows long")
+    found = {r.label_index: (r.actual, r.predicted, r.tp, r.weight) for r in metrics.per_class(cells).collect()}
+    assert found == {0: (4, 5, 3, 0.4), 1: (2, 4, 0, 0.2), -1: (4, 0, 0, 0.4)}
+
+
 def test_split_and_fold_are_keyed(spark):
     import hashlib
 
