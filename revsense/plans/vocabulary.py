@@ -36,9 +36,9 @@ def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _weights(corpus: ReviewCorpus) -> DataFrame:
+def _weights(corpus: ReviewCorpus, keep=()) -> DataFrame:
     vocab = corpus.vocabulary()
-    return feat.tfidf(feat.term_counts(corpus.terms(), "review_id", vocab), vocab)
+    return feat.tfidf(feat.term_counts(corpus.terms(), "review_id", vocab, keep), vocab)
 
 
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,12 +55,9 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = ReviewCorpus(spark, tables_dir)
     vocab = corpus.vocabulary()
     labels = corpus.labels()
-    keys = corpus.reviews.select("review_id", "file_name", encode_label("label", labels).alias("label_index"))
-    weights = _weights(corpus).select(
-        "review_id", feat.feature_index(vocab).alias("feature_index"), F.col("weight").alias("value")
-    )
-    return keys.join(weights, "review_id").select(
-        "review_id", "file_name", "label_index", "feature_index", "value"
+    return _weights(corpus, keep=("file_name", "label")).select(
+        "review_id", "file_name", encode_label("label", labels).alias("label_index"),
+        feat.feature_index(vocab).alias("feature_index"), F.col("weight").alias("value"),
     )
 
 

@@ -238,3 +238,12 @@ def test_missing_bundle_or_column_fails_early(spark, small_dir, bundle, tmp_path
     rows = load_reviews(spark, small_dir).drop("label")
     with pytest.raises(ValueError):
         evaluation.score_labelled(rows, bundle)
+
+
+def _plan(df) -> list[str]:
+    return df._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+@pytest.mark.parametrize("job", [vocabulary.assemble_features])
+def test_terms_stay_with_their_review(spark, small_dir, job):
+    assert not [line for line in _plan(job(spark, small_dir)) if "hashpartitioning(review_id" in line]
