@@ -64,19 +64,14 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and field: terms, terms known to the vocabulary, unknown share, rows without a known term."""
     corpus = ReviewCorpus(spark, tables_dir)
-    vocab = corpus.vocabulary()
-    lookup = F.broadcast(vocab.terms.select("field", "term").withColumn("known", F.lit(True)))
-    occ = feat.term_occurrences(corpus.terms(), "review_id").join(lookup, ["field", "term"], "left")
-    per_row = occ.groupBy("review_id", "field").agg(
-        F.sum("count").alias("terms"),
-        F.sum(F.when(F.col("known"), F.col("count")).otherwise(0)).alias("known_terms"),
-    )
-    rows = corpus.terms().select("review_id", "file_name", "field").join(per_row, ["review_id", "field"], "left")
+    counted = feat.count_vectors(corpus.terms(), corpus.vocabulary())
+    known = F.aggregate("counts.values", F.lit(0.0), lambda total, n: total + n).cast("bigint")
+    rows = counted.select("file_name", "field", F.size("terms").alias("terms"), known.alias("known_terms"))
     agg = rows.groupBy("file_name", "field").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum("terms"), F.lit(0)).alias("terms"),
-        F.coalesce(F.sum("known_terms"), F.lit(0)).alias("known_terms"),
-        F.sum((F.coalesce(F.col("known_terms"), F.lit(0)) == 0).cast("int")).alias("empty_rows"),
+        F.sum("terms").alias("terms"),
+        F.sum("known_terms").alias("known_terms"),
+        F.count_if(F.col("known_terms") == 0).alias("empty_rows"),
     )
     return agg.select(
         "file_name",

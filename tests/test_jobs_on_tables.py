@@ -244,6 +244,6 @@ def _plan(df) -> list[str]:
     return df._jdf.queryExecution().executedPlan().toString().splitlines()
 
 
-@pytest.mark.parametrize("job", [vocabulary.assemble_features])
+@pytest.mark.parametrize("job", [vocabulary.assemble_features, vocabulary.vocabulary_coverage])
 def test_terms_stay_with_their_review(spark, small_dir, job):
     assert not [line for line in _plan(job(spark, small_dir)) if "hashpartitioning(review_id" in line]
