@@ -14,6 +14,7 @@ from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revsense.config import TEST_FILE
 from revsense.functions.labels import decode_label
 from revsense.operators import metrics
 from revsense.operators import models as M
@@ -117,7 +118,7 @@ def misclassified_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test reviews naive Bayes gets wrong (every -1 label included), with their stored text."""
     corpus, _m = _model(spark, tables_dir)
     p = _test_predictions(spark, tables_dir).where(F.col("prediction") != F.col("label_index"))
-    stored = corpus.reviews.select("review_id", "label", "title", "review")
+    stored = corpus.select_reviews(F.col("file_name") == TEST_FILE).select("review_id", "label", "title", "review")
     return p.select("review_id", "label_index", "prediction", "best_score").join(stored, "review_id").select(
         "review_id", "label", "title", "review", "label_index", "prediction", "best_score"
     )

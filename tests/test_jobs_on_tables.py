@@ -247,3 +247,8 @@ def _plan(df) -> list[str]:
 @pytest.mark.parametrize("job", [vocabulary.assemble_features, vocabulary.vocabulary_coverage])
 def test_terms_stay_with_their_review(spark, small_dir, job):
     assert not [line for line in _plan(job(spark, small_dir)) if "hashpartitioning(review_id" in line]
+
+
+def test_only_test_reviews_are_read_for_their_text(spark, small_dir):
+    scans = [line for line in _plan(bayes.misclassified_reviews(spark, small_dir)) if "Scan parquet" in line]
+    assert scans and all("EqualTo(file_name,test.csv)" in line for line in scans)
