@@ -41,6 +41,12 @@ def test_models_equal_those_of_separate_fits_without_their_fold(spark, rows):
     assert together < 200
 
 
+def test_passes_do_not_carry_the_plan_of_the_rows(rows):
+    with LinearRows(rows, 2, "fold") as packed:
+        assert packed.blocks.isCheckpointed()
+        assert b"SQLExecutionRDD" not in packed.blocks.toDebugString()
+
+
 def test_several_classes(spark, rows, tmp_path):
     three = rows.drop("label").withColumnRenamed("of_three", "label")
     got = fit_linear(three, LinearFit("logistic", 0.01), 3)
